@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.operators import analyses, quality
-from casework.operators import cleaning, versions
+from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework.sources import feed
 from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, LOCATION_COLUMNS
-from casework.session import read_raw, read_table
+from casework.session import checkpoint_root, read_raw, read_table
 
 
 def _cd(spark: SparkSession, root: str) -> DataFrame:
@@ -215,3 +215,111 @@ def location_table(spark: SparkSession, root: str) -> DataFrame:
 
 def complaint_table(spark: SparkSession, root: str) -> DataFrame:
     return versions.curate(read_raw(spark, root)).select(*COMPLAINT_COLUMNS)
+
+
+# ---- time series, agencies and places ------------------------------------------------
+
+def monthly_volume_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_volume_by_type(_cd(spark, root), _cmp(spark, root))
+
+
+def volume_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
+    return trends.volume_anomaly_days(_cd(spark, root))
+
+
+def year_over_year_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return trends.year_over_year_by_type(_cd(spark, root), _cmp(spark, root))
+
+
+def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return trends.weekday_hour_profile(_cd(spark, root))
+
+
+def channel_mix_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return trends.channel_mix_by_year(_cd(spark, root))
+
+
+def open_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return trends.open_backlog_by_month(_cd(spark, root), _cmp(spark, root))
+
+
+def agency_monthly_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.agency_monthly_resolution(_cd(spark, root), _cmp(spark, root))
+
+
+def sla_breach_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.sla_breach_by_agency(_cd(spark, root), _cmp(spark, root))
+
+
+def resolution_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.resolution_time_percentiles(_cd(spark, root), _cmp(spark, root))
+
+
+def approx_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return resolution.approx_resolution_quantiles(_cd(spark, root), _cmp(spark, root))
+
+
+def geo_grid_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return places.geo_grid_hotspots(_loc(spark, root))
+
+
+def approx_distinct_zips(spark: SparkSession, root: str) -> DataFrame:
+    return places.approx_distinct_zips(_loc(spark, root))
+
+
+def repeat_address_requests(spark: SparkSession, root: str) -> DataFrame:
+    return places.repeat_address_requests(_loc(spark, root), _cmp(spark, root), _cd(spark, root))
+
+
+def near_duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return places.near_duplicate_requests(_loc(spark, root), _cmp(spark, root), _cd(spark, root))
+
+
+def hotspot_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return places.hotspot_kmeans(_loc(spark, root))
+
+
+# ---- request histories ---------------------------------------------------------------
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_transitions(read_raw(spark, root))
+
+
+def reopened_requests(spark: SparkSession, root: str) -> DataFrame:
+    return history.reopened_requests(read_raw(spark, root))
+
+
+def late_cutoff_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.late_cutoff_hourly_counts(read_raw(spark, root))
+
+
+# ---- feed pages ----------------------------------------------------------------------
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_pages")
+
+
+def decode_records(spark: SparkSession, root: str) -> DataFrame:
+    return feed.decode_records(_pages(spark, root))
+
+
+def paged_scan(spark: SparkSession, root: str) -> DataFrame:
+    return feed.paged_scan(_pages(spark, root))
+
+
+def date_range_scan(spark: SparkSession, root: str,
+                    start: str = "2024-01-01T00:00:00.000", end: str = "2025-01-01T00:00:00.000") -> DataFrame:
+    return feed.date_range_scan(_pages(spark, root), start, end)
+
+
+def page_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return feed.window_audit(_pages(spark, root))
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_schema_drift(_pages(spark, root))
+
+
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    return feed.union_batches(read_raw(spark, root), _pages(spark, root))

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.functions import strict_timestamp, to_double
+from casework.functions import duck, strict_timestamp, to_double
 from casework.schema import (
     COORD_FIELDS,
     DATE_FIELDS,
@@ -75,3 +75,20 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     df = fold_case(df)
     df = fill_missing_text(df)
     return fill_borough(df)
+
+
+# DuckDB statements stating the same results over the raw_requests view.
+
+PARSE_TIMESTAMPS_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"{duck.ts(c)} AS {c}" for c in DATE_FIELDS) + ") FROM raw_requests"
+)
+CAST_COORDINATES_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"{duck.dbl(c)} AS {c}" for c in COORD_FIELDS) + ") FROM raw_requests"
+)
+DROP_NESTED_SQL = "SELECT * EXCLUDE (location) FROM raw_requests"
+REQUIRE_KEY_SQL = "SELECT * FROM raw_requests WHERE unique_key IS NOT NULL"
+FOLD_CASE_SQL = "SELECT * REPLACE (lower(location_type) AS location_type) FROM raw_requests"
+FILL_BOROUGH_SQL = "SELECT * REPLACE (coalesce(borough, 'Unspecified') AS borough) FROM raw_requests"
+FILL_MISSING_TEXT_SQL = (
+    "SELECT * REPLACE (" + ", ".join(f"coalesce({c}, 'N/A') AS {c}" for c in FILL_FIELDS) + ") FROM raw_requests"
+)

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from casework.functions import invalid_agency, invalid_zip, outside_bounds, strict_timestamp, to_double
 from casework.functions.columns import elapsed_whole
+from casework.functions.duck import INVALID_AGENCY_SQL, INVALID_ZIP_SQL, OUTSIDE_SQL
+from casework.functions.duck import dbl as _dbl
+from casework.functions.duck import ts as _ts
 from casework.schema import (
     COORD_FIELDS,
     DATE_FIELDS,
@@ -190,35 +193,6 @@ def late_landing_report(raw: DataFrame, late_days: int = 30) -> DataFrame:
 # DuckDB statements stating the same results (views raw_requests, case_details,
 # case_location, case_complaint; session time zone UTC).
 
-STRICT_TS_SQL = (
-    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}') "
-    "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g') END"
-)
-DOUBLE_SQL = (
-    "CASE WHEN regexp_full_match({c}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
-    "THEN TRY_CAST(trim({c}) AS DOUBLE) END"
-)
-OUTSIDE_SQL = (
-    "coalesce(({lat}) < 40.4774 OR ({lat}) > 40.9176 OR ({lon}) < -74.2591 OR ({lon}) > -73.7002, false)"
-)
-INVALID_ZIP_SQL = (
-    "(coalesce({z}, 'N/A') <> 'N/A' AND NOT coalesce(CASE WHEN regexp_full_match(trim(coalesce({z}, 'N/A'), ' \\t\\n\\r'), '[0-9]{{1,18}}') "
-    "THEN TRY_CAST(trim(coalesce({z}, 'N/A'), ' \\t\\n\\r') AS BIGINT) BETWEEN 10001 AND 11699 END, false))"
-)
-INVALID_AGENCY_SQL = (
-    "({a} IS NOT NULL AND {a} NOT IN ('DCWP', 'DEP', 'DHS', 'DOB', 'DOE', 'DOHMH', 'DOS', 'DOT', 'DPR', "
-    "'DSNY', 'EDC', 'HPD', 'NYPD', 'OTI', 'TLC'))"
-)
-
-
-def _ts(c: str) -> str:
-    return STRICT_TS_SQL.format(c=c)
-
-
-def _dbl(c: str) -> str:
-    return DOUBLE_SQL.format(c=c)
-
-
 ROW_COUNT_PARITY_SQL = """
 WITH c AS (
   SELECT 'case_details' AS table_name, count(*) AS n_rows FROM case_details

@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.functions import strict_timestamp
+from casework.functions import duck, strict_timestamp
 from casework.operators.cleaning import clean_rows
-from casework.schema import KEY, RAW_FIELDS
+from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, KEY, LOCATION_COLUMNS, RAW_FIELDS
 
 ORDER_PREFIX = "__order_"
 
@@ -83,3 +83,36 @@ def curate(raw: DataFrame) -> DataFrame:
     has_fetched = "fetched_at" in cleaned.columns
     latest = pick_latest(cleaned, KEY, version_order_clean(has_fetched), payload=cleaned.columns)
     return latest.select(*RAW_FIELDS)
+
+
+# DuckDB statements stating the same results over the raw_requests view.
+
+_RAW_PAYLOAD = duck.payload_order(RAW_FIELDS, skip={KEY})
+_CLEAN_ORDER = (
+    "resolution_action_updated_date DESC NULLS LAST, closed_date DESC NULLS LAST, "
+    "status DESC NULLS LAST, fetched_at DESC NULLS LAST, " + _RAW_PAYLOAD
+)
+
+DROP_EXACT_DUPLICATES_SQL = f"SELECT DISTINCT * EXCLUDE (fetched_at) FROM ({duck.clean_select()})"
+
+LATEST_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_key
+    ORDER BY {duck.ts('resolution_action_updated_date')} DESC NULLS LAST,
+             {duck.ts('closed_date')} DESC NULLS LAST,
+             status DESC NULLS LAST, fetched_at DESC NULLS LAST, {_RAW_PAYLOAD}) AS rn
+  FROM raw_requests WHERE unique_key IS NOT NULL)
+WHERE rn = 1
+"""
+
+CURATE_SQL = f"""
+SELECT {', '.join(RAW_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {_CLEAN_ORDER}) AS rn
+  FROM ({duck.clean_select()}))
+WHERE rn = 1
+"""
+
+CASE_DETAILS_TABLE_SQL = f"SELECT {', '.join(CASE_DETAILS_COLUMNS)} FROM ({CURATE_SQL})"
+LOCATION_TABLE_SQL = f"SELECT {', '.join(LOCATION_COLUMNS)} FROM ({CURATE_SQL})"
+COMPLAINT_TABLE_SQL = f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM ({CURATE_SQL})"

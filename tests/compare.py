@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.6g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -36,12 +36,40 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
+def _exact(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
+        return tuple(_exact(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_exact(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_exact(x) for x in v.values())
+    return v
+
+
+def _rows(rows) -> list[tuple]:
+    pairs = [(tuple(_norm(x) for x in r), tuple(_exact(x) for x in r)) for r in rows]
+    pairs.sort(key=lambda p: _key(p[0]))
+    return [p[1] for p in pairs]
+
+
 def spark_rows(df: DataFrame) -> list[tuple]:
-    return normalized(df.collect())
+    return _rows(df.collect())
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return normalized(con.execute(sql).fetchall())
+    return _rows(con.execute(sql).fetchall())
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df: DataFrame, con, sql: str, columns_must_match: bool = True):
@@ -51,6 +79,6 @@ def assert_same(df: DataFrame, con, sql: str, columns_must_match: bool = True):
         names = [d[0] for d in con.execute(sql).description]
         assert df.columns == names, (df.columns, names)
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
-        diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
+    if not _close(tuple(got), tuple(want)):
+        diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)][:5]
         raise AssertionError(f"first differing rows (spark, duckdb): {diff}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from casework import jobs
-from casework.operators import analyses, quality
+from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework.sources import feed
 from tests.compare import assert_same
 from tests.conftest import table_folder
 
@@ -41,6 +42,39 @@ CASES = {
     "curated_key_consistency": quality.CURATED_KEY_CONSISTENCY_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
     "late_landing_report": quality.LATE_LANDING_REPORT_SQL,
+    "drop_nested": cleaning.DROP_NESTED_SQL,
+    "require_key": cleaning.REQUIRE_KEY_SQL,
+    "parse_timestamps": cleaning.PARSE_TIMESTAMPS_SQL,
+    "cast_coordinates": cleaning.CAST_COORDINATES_SQL,
+    "fold_case": cleaning.FOLD_CASE_SQL,
+    "fill_borough": cleaning.FILL_BOROUGH_SQL,
+    "fill_missing_text": cleaning.FILL_MISSING_TEXT_SQL,
+    "drop_exact_duplicates": versions.DROP_EXACT_DUPLICATES_SQL,
+    "latest_per_key": versions.LATEST_PER_KEY_SQL,
+    "case_details_table": versions.CASE_DETAILS_TABLE_SQL,
+    "location_table": versions.LOCATION_TABLE_SQL,
+    "complaint_table": versions.COMPLAINT_TABLE_SQL,
+    "monthly_volume_by_type": trends.MONTHLY_VOLUME_BY_TYPE_SQL,
+    "volume_anomaly_days": trends.VOLUME_ANOMALY_DAYS_SQL,
+    "year_over_year_by_type": trends.YEAR_OVER_YEAR_BY_TYPE_SQL,
+    "weekday_hour_profile": trends.WEEKDAY_HOUR_PROFILE_SQL,
+    "channel_mix_by_year": trends.CHANNEL_MIX_BY_YEAR_SQL,
+    "open_backlog_by_month": trends.OPEN_BACKLOG_BY_MONTH_SQL,
+    "agency_monthly_resolution": resolution.AGENCY_MONTHLY_RESOLUTION_SQL,
+    "sla_breach_by_agency": resolution.SLA_BREACH_BY_AGENCY_SQL,
+    "resolution_time_percentiles": resolution.RESOLUTION_TIME_PERCENTILES_SQL,
+    "geo_grid_hotspots": places.GEO_GRID_HOTSPOTS_SQL,
+    "repeat_address_requests": places.REPEAT_ADDRESS_REQUESTS_SQL,
+    "near_duplicate_requests": places.NEAR_DUPLICATE_REQUESTS_SQL,
+    "status_transitions": history.STATUS_TRANSITIONS_SQL,
+    "reopened_requests": history.REOPENED_REQUESTS_SQL,
+    "late_cutoff_hourly_counts": history.LATE_CUTOFF_HOURLY_COUNTS_SQL,
+    "decode_records": feed.DECODE_RECORDS_SQL,
+    "paged_scan": feed.PAGED_SCAN_SQL,
+    "date_range_scan": feed.DATE_RANGE_SCAN_SQL,
+    "page_fetch_audit": feed.PAGE_FETCH_AUDIT_SQL,
+    "feed_schema_drift": feed.FEED_SCHEMA_DRIFT_SQL,
+    "union_batches": feed.UNION_BATCHES_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
