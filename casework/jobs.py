@@ -10,12 +10,28 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from casework import sinks
 from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework.plans import daily, merge, suite
+from casework.plans.curate import curate_and_load
+from casework.schema import (
+    CASE_DETAILS_COLUMNS,
+    CLEAN_SCHEMA,
+    COMPLAINT_COLUMNS,
+    KEY,
+    LOCATION_COLUMNS,
+    RAW_FIELDS,
+    RAW_SCHEMA,
+    RECORD_SCHEMA,
+)
+from casework.session import checkpoint_root, fresh_folder, read_raw, read_table
 from casework.sources import feed
-from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, LOCATION_COLUMNS
-from casework.session import checkpoint_root, read_raw, read_table
+from casework.sources import raw as raw_source
 
 
 def _cd(spark: SparkSession, root: str) -> DataFrame:
@@ -323,3 +339,104 @@ def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
     return feed.union_batches(read_raw(spark, root), _pages(spark, root))
+
+
+# ---- sinks and write-side plans ------------------------------------------------------
+# These jobs write into a fresh folder under the shared checkpoint folder and
+# return what they wrote, read back.
+
+def read_raw_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    return raw_source.read_raw_year(read_raw(spark, root), year)
+
+
+def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "snapshot")
+    sinks.write_snapshot(read_raw(spark, root), out)
+    return spark.read.schema(RAW_SCHEMA).parquet(out)
+
+
+LANDED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [
+    T.StructField("created_year", T.IntegerType()), T.StructField("created_month", T.IntegerType())])
+
+
+def append_raw(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "landing")
+    sinks.append_raw(read_raw(spark, root), out)
+    return spark.read.schema(LANDED_SCHEMA).parquet(out)
+
+
+def write_curated(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "curated")
+    paths = sinks.write_curated(_cd(spark, root), _loc(spark, root), _cmp(spark, root), out)
+    schema = T.StructType(_cd(spark, root).schema.fields + LANDED_SCHEMA.fields[-2:])
+    return spark.read.schema(schema).parquet(paths["case_details"])
+
+
+def append_table(spark: SparkSession, root: str) -> DataFrame:
+    database = f"casework_{uuid.uuid4().hex[:10]}"
+    location = fresh_folder(spark, "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name, df in _curated(spark, root).items():
+        sinks.append_table(df, f"{database}.{name}")
+    return spark.table(f"{database}.case_details")
+
+
+def compact_files(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
+    out = fresh_folder(spark, "compact")
+    sinks.compact_files(read_raw(spark, root), out, n_files)
+    return spark.read.schema(RAW_SCHEMA).parquet(out)
+
+
+def bootstrap_fetch(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:
+    out = fresh_folder(spark, "bootstrap")
+    pages = _pages(spark, root)
+    sinks.write_snapshot(feed.bootstrap_records(pages, n), out)
+    written = spark.read.schema(RECORD_SCHEMA).parquet(out)
+    feed.log.info("bootstrap read %d pages and kept %d rows",
+                  feed.latest_successful_pages(pages).count(), written.count())
+    return written
+
+
+def fetch_year_pages(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "landing")
+    pages = _pages(spark, root)
+    feed.warn_capped_windows(feed.window_audit(pages))
+    records = feed.walk_records(pages, extra=("run_id", "window_start", "fetched_at")).drop("location")
+    sinks.append_raw(records, out)
+    landed = spark.read.parquet(out)
+    return landed.select("run_id", "window_start", *RAW_FIELDS)
+
+
+def curate_requests(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "curation")
+    run = curate_and_load(spark, read_raw(spark, root), out)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "quarantine")
+    bad, good = quality.split_quarantine(read_raw(spark, root))
+    sinks.write_snapshot(bad, f"{out}/quarantined")
+    curate_and_load(spark, good, f"{out}/curated")
+    return spark.read.parquet(f"{out}/quarantined").select(KEY, "fetched_at", "reasons")
+
+
+def upsert_curated(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "merge")
+    result = merge.merge_into_snapshot(_curated(spark, root), read_raw(spark, root))
+    for name, df in result.tables.items():
+        sinks.write_snapshot(df, f"{out}/{name}")
+    result.counts().coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/case_details")
+
+
+def analysis_suite(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "analyses")
+    return suite.run_suite(spark, _cd(spark, root), _loc(spark, root), _cmp(spark, root), out)
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    raw_folder = fresh_folder(spark, "raw")
+    sinks.append_raw(read_raw(spark, root), raw_folder)
+    run = daily.daily_refresh(spark, _pages(spark, root), raw_folder, fresh_folder(spark, "curation"))
+    return daily.run_summary(spark, run)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.functions import strict_timestamp
+from casework.functions import duck, strict_timestamp
 from casework.schema import KEY
 
 PARTITION_COLUMNS = ["created_year", "created_month"]
@@ -115,3 +115,19 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if p.endswith(".parquet"):
             files.append(p)
     return files
+
+
+# DuckDB statements stating what the written folders hold when read back
+# (views raw_requests and case_details).
+
+WRITE_SNAPSHOT_SQL = "SELECT * FROM raw_requests"
+COMPACT_FILES_SQL = "SELECT * FROM raw_requests"
+APPEND_TABLE_SQL = "SELECT * FROM case_details"
+APPEND_RAW_SQL = (
+    "SELECT *, CAST(extract(year FROM {ts}) AS INTEGER) AS created_year, "
+    "CAST(extract(month FROM {ts}) AS INTEGER) AS created_month FROM raw_requests"
+).format(ts=duck.ts("created_date"))
+WRITE_CURATED_SQL = (
+    "SELECT *, CAST(extract(year FROM created_date) AS INTEGER) AS created_year, "
+    "CAST(extract(month FROM created_date) AS INTEGER) AS created_month FROM case_details"
+)

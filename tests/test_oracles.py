@@ -6,7 +6,10 @@ import pytest
 
 from casework import jobs
 from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework import sinks
+from casework.plans import merge
 from casework.sources import feed
+from casework.sources import raw as raw_source
 from tests.compare import assert_same
 from tests.conftest import table_folder
 
@@ -75,6 +78,17 @@ CASES = {
     "page_fetch_audit": feed.PAGE_FETCH_AUDIT_SQL,
     "feed_schema_drift": feed.FEED_SCHEMA_DRIFT_SQL,
     "union_batches": feed.UNION_BATCHES_SQL,
+    "fetch_year_pages": feed.FETCH_YEAR_PAGES_SQL,
+    "bootstrap_fetch": feed.BOOTSTRAP_FETCH_SQL,
+    "read_raw_year": raw_source.READ_RAW_YEAR_SQL,
+    "write_snapshot": sinks.WRITE_SNAPSHOT_SQL,
+    "append_raw": sinks.APPEND_RAW_SQL,
+    "write_curated": sinks.WRITE_CURATED_SQL,
+    "append_table": sinks.APPEND_TABLE_SQL,
+    "compact_files": sinks.COMPACT_FILES_SQL,
+    "curate_requests": versions.CURATE_SQL,
+    "quarantine_invalid_rows": quality.QUARANTINE_INVALID_ROWS_SQL,
+    "upsert_curated": merge.UPSERT_CURATED_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
