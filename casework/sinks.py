@@ -59,17 +59,17 @@ def creation_months(cd: DataFrame) -> DataFrame:
     return with_creation_month(cd.select(KEY, "created_date"), F.col("created_date")).drop("created_date")
 
 
+def write_month_folders(df: DataFrame, path: str, partition_columns) -> None:
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    cols = list(partition_columns)
+    (df.hint("rebalance", *cols)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*cols).parquet(path))
+
+
 def write_partitioned_months(df: DataFrame, path: str) -> None:
     """Overwrite only the creation months present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.hint("rebalance", *PARTITION_COLUMNS)
-           .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path))
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_month_folders(df, path, PARTITION_COLUMNS)
 
 
 def write_curated(cd: DataFrame, loc: DataFrame, cmp: DataFrame, root: str) -> dict[str, str]:
