@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casework import sinks
-from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework.operators import analyses, cleaning, history, model, places, quality, resolution, trends, versions
 from casework.plans import daily, merge, suite
 from casework.plans.curate import curate_and_load
 from casework.schema import (
@@ -440,3 +440,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     sinks.append_raw(read_raw(spark, root), raw_folder)
     run = daily.daily_refresh(spark, _pages(spark, root), raw_folder, fresh_folder(spark, "curation"))
     return daily.run_summary(spark, run)
+
+
+def closure_time_model(spark: SparkSession, root: str) -> DataFrame:
+    return model.closure_time_model(_cd(spark, root), _cmp(spark, root), _loc(spark, root))

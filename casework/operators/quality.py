@@ -286,3 +286,17 @@ SELECT CAST(date_trunc('month', fetched_at) AS DATE) AS fetched_month,
        max(date_sub('day', upd, fetched_at)) AS max_lag_days
 FROM r GROUP BY 1
 """
+
+
+def _null_profile_sql() -> str:
+    from casework.schema import CURATED_TABLES
+
+    parts = []
+    for table, cols in CURATED_TABLES.items():
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS n_nulls FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -35,6 +35,7 @@ CASES = {
     "resolution_time_by_area": analyses.RESOLUTION_TIME_BY_AREA_SQL,
     "vehicle_cases": analyses.VEHICLE_CASES_SQL,
     "row_count_parity": quality.ROW_COUNT_PARITY_SQL,
+    "null_profile": quality.NULL_PROFILE_SQL,
     "duplicate_keys": quality.DUPLICATE_KEYS_SQL,
     "date_range": quality.DATE_RANGE_SQL,
     "value_domains": quality.VALUE_DOMAINS_SQL,
