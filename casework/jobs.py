@@ -222,15 +222,15 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_details_table(spark: SparkSession, root: str) -> DataFrame:
-    return versions.curate(read_raw(spark, root)).select(*CASE_DETAILS_COLUMNS)
+    return versions.curate(read_raw(spark, root), CASE_DETAILS_COLUMNS)
 
 
 def location_table(spark: SparkSession, root: str) -> DataFrame:
-    return versions.curate(read_raw(spark, root)).select(*LOCATION_COLUMNS)
+    return versions.curate(read_raw(spark, root), LOCATION_COLUMNS)
 
 
 def complaint_table(spark: SparkSession, root: str) -> DataFrame:
-    return versions.curate(read_raw(spark, root)).select(*COMPLAINT_COLUMNS)
+    return versions.curate(read_raw(spark, root), COMPLAINT_COLUMNS)
 
 
 # ---- time series, agencies and places ------------------------------------------------

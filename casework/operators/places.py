@@ -70,15 +70,17 @@ def near_duplicate_requests(loc: DataFrame, cmp: DataFrame, cd: DataFrame, minut
         F.unix_micros("created_date").alias("t"))
     rows = rows.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
     a = rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns])
-    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns])
+    # Each request also stands in the bucket before its own, flagged as shifted.
+    shifted = F.explode(F.array(
+        F.struct(F.col("bucket").alias("bucket"), F.lit(False).alias("shifted")),
+        F.struct((F.col("bucket") - 1).alias("bucket"), F.lit(True).alias("shifted"))))
+    b = (rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns if c != "bucket"], shifted.alias("s"))
+         .select("*", F.col("s.bucket").alias("b_bucket"), F.col("s.shifted").alias("b_shifted")).drop("s"))
     same_place = ((F.col("a_incident_address") == F.col("b_incident_address"))
                   & (F.col("a_incident_zip") == F.col("b_incident_zip"))
-                  & (F.col("a_complaint_type") == F.col("b_complaint_type")))
-    same_bucket = a.join(b, same_place & (F.col("a_bucket") == F.col("b_bucket"))
-                         & (F.col(f"a_{KEY}") < F.col(f"b_{KEY}")), "inner")
-    b_next = b.withColumn("b_bucket", F.col("b_bucket") - 1)
-    next_bucket = a.join(b_next, same_place & (F.col("a_bucket") == F.col("b_bucket")), "inner")
-    pairs = same_bucket.unionByName(next_bucket)
+                  & (F.col("a_complaint_type") == F.col("b_complaint_type"))
+                  & (F.col("a_bucket") == F.col("b_bucket")))
+    pairs = a.join(b, same_place, "inner").where(F.col("b_shifted") | (F.col(f"a_{KEY}") < F.col(f"b_{KEY}")))
     gap = F.abs(F.col("a_t") - F.col("b_t"))
     return (pairs.where(gap <= F.lit(span))
             .select(F.least(f"a_{KEY}", f"b_{KEY}").alias("key_a"), F.greatest(f"a_{KEY}", f"b_{KEY}").alias("key_b"),

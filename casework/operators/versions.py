@@ -74,15 +74,21 @@ def drop_exact_duplicates(raw: DataFrame) -> DataFrame:
     return clean_rows(raw).select(*RAW_FIELDS).dropDuplicates()
 
 
-def curate(raw: DataFrame) -> DataFrame:
+def curate(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The curated wide table: cleaned rows, one per non-NULL key, newest version kept.
 
     Exact copies need no separate pass: identical rows cannot change a maximum.
+    ``columns`` restricts the output (and the payload carried through the
+    shuffle) to one slice; only the version-order columns are added to it, so
+    the scan reads just what the slice needs.
     """
-    cleaned = clean_rows(raw)
+    out = list(columns or RAW_FIELDS)
+    order_cols = ["resolution_action_updated_date", "closed_date", "status"]
+    needed = [c for c in RAW_FIELDS if c in out or c in order_cols]
+    cleaned = clean_rows(raw).select(*needed, *(["fetched_at"] if "fetched_at" in raw.columns else []))
     has_fetched = "fetched_at" in cleaned.columns
     latest = pick_latest(cleaned, KEY, version_order_clean(has_fetched), payload=cleaned.columns)
-    return latest.select(*RAW_FIELDS)
+    return latest.select(*out)
 
 
 # DuckDB statements stating the same results over the raw_requests view.
@@ -113,6 +119,20 @@ SELECT {', '.join(RAW_FIELDS)} FROM (
 WHERE rn = 1
 """
 
-CASE_DETAILS_TABLE_SQL = f"SELECT {', '.join(CASE_DETAILS_COLUMNS)} FROM ({CURATE_SQL})"
-LOCATION_TABLE_SQL = f"SELECT {', '.join(LOCATION_COLUMNS)} FROM ({CURATE_SQL})"
-COMPLAINT_TABLE_SQL = f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM ({CURATE_SQL})"
+
+
+def _slice_sql(columns) -> str:
+    needed = [c for c in RAW_FIELDS if c in columns or c in ("resolution_action_updated_date", "closed_date", "status")]
+    order = ("resolution_action_updated_date DESC NULLS LAST, closed_date DESC NULLS LAST, "
+             "status DESC NULLS LAST, fetched_at DESC NULLS LAST, " + duck.payload_order(needed, skip={KEY}))
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY {order}) AS rn
+  FROM ({duck.clean_select()}))
+WHERE rn = 1
+"""
+
+
+CASE_DETAILS_TABLE_SQL = _slice_sql(CASE_DETAILS_COLUMNS)
+LOCATION_TABLE_SQL = _slice_sql(LOCATION_COLUMNS)
+COMPLAINT_TABLE_SQL = _slice_sql(COMPLAINT_COLUMNS)
