@@ -4,12 +4,12 @@ Versions of one request are the distinct keyed raw rows with a parseable
 ``resolution_action_updated_date``, ordered by that time, then landing time,
 then status (NULL first). Whole-row copies are removed first with a
 map-side-combined distinct, so repeated landings of a file never lengthen a
-history; the per-key windows then see only a request's distinct versions.
+history. No step gathers one request's whole history into a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import duck, strict_timestamp
@@ -24,16 +24,34 @@ def versions(raw: DataFrame) -> DataFrame:
             .where(F.col("updated").isNotNull()))
 
 
-def _history_window():
-    return Window.partitionBy(KEY).orderBy("updated", "fetched_at", F.asc_nulls_first("status"))
+def _order() -> Column:
+    """Version order inside a key as a struct: update time, landing time, status (NULL lowest)."""
+    return F.struct("updated", "fetched_at", "status")
 
 
 def status_transitions(raw: DataFrame) -> DataFrame:
-    """Counts of consecutive version pairs whose status differs (NULL compares as a value)."""
-    w = _history_window()
-    steps = versions(raw).select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
-                                 F.row_number().over(w).alias("pos"))
-    changed = steps.where((F.col("pos") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    """Counts of consecutive version pairs whose status differs (NULL compares as a value).
+
+    Versions are range-partitioned on (key, version order), so one request
+    with a very long history is spread over several tasks instead of one.
+    Pairs inside a slice come from a window over (slice, key); pairs that
+    straddle two slices come from a small table holding each slice's first
+    and last version.
+    """
+    v = versions(raw)
+    sort = [F.col(KEY), F.col("updated"), F.col("fetched_at"), F.asc_nulls_first("status")]
+    ranged = v.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("pid", F.spark_partition_id())
+    w = Window.partitionBy("pid", KEY).orderBy("updated", "fetched_at", F.asc_nulls_first("status"))
+    inside = (ranged.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                            F.row_number().over(w).alias("pos"))
+              .where(F.col("pos") > 1).drop("pos"))
+    edge = F.struct(KEY, "updated", "fetched_at", "status")
+    ends = ranged.groupBy("pid").agg(F.min(edge).alias("first"), F.max(edge).alias("last"))
+    prev_last = F.lag("last").over(Window.orderBy("pid"))
+    across = (ends.select("first", prev_last.alias("prev"))
+              .where(F.col("prev").isNotNull() & (F.col(f"prev.{KEY}") == F.col(f"first.{KEY}")))
+              .select(F.col("prev.status").alias("from_status"), F.col("first.status").alias("to_status")))
+    changed = inside.unionByName(across).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -41,18 +59,21 @@ def reopened_requests(raw: DataFrame) -> DataFrame:
     """Requests with a Closed version followed later by a not-Closed one (NULL status included).
 
     ``closed_at`` is the update time of the first such closed version and
-    ``reopened_at`` that of the first not-closed version after it.
+    ``reopened_at`` that of the first not-closed version after it. Built from
+    grouped minima and maxima joined on the key, so no request's history has
+    to fit one task: the last not-closed version bounds the closed versions
+    that count, the first of those is the closing, and the first not-closed
+    version after it is the reopening.
     """
-    w = _history_window()
-    later = w.rowsBetween(1, Window.unboundedFollowing)
-    not_closed = ~F.coalesce(F.col("status") == "Closed", F.lit(False))
-    marked = versions(raw).select(
-        KEY, "updated", "fetched_at", "status",
-        F.first(F.when(not_closed, F.col("updated")), ignorenulls=True).over(later).alias("next_open"),
-        F.row_number().over(w).alias("pos"))
-    closed = marked.where((F.col("status") == "Closed") & F.col("next_open").isNotNull())
-    first = closed.groupBy(KEY).agg(F.min(F.struct("pos", "updated", "next_open")).alias("m"))
-    return first.select(KEY, F.col("m.updated").alias("closed_at"), F.col("m.next_open").alias("reopened_at"))
+    v = versions(raw).withColumn("o", _order())
+    closed = F.coalesce(F.col("status") == "Closed", F.lit(False))
+    last_open = v.where(~closed).groupBy(KEY).agg(F.max("o").alias("last_open"))
+    first_closed = (v.where(closed).join(last_open, KEY, "inner").where(F.col("o") < F.col("last_open"))
+                    .groupBy(KEY).agg(F.min("o").alias("c")))
+    reopen = (v.where(~closed).join(first_closed, KEY, "inner").where(F.col("o") > F.col("c"))
+              .groupBy(KEY).agg(F.min("o").alias("r")))
+    return first_closed.join(reopen, KEY, "inner").select(
+        KEY, F.col("c.updated").alias("closed_at"), F.col("r.updated").alias("reopened_at"))
 
 
 def late_cutoff_hourly_counts(raw: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
