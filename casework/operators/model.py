@@ -48,12 +48,12 @@ def modelling_rows(cd: DataFrame, cmp: DataFrame, loc: DataFrame) -> DataFrame:
 
 def closure_pipeline() -> Pipeline:
     cats = CATEGORICAL + CALENDAR
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def closure_time_model(cd: DataFrame, cmp: DataFrame, loc: DataFrame,

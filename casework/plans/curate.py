@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework import sinks
 from casework.operators import quality, versions
-from casework.schema import CASE_DETAILS_COLUMNS, CLEAN_SCHEMA, COMPLAINT_COLUMNS, LOCATION_COLUMNS
+from casework.schema import CASE_DETAILS_COLUMNS, CLEAN_SCHEMA, COMPLAINT_COLUMNS, CURATED_TABLES, LOCATION_COLUMNS
 
 
 @dataclass
@@ -62,7 +62,7 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(wide_path)
 
     tables = split_tables(wide)
-    paths = sinks.write_curated(tables["case_details"], tables["case_location"], tables["case_complaint"], root)
+    paths = sinks.write_slices(wide, CURATED_TABLES, root)
 
     loaded = []
     if catalog_database:

@@ -56,7 +56,8 @@ def best_raw_versions(raw: DataFrame) -> DataFrame:
 
 def merge_into_snapshot(snapshot: dict[str, DataFrame], raw: DataFrame) -> MergeResult:
     """Merge ``raw`` into the snapshot tables ``case_details``, ``case_location``, ``case_complaint``."""
-    best = best_raw_versions(raw)
+    # Used by the comparison and by all three tables: materialise once, cutting lineage.
+    best = best_raw_versions(raw).checkpoint(eager=True)
     cd = snapshot["case_details"]
     raw_order = F.struct(*[F.col(f"r_{c}") for c in ORDER_FIELDS])
     snap_order = F.struct(*[F.col(f"s_{c}") for c in ORDER_FIELDS])
@@ -70,6 +71,7 @@ def merge_into_snapshot(snapshot: dict[str, DataFrame], raw: DataFrame) -> Merge
          .when(F.col("in_raw").isNull(), F.lit("unchanged"))
          .when(raw_order > snap_order, F.lit("updated"))
          .otherwise(F.lit("unchanged")).alias("action"))
+    decisions = decisions.checkpoint(eager=True)
     winners = decisions.where(F.col("action") != "unchanged").select(KEY)
     taken = best.join(winners, KEY, "left_semi")
     merged = {}

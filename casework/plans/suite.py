@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +35,26 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 
-def run_suite(spark: SparkSession, cd: DataFrame, loc: DataFrame, cmp: DataFrame, out_root: str) -> DataFrame:
+def run_suite(spark: SparkSession, cd: DataFrame, loc: DataFrame, cmp: DataFrame, out_root: str,
+              parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis to ``out_root/<name>`` and return (analysis, n_rows, path) read back.
 
-    Results are small aggregates, so each is written as a single file.
+    Results are small aggregates, so each is written as a single file. Up to
+    ``parallel_jobs`` analyses run as concurrent Spark jobs, so the cluster is
+    not left idle while one small final stage finishes.
     """
     inputs = {"cd": cd, "loc": loc, "cmp": cmp}
+    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ANALYSES}
+
+    def write(name: str) -> None:
+        fn, args = ANALYSES[name]
+        fn(*[inputs[a] for a in args]).coalesce(1).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for done in [pool.submit(write, name) for name in ANALYSES]:
+            done.result()
     summary = None
-    for name, (fn, args) in ANALYSES.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        fn(*[inputs[a] for a in args]).coalesce(1).write.mode("overwrite").parquet(path)
+    for name, path in paths.items():
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("analysis"), "n_rows", F.lit(path).alias("path"))
         summary = one if summary is None else summary.unionByName(one)

@@ -87,6 +87,20 @@ def write_curated(cd: DataFrame, loc: DataFrame, cmp: DataFrame, root: str) -> d
     return paths
 
 
+def write_slices(wide: DataFrame, tables: dict[str, list[str]], root: str) -> dict[str, str]:
+    """Write column slices of one wide table under ``root``, partitioned by creation month.
+
+    All slices share the wide table's rows, so the creation month comes from
+    its ``created_date`` directly and no join is needed.
+    """
+    with_months = with_creation_month(wide, F.col("created_date"))
+    paths = {}
+    for name, cols in tables.items():
+        paths[name] = f"{root.rstrip('/')}/{name}"
+        write_partitioned_months(with_months.select(*cols, *PARTITION_COLUMNS), paths[name])
+    return paths
+
+
 def append_table(df: DataFrame, name: str, fmt: str = "parquet", buckets: int | None = None,
                  location: str | None = None) -> None:
     """Append to a catalog table, creating it (optionally bucketed on the key) when absent."""
