@@ -30,10 +30,12 @@ INVALID_AGENCY_SQL = (
 
 
 def ts(c: str) -> str:
+    """Strict feed-date parsing of column ``c``."""
     return STRICT_TS_SQL.format(c=c)
 
 
 def dbl(c: str) -> str:
+    """Strict decimal parsing of column ``c``."""
     return DOUBLE_SQL.format(c=c)
 
 

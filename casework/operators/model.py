@@ -47,6 +47,7 @@ def modelling_rows(cd: DataFrame, cmp: DataFrame, loc: DataFrame) -> DataFrame:
 
 
 def closure_pipeline() -> Pipeline:
+    """Index and one-hot encode the features, then fit a logistic regression."""
     cats = CATEGORICAL + CALENDAR
     indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],

@@ -36,6 +36,8 @@ ORDER_FIELDS = ["resolution_action_updated_date", "closed_date", "status"]
 
 @dataclass
 class MergeResult:
+    """Merged tables (lazy) and the per-key decision: inserted, updated or unchanged."""
+
     tables: dict[str, DataFrame]
     decisions: DataFrame
 

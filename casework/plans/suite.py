@@ -47,6 +47,7 @@ def run_suite(spark: SparkSession, cd: DataFrame, loc: DataFrame, cmp: DataFrame
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ANALYSES}
 
     def write(name: str) -> None:
+        """Compute one analysis and store it as a single file."""
         fn, args = ANALYSES[name]
         fn(*[inputs[a] for a in args]).coalesce(1).write.mode("overwrite").parquet(paths[name])
 

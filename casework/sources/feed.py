@@ -46,6 +46,7 @@ def decode_body(body) -> Column:
 
 
 def successful(pages: DataFrame) -> DataFrame:
+    """Pages fetched with HTTP status 200."""
     return pages.where(F.col("http_status") == 200)
 
 

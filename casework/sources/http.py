@@ -65,6 +65,8 @@ def month_windows(year: int) -> list[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class WindowPartition(InputPartition):
+    """One month window of the year: the unit of work of one task."""
+
     index: int
     start: str
     end: str
@@ -79,6 +81,7 @@ class HttpTransport:
         self.timeout_seconds = timeout_seconds
 
     def fetch(self, params: dict[str, str]) -> tuple[int, str]:
+        """One GET; returns (status, body). Network errors become status 599."""
         url = f"{self.endpoint}?{urllib.parse.urlencode(params)}"
         request = urllib.request.Request(url, headers={"X-App-Token": self._token} if self._token else {})
         try:
@@ -104,6 +107,7 @@ class FileTransport:
         self._attempts: dict[str, int] = {}
 
     def fetch(self, params: dict[str, str]) -> tuple[int, str]:
+        """The slice of the window's records at the requested offset, or an injected failure."""
         start = params["window_start"]
         offset, limit = int(params["$offset"]), int(params["$limit"])
         slot = f"{start}@{offset}"
@@ -120,12 +124,15 @@ class FileTransport:
 
 
 class FeedReader(DataSourceReader):
+    """Walks the pages of each month window on an executor."""
+
     def __init__(self, options: dict[str, str]):
         self.options = dict(options)
         self.windows = month_windows(int(self.options["year"]))
         self.keep = set(range(len(self.windows)))
 
     def pushFilters(self, filters):
+        """Prune windows by filters on window_start; every filter is still re-checked by Spark."""
         for f in filters:
             if f.attribute != ("window_start",):
                 continue
@@ -148,6 +155,7 @@ class FeedReader(DataSourceReader):
         return filters
 
     def partitions(self):
+        """The month windows left after pruning."""
         return [WindowPartition(i, s, e) for i, (s, e) in enumerate(self.windows) if i in self.keep]
 
     def _transport(self):
@@ -158,6 +166,7 @@ class FeedReader(DataSourceReader):
         return HttpTransport(o["endpoint"], token, float(o.get("timeout_seconds", "60")))
 
     def read(self, partition: WindowPartition):
+        """Fetch one window page by page; every attempt is yielded as a page row."""
         o = self.options
         transport = self._transport()
         run_id = int(o.get("run_id", "0"))
@@ -198,12 +207,15 @@ class FeedDataSource(DataSource):
 
     @classmethod
     def name(cls) -> str:
+        """Format name for ``spark.read.format``."""
         return FORMAT
 
     def schema(self):
+        """Pages have the landed pages table's schema."""
         return FEED_PAGE_SCHEMA
 
     def reader(self, schema):
+        """A reader over the configured year."""
         return FeedReader(self.options)
 
 

@@ -74,6 +74,7 @@ def ingest_batch(batch: DataFrame, root: str) -> None:
 
 
 def feed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Page files dropped in ``landing`` as a stream, oldest files first."""
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -37,6 +37,7 @@ def raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | N
 
 
 def curated_state(root: str) -> LatestVersionState:
+    """The newest-version state of cleaned requests kept under ``root/state``."""
     return LatestVersionState(f"{root.rstrip('/')}/state", STATE_SCHEMA, VERSION_ORDER)
 
 

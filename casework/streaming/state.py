@@ -35,6 +35,7 @@ from casework.schema import KEY
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -67,6 +68,7 @@ class LatestVersionState:
             T.StructField("created_year", T.IntegerType()), T.StructField("created_month", T.IntegerType())])
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The stored state with its partition columns (empty before the first merge)."""
         if not folder_exists(spark, self.path):
             return spark.createDataFrame([], self.stored_schema)
         return spark.read.schema(self.stored_schema).parquet(self.path)

@@ -72,6 +72,7 @@ def daily_volume_batch(batch: DataFrame, root: str) -> None:
 
 def streaming_daily_volume(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
+    """Count distinct requests per creation day and borough from every raw file landed so far."""
     _run(spark, landing, checkpoint, lambda b: daily_volume_batch(b, root), max_files_per_trigger)
 
 
@@ -105,6 +106,7 @@ def open_backlog_batch(batch: DataFrame, root: str) -> None:
 
 def streaming_open_backlog(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
+    """Count open requests per agency from every raw file landed so far."""
     _run(spark, landing, checkpoint, lambda b: open_backlog_batch(b, root), max_files_per_trigger)
 
 
