@@ -37,6 +37,7 @@ import urllib.request
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -63,6 +64,14 @@ def month_windows(year: int) -> list[tuple[str, str]]:
     return [(a.strftime(TIME_TEXT), b.strftime(TIME_TEXT)) for a, b in zip(starts, starts[1:])]
 
 
+def month_window_table(spark: SparkSession, year: int) -> DataFrame:
+    """The year's month windows as a table: (month, start, end), half-open timestamps."""
+    months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    start = F.make_date(F.lit(year), F.col("month"), F.lit(1))
+    return months.select("month", start.cast("timestamp").alias("start"),
+                         F.add_months(start, 1).cast("timestamp").alias("end"))
+
+
 @dataclass(frozen=True)
 class WindowPartition(InputPartition):
     """One month window of the year: the unit of work of one task."""

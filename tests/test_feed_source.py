@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casework.operators.cleaning import drop_nested
 from casework.sources import feed
-from casework.sources.http import month_windows, read_feed_pages
+from casework.sources.http import month_window_table, month_windows, read_feed_pages
 
 JAN = "2024-01-01T00:00:00.000"
 FEB = "2024-02-01T00:00:00.000"
@@ -121,3 +121,13 @@ def test_month_edge_records_fall_in_their_own_month(spark, tmp_path):
     assert [r.unique_key for r in feb] == ["b"]
     jan = feed.date_range_scan(df, JAN, FEB).collect()
     assert [r.unique_key for r in jan] == ["a"]
+
+
+def test_month_window_table_matches_the_text_windows(spark):
+    rows = month_window_table(spark, 2024).orderBy("month").collect()
+    assert [r.month for r in rows] == list(range(1, 13))
+    text = month_windows(2024)
+    for r, (start, end) in zip(rows, text):
+        assert r.start.strftime("%Y-%m-%dT%H:%M:%S.000") == start
+        assert r.end.strftime("%Y-%m-%dT%H:%M:%S.000") == end
+    assert rows[1].end.day == 1 and rows[1].end.month == 3
