@@ -526,3 +526,20 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 def closure_time_model(spark: SparkSession, root: str) -> DataFrame:
     """Chance of closing within 72 hours for requests created from 2025."""
     return model.closure_time_model(_cd(spark, root), _cmp(spark, root), _loc(spark, root))
+
+
+# ---- further analyses ----------------------------------------------------------------
+
+def reopen_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Share of closed requests per complaint type that were later reopened."""
+    return history.reopen_rate_by_type(read_raw(spark, root))
+
+
+def first_response_hours_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hours from creation to the first status other than Open, per agency."""
+    return history.first_response_hours_by_agency(read_raw(spark, root))
+
+
+def seasonal_share_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Each complaint type's share of the requests of a calendar month, years pooled."""
+    return trends.seasonal_share_by_type(_cd(spark, root), _cmp(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import duck, strict_timestamp
+from casework.operators.versions import pick_latest
 from casework.schema import KEY
 
 
@@ -76,6 +77,45 @@ def reopened_requests(raw: DataFrame) -> DataFrame:
         KEY, F.col("c.updated").alias("closed_at"), F.col("r.updated").alias("reopened_at"))
 
 
+def _newest(raw: DataFrame, *cols: str) -> DataFrame:
+    """Per keyed request, the given columns of its newest version (update, close, status, landing order)."""
+    keyed = raw.where(F.col(KEY).isNotNull())
+    order = [strict_timestamp("resolution_action_updated_date"), strict_timestamp("closed_date"),
+             F.col("status"), F.col("fetched_at")]
+    return pick_latest(keyed.select(KEY, "resolution_action_updated_date", "closed_date", "status", "fetched_at", *cols),
+                       KEY, order, payload=[KEY, *cols])
+
+
+def reopen_rate_by_type(raw: DataFrame) -> DataFrame:
+    """Per complaint type (of the newest version): requests that reached Closed and the share later reopened.
+
+    A type whose requests are often reopened may be closed too early.
+    """
+    closed_keys = versions(raw).where(F.col("status") == "Closed").select(KEY).distinct()
+    reopened = reopened_requests(raw).select(KEY, F.lit(1).alias("again"))
+    return (closed_keys.join(_newest(raw, "complaint_type"), KEY, "inner")
+            .join(reopened, KEY, "left")
+            .groupBy("complaint_type")
+            .agg(F.count(F.lit(1)).alias("n_closed"), F.count("again").alias("n_reopened"))
+            .withColumn("reopen_pct", F.col("n_reopened") * 100 / F.col("n_closed")))
+
+
+def first_response_hours_by_agency(raw: DataFrame) -> DataFrame:
+    """Per agency (of the newest version): requests acted on and mean hours until the first action.
+
+    The first action is the earliest version whose status is known and not
+    Open; hours run from the newest version's creation time to that version's
+    update time (negatives kept). Requests never acted on are left out.
+    """
+    acted = (versions(raw).where(F.col("status").isNotNull() & (F.col("status") != "Open"))
+             .groupBy(KEY).agg(F.min(_order()).alias("first")))
+    newest = _newest(raw, "agency", "created_date").withColumn("created", strict_timestamp("created_date"))
+    hours = (F.unix_micros("first.updated") - F.unix_micros("created")) / F.lit(3_600_000_000.0)
+    return (acted.join(newest, KEY, "inner").where(F.col("created").isNotNull())
+            .groupBy("agency")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.avg(hours).alias("avg_hours")))
+
+
 def late_cutoff_hourly_counts(raw: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
     """Hourly creation counts accepting a row only if it landed within the lateness bound.
 
@@ -135,3 +175,35 @@ SELECT window_start,
        count(*) FILTER (WHERE fetched_at > window_start + INTERVAL 49 HOUR) AS n_dropped
 FROM r WHERE window_start IS NOT NULL GROUP BY 1
 """
+
+_NEWEST_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_key
+    ORDER BY {duck.ts('resolution_action_updated_date')} DESC NULLS LAST, {duck.ts('closed_date')} DESC NULLS LAST,
+             status DESC NULLS LAST, fetched_at DESC NULLS LAST, {{payload}}) AS rn
+  FROM raw_requests WHERE unique_key IS NOT NULL)
+WHERE rn = 1
+"""
+
+REOPEN_RATE_BY_TYPE_SQL = f"""
+WITH closed AS (SELECT DISTINCT unique_key FROM ({_VERSIONS_SQL}) WHERE status = 'Closed'),
+t AS ({_NEWEST_SQL.replace('{payload}', 'complaint_type DESC NULLS LAST')}),
+reo AS ({REOPENED_REQUESTS_SQL})
+SELECT t.complaint_type, count(*) AS n_closed, count(reo.unique_key) AS n_reopened,
+       100.0 * count(reo.unique_key) / count(*) AS reopen_pct
+FROM closed JOIN t USING (unique_key) LEFT JOIN reo USING (unique_key)
+GROUP BY 1
+"""
+
+FIRST_RESPONSE_HOURS_BY_AGENCY_SQL = f"""
+WITH acted AS (
+  SELECT unique_key, arg_min(updated, (updated, fetched_at, status)) AS first_at
+  FROM ({_VERSIONS_SQL}) WHERE status IS NOT NULL AND status <> 'Open' GROUP BY 1),
+n AS ({_NEWEST_SQL.replace('{payload}', 'agency DESC NULLS LAST, created_date DESC NULLS LAST')})
+SELECT n.agency, count(*) AS n_requests,
+       avg((epoch_us(acted.first_at) - epoch_us({duck.ts('n.created_date')})) / 3600000000.0) AS avg_hours
+FROM acted JOIN n USING (unique_key)
+WHERE {duck.ts('n.created_date')} IS NOT NULL
+GROUP BY 1
+"""

@@ -82,6 +82,16 @@ def channel_mix_by_year(cd: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", F.col("n") * 100 / year_total)
 
 
+def seasonal_share_by_type(cd: DataFrame, cmp: DataFrame) -> DataFrame:
+    """Per (calendar month 1..12, complaint type): requests over all years and their share of that month.
+
+    Shows which problems are seasonal (heating in winter, noise in summer) for staffing plans.
+    """
+    counts = (_with_type(cd, cmp).groupBy(F.month("created_date").alias("month"), "complaint_type")
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.withColumn("share_pct", F.col("n") * 100 / F.sum("n").over(Window.partitionBy("month")))
+
+
 def open_backlog_by_month(cd: DataFrame, cmp: DataFrame,
                           first_end: dt.date = dt.date(2021, 2, 1),
                           last_end: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
@@ -168,3 +178,11 @@ SELECT CAST(e AS DATE) AS month_end, r.agency, count(*) AS n_open
 FROM ends JOIN r ON r.created_date < ends.e AND (r.closed_date IS NULL OR r.closed_date >= ends.e)
 GROUP BY 1, 2
 """
+
+SEASONAL_SHARE_BY_TYPE_SQL = """
+WITH c AS (
+  SELECT CAST(extract(month FROM d.created_date) AS INTEGER) AS month, c.complaint_type, count(*) AS n
+  FROM case_details d JOIN case_complaint c USING (unique_key)
+  WHERE d.created_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, complaint_type, n, n * 100.0 / sum(n) OVER (PARTITION BY month) AS share_pct FROM c
+"""

@@ -90,6 +90,9 @@ CASES = {
     "curate_requests": versions.CURATE_SQL,
     "quarantine_invalid_rows": quality.QUARANTINE_INVALID_ROWS_SQL,
     "upsert_curated": merge.UPSERT_CURATED_SQL,
+    "reopen_rate_by_type": history.REOPEN_RATE_BY_TYPE_SQL,
+    "first_response_hours_by_agency": history.FIRST_RESPONSE_HOURS_BY_AGENCY_SQL,
+    "seasonal_share_by_type": trends.SEASONAL_SHARE_BY_TYPE_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
