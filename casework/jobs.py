@@ -444,11 +444,16 @@ def write_curated(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(paths["case_details"])
 
 
+def _fresh_database(spark: SparkSession) -> str:
+    """A new catalog database whose tables live in a fresh folder under the checkpoint folder."""
+    database = f"casework_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{fresh_folder(spark, 'catalog')}'")
+    return database
+
+
 def append_table(spark: SparkSession, root: str) -> DataFrame:
     """Load the curated tables into catalog tables; returns case_details read back."""
-    database = f"casework_{uuid.uuid4().hex[:10]}"
-    location = fresh_folder(spark, "catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    database = _fresh_database(spark)
     for name, df in _curated(spark, root).items():
         sinks.append_table(df, f"{database}.{name}")
     return spark.table(f"{database}.case_details")
@@ -486,7 +491,7 @@ def fetch_year_pages(spark: SparkSession, root: str) -> DataFrame:
 def curate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Full curation run: report, newest versions, split and write; returns the wide table."""
     out = fresh_folder(spark, "curation")
-    run = curate_and_load(spark, read_raw(spark, root), out)
+    run = curate_and_load(spark, read_raw(spark, root), out, catalog_database=_fresh_database(spark))
     return spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)
 
 
@@ -519,7 +524,8 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Land feed pages, then curate and write the tables; returns a run summary."""
     raw_folder = fresh_folder(spark, "raw")
     sinks.append_raw(read_raw(spark, root), raw_folder)
-    run = daily.daily_refresh(spark, _pages(spark, root), raw_folder, fresh_folder(spark, "curation"))
+    run = daily.daily_refresh(spark, _pages(spark, root), raw_folder, fresh_folder(spark, "curation"),
+                              catalog_database=_fresh_database(spark))
     return daily.run_summary(spark, run)
 
 

@@ -63,12 +63,15 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, raw_folder: str, curate
 
 
 def run_summary(spark: SparkSession, run: CurationRun) -> DataFrame:
-    """(output, n_rows) for the wide table and the three curated tables of a run."""
+    """(output, n_rows) for the wide table, the three curated folders and any catalog tables of a run."""
     parts = [spark.read.parquet(run.wide).agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit("wide").alias("output"), "n_rows")]
     for name, path in run.tables.items():
         parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("output"), "n_rows"))
+    for table in run.catalog_tables:
+        parts.append(spark.table(table).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(table.split(".")[-1] + " (catalog)").alias("output"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
