@@ -113,9 +113,12 @@ def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
             F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"), F.count(F.lit(1)).alias("n"))
         rows = {r.cluster_id: (r.lat, r.lon) for r in stats.collect()}
         moved = [rows.get(i, centres[i]) for i in range(len(centres))]
+        empty = [i for i in range(len(centres)) if i not in rows]
+        if empty:
+            moved = _reseed(checkpointed, centres, moved, empty)
         shift = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(moved, centres))
         centres = moved
-        if shift <= tol:
+        if shift <= tol and not empty:
             break
     else:
         log.warning("k-means did not reach a fixed point in %d rounds", max_rounds)
@@ -127,6 +130,21 @@ def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
     return centre_df.join(counts, "cluster_id", "left").fillna(0, subset=["n_points"]).orderBy("cluster_id")
 
 
+def _reseed(points: DataFrame, centres, moved, empty):
+    """Move each empty cluster's centre to the point farthest from its assigned centre."""
+    assigned = _assign(points, centres)
+    dist = None
+    for i, (clat, clon) in enumerate(centres):
+        d = (F.col("latitude") - F.lit(clat)) ** 2 + (F.col("longitude") - F.lit(clon)) ** 2
+        dist = F.when(F.col("cluster_id") == i, d) if dist is None else dist.when(F.col("cluster_id") == i, d)
+    far = (assigned.withColumn("d", dist)
+           .orderBy(F.desc("d"), "latitude", "longitude").limit(len(empty)).collect())
+    moved = list(moved)
+    for i, row in zip(empty, far):
+        moved[i] = (row.latitude, row.longitude)
+    return moved
+
+
 def _assign(points: DataFrame, centres) -> DataFrame:
     """Nearest centre per point by squared Euclidean distance in degrees; ties to the lower id."""
     best = None

@@ -79,3 +79,14 @@ def test_approx_quantiles_within_rank_error(spark, root, duck_for):
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-12, abs_tol=1e-9)]
             assert ranks, (r.agency, p, v)
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1, (r.agency, p, v)
+
+
+def test_kmeans_keeps_every_cluster_populated(spark):
+    from casework.operators import places
+
+    # Invented locations: two tight groups, far fewer natural groups than clusters.
+    points = [(40.60 + i * 1e-4, -73.90) for i in range(30)] + [(40.80, -73.80 + i * 1e-4) for i in range(30)]
+    loc = spark.createDataFrame(points, "latitude double, longitude double")
+    out = places.hotspot_kmeans(loc, k=8).collect()
+    assert len(out) == 8 and sum(r.n_points for r in out) == 60
+    assert min(r.n_points for r in out) > 0
