@@ -10,13 +10,14 @@ requests.
   (agency, hours) so large agencies spread over many tasks, number rows inside
   each sorted partition, count rows per (partition, agency), turn the wanted
   ranks into (partition, position) targets on that small table, and pick the
-  target rows with one join.
+  target rows with one join (a broadcast only after counting the targets).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,30 +60,46 @@ def approx_resolution_quantiles(cd: DataFrame, cmp: DataFrame, accuracy: int = 1
             .select("agency", "n_closed", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours")))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[int],
+                    broadcast_rows: int = 1_000_000) -> DataFrame:
     """Nearest-rank quantiles of ``value`` per ``group``: the smallest v with at least p% of values <= v.
 
-    ``percents`` are whole percentages. Returns (group, n, q<p> ...). Rows with a
-    NULL value are ignored.
+    ``percents`` are whole percentages. Returns (group, n, q<p> ...), already
+    computed (eager). Rows with a NULL value are ignored.
+
+    The numbered rows are persisted (memory and disk) so that every use, and
+    any recomputation after a lost executor, sees the same range partitions
+    and row numbers. The targets table has one row per group and percentile;
+    it is broadcast to the numbered rows only when its counted size is at most
+    ``broadcast_rows``, otherwise joined with a shuffle.
     """
     values = df.where(F.col(value).isNotNull()).select(group, value)
     ordered = (values.repartitionByRange(group, value).sortWithinPartitions(group, value)
                .withColumn("pid", F.spark_partition_id())
-               .withColumn("rid", F.monotonically_increasing_id()))
-    blocks = ordered.groupBy("pid", group).agg(F.count(F.lit(1)).alias("cnt"), F.min("rid").alias("first_rid"))
-    w = Window.partitionBy(group).orderBy("pid")
-    blocks = (blocks.withColumn("before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                                      F.lit(0)))
-              .withColumn("n", F.sum("cnt").over(Window.partitionBy(group))))
-    wanted = blocks.select("*", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p"))
-    # Rank ceil(p * n / 100) in exact integer arithmetic, at least 1.
-    rank = F.greatest(F.lit(1), ((F.col("p") * F.col("n") + 99) - (F.col("p") * F.col("n") + 99) % 100) / 100)
-    targets = (wanted.withColumn("rank", rank.cast("long"))
-               .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("cnt")))
-               .select(group, "n", "p", (F.col("first_rid") + F.col("rank") - F.col("before") - 1).alias("rid")))
-    picked = targets.join(ordered.select("rid", value), "rid", "inner")
-    return picked.groupBy(group, "n").agg(
-        *[F.max(F.when(F.col("p") == p, F.col(value))).alias(f"q{p}") for p in percents])
+               .withColumn("rid", F.monotonically_increasing_id())
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        blocks = ordered.groupBy("pid", group).agg(F.count(F.lit(1)).alias("cnt"), F.min("rid").alias("first_rid"))
+        w = Window.partitionBy(group).orderBy("pid")
+        blocks = (blocks
+                  .withColumn("before", F.coalesce(F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                                   F.lit(0)))
+                  .withColumn("n", F.sum("cnt").over(Window.partitionBy(group))))
+        wanted = blocks.select("*", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p"))
+        # Rank ceil(p * n / 100) in exact integer arithmetic, at least 1.
+        pn = F.col("p") * F.col("n") + 99
+        rank = F.greatest(F.lit(1), (pn - pn % 100) / 100).cast("long")
+        targets = (wanted.withColumn("rank", rank)
+                   .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("cnt")))
+                   .select(group, "n", "p", (F.col("first_rid") + F.col("rank") - F.col("before") - 1).alias("rid"))
+                   .checkpoint(eager=True))
+        small = F.broadcast(targets) if targets.count() <= broadcast_rows else targets
+        picked = ordered.select("rid", value).join(small, "rid", "inner")
+        result = picked.groupBy(group, "n").agg(
+            *[F.max(F.when(F.col("p") == p, F.col(value))).alias(f"q{p}") for p in percents])
+        return result.checkpoint(eager=True)
+    finally:
+        ordered.unpersist()
 
 
 def resolution_time_percentiles(cd: DataFrame, cmp: DataFrame) -> DataFrame:
