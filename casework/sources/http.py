@@ -15,7 +15,9 @@ rate stays bounded by the number of windows in flight.
   every attempt is kept as a page row with its status, as in a landed pages
   table. When all attempts fail the read fails.
 * Filters on ``window_start`` prune the windows that are fetched; they are
-  also handed back to Spark, which re-checks them.
+  also handed back to Spark, which re-checks them. The ``start`` and ``end``
+  options (feed date text, half-open) restrict creation dates on the server
+  side and skip windows outside the range.
 * Pages starting at or after the row cap are not requested; the last page
   may run past the cap and the walk trims it. A short or empty page ends a
   window.
@@ -72,6 +74,21 @@ def month_window_table(spark: SparkSession, year: int) -> DataFrame:
                          F.add_months(start, 1).cast("timestamp").alias("end"))
 
 
+@dataclass(frozen=True)
+class PageRequest:
+    """One page of one window: records with ``low <= created_date < high`` at an offset."""
+
+    window_start: str
+    low: str
+    high: str
+    offset: int
+    limit: int
+    order: str
+
+    def where(self) -> str:
+        return f"created_date >= '{self.low}' AND created_date < '{self.high}'"
+
+
 @dataclass(frozen=True)
 class WindowPartition(InputPartition):
     """One month window of the year: the unit of work of one task."""
@@ -89,8 +106,9 @@ class HttpTransport:
         self._token = token
         self.timeout_seconds = timeout_seconds
 
-    def fetch(self, params: dict[str, str]) -> tuple[int, str]:
+    def fetch(self, page: PageRequest) -> tuple[int, str]:
         """One GET; returns (status, body). Network errors become status 599."""
+        params = {"$limit": page.limit, "$offset": page.offset, "$order": page.order, "$where": page.where()}
         url = f"{self.endpoint}?{urllib.parse.urlencode(params)}"
         request = urllib.request.Request(url, headers={"X-App-Token": self._token} if self._token else {})
         try:
@@ -106,8 +124,10 @@ class FileTransport:
     """Serves pages from JSON files, for offline runs and tests.
 
     ``<root>/<window start>.json`` holds the array of all records of a window;
-    a request returns the slice at its offset. ``fail`` maps "<window>@<offset>"
-    to the number of attempts that fail (HTTP 503) before one succeeds.
+    a request keeps the records whose creation text lies in the requested range
+    (as the server's filter would) and returns the slice at its offset.
+    ``fail`` maps "<window>@<offset>" to the number of attempts that fail
+    (HTTP 503) before one succeeds.
     """
 
     def __init__(self, root: str, fail: dict[str, int] | None = None):
@@ -115,10 +135,9 @@ class FileTransport:
         self.fail = dict(fail or {})
         self._attempts: dict[str, int] = {}
 
-    def fetch(self, params: dict[str, str]) -> tuple[int, str]:
+    def fetch(self, page: PageRequest) -> tuple[int, str]:
         """The slice of the window's records at the requested offset, or an injected failure."""
-        start = params["window_start"]
-        offset, limit = int(params["$offset"]), int(params["$limit"])
+        start, offset, limit = page.window_start, page.offset, page.limit
         slot = f"{start}@{offset}"
         seen = self._attempts.get(slot, 0)
         self._attempts[slot] = seen + 1
@@ -129,6 +148,7 @@ class FileTransport:
         if os.path.exists(path):
             with open(path, encoding="utf-8") as fh:
                 records = json.load(fh)
+        records = [r for r in records if page.low <= (r.get("created_date") or "") < page.high]
         return 200, json.dumps(records[offset:offset + limit])
 
 
@@ -138,7 +158,10 @@ class FeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = dict(options)
         self.windows = month_windows(int(self.options["year"]))
-        self.keep = set(range(len(self.windows)))
+        self.low = self.options.get("start")
+        self.high = self.options.get("end")
+        self.keep = {i for i, (s, e) in enumerate(self.windows)
+                     if (self.low is None or e > self.low) and (self.high is None or s < self.high)}
 
     def pushFilters(self, filters):
         """Prune windows by filters on window_start; every filter is still re-checked by Spark."""
@@ -185,15 +208,13 @@ class FeedReader(DataSourceReader):
         window_end_text = (dt.datetime.strptime(partition.end, TIME_TEXT)
                            - dt.timedelta(milliseconds=1)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3]
         offset, page_no = 0, 0
+        low = max(partition.start, self.low) if self.low else partition.start
+        high = min(partition.end, self.high) if self.high else partition.end
         while offset < row_cap:
-            params = {
-                "$limit": str(page_size), "$offset": str(offset), "$order": order,
-                "$where": f"created_date >= '{partition.start}' AND created_date < '{partition.end}'",
-                "window_start": partition.start,
-            }
+            page = PageRequest(partition.start, low, high, offset, page_size, order)
             body = None
             for attempt in range(1, attempts + 1):
-                status, text = transport.fetch(params)
+                status, text = transport.fetch(page)
                 page_id = (run_id << 32) | (partition.index << 24) | (page_no << 8) | attempt
                 yield (page_id, run_id, partition.start, window_end_text, offset, page_size, row_cap,
                        dt.datetime.now(dt.timezone.utc), status, text)

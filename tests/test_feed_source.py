@@ -65,8 +65,9 @@ def test_sparse_and_nested_records_land_by_name(spark, tmp_path):
     # Invented records with different key orders, explicit nulls and an extra field.
     recs = [
         {"status": "Closed", "unique_key": "1", "borough": None, "extra_field": "x",
+         "created_date": "2024-01-03T00:00:00.000",
          "location": {"latitude": "40.7", "longitude": "-73.9", "human_address": "{}"}},
-        {"unique_key": "2", "borough": "QUEENS"},
+        {"borough": "QUEENS", "created_date": "2024-01-04T00:00:00.000", "unique_key": "2"},
     ]
     write_window(tmp_path, JAN, recs)
     rows = {r.unique_key: r for r in feed.paged_scan(pages(spark, tmp_path)).collect()}
@@ -131,3 +132,16 @@ def test_month_window_table_matches_the_text_windows(spark):
         assert r.start.strftime("%Y-%m-%dT%H:%M:%S.000") == start
         assert r.end.strftime("%Y-%m-%dT%H:%M:%S.000") == end
     assert rows[1].end.day == 1 and rows[1].end.month == 3
+
+
+def test_date_range_options_filter_on_the_server_and_skip_windows(spark, tmp_path):
+    # Invented records spread over three months.
+    write_window(tmp_path, JAN, [{"unique_key": "j1", "created_date": "2024-01-05T00:00:00.000"},
+                                 {"unique_key": "j2", "created_date": "2024-01-20T00:00:00.000"}])
+    write_window(tmp_path, FEB, [{"unique_key": "f1", "created_date": "2024-02-05T00:00:00.000"},
+                                 {"unique_key": "f2", "created_date": "2024-02-20T00:00:00.000"}])
+    write_window(tmp_path, MAR, [{"unique_key": "m1", "created_date": "2024-03-05T00:00:00.000"}])
+    df = read_feed_pages(spark, 2024, transport="files", files_root=str(tmp_path), page_size=10, row_cap=100,
+                         start="2024-01-15T00:00:00.000", end="2024-02-10T00:00:00.000")
+    assert {r.window_start for r in df.collect()} == {JAN, FEB}
+    assert sorted(r.unique_key for r in feed.paged_scan(df).collect()) == ["f1", "j2"]
