@@ -15,9 +15,9 @@ nested ``location`` record becomes a struct. Everything stays in the JVM.
 The page walk (what a fetch run keeps) is expressed relationally: keep the
 latest successful fetch of each slot, then, per window in offset order, stop
 at the first empty page and keep at most ``row_cap`` records, trimming the page
-that crosses the cap. Windows are small (a handful of pages), so the
-per-window running sums are cheap window functions over page rows, not
-records.
+that crosses the cap. Pages are partitioned once by (run, window); the
+running sums are window functions over page rows (a handful per window),
+computed from record counts measured without decoding the bodies.
 """
 
 from __future__ import annotations
@@ -57,24 +57,29 @@ def decode_records(pages: DataFrame) -> DataFrame:
             .select("page_id", *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS], F.col("r.location").alias("location")))
 
 
-def latest_successful_pages(pages: DataFrame, slot=SLOT) -> DataFrame:
-    """The latest successful fetch of each slot (ties to the larger page id)."""
-    ok = successful(pages).select(*slot, "page_id", "fetched_at", "row_cap", "page_limit", "body")
+def latest_successful_pages(pages: DataFrame, slot=SLOT, cluster=None) -> DataFrame:
+    """The latest successful fetch of each slot (ties to the larger page id), with its record count ``n``.
+
+    ``cluster`` optionally names leading slot columns to hash-partition by
+    first, so that later per-window steps need no further shuffle.
+    """
+    n = F.coalesce(F.json_array_length("body"), F.lit(0)).cast("long").alias("n")
+    ok = successful(pages).select(*slot, "page_id", "fetched_at", "row_cap", "page_limit", "body", n)
+    if cluster:
+        ok = ok.repartition(*cluster)
     packed = F.struct(F.col("fetched_at").alias("__o0"), F.col("page_id").alias("__o1"),
                       *[F.col(c) for c in ok.columns if c not in slot])
     best = ok.groupBy(*slot).agg(F.max(packed).alias("__best"))
     return best.select(*[F.col(c) if c in slot else F.col(f"__best.{c}").alias(c) for c in ok.columns])
 
 
-def walked_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful page per slot with what the walk keeps of it.
+def walk_plan(latest: DataFrame) -> DataFrame:
+    """Add what the walk keeps of each page to the latest successful pages.
 
-    Adds ``recs`` (decoded records), ``n`` (records on the page), ``avail``
-    (records on pages before this one that the walk reads), ``reached`` (false
-    once an earlier page was empty) and ``keep`` (records of this page kept).
+    Per slot: ``avail`` (records on earlier pages of the window), ``reached``
+    (false once an earlier page was empty) and ``keep`` (records of this page
+    kept), from the page record counts ``n``.
     """
-    latest = latest_successful_pages(pages).withColumn("recs", decode_body("body")).drop("body")
-    latest = latest.withColumn("n", F.coalesce(F.size("recs"), F.lit(0)).cast("long"))
     before = Window.partitionBy(*WINDOW).orderBy("page_offset").rowsBetween(Window.unboundedPreceding, -1)
     walked = (latest
               .withColumn("avail", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
@@ -83,6 +88,17 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     return walked.withColumn("keep", F.when(F.col("reached"), F.least(F.col("n"), room)).otherwise(F.lit(0)))
 
 
+def walked_pages(pages: DataFrame) -> DataFrame:
+    """Latest successful page per slot with what the walk keeps of it and its decoded records ``recs``.
+
+    Pages are hash-partitioned once by (run, window): that single exchange
+    serves both the per-slot choice and the per-window running sums, so page
+    bodies are shuffled only once. A window holds at most ``row_cap`` records.
+    """
+    latest = latest_successful_pages(pages, cluster=WINDOW)
+    return walk_plan(latest).withColumn("recs", decode_body("body")).drop("body")
+
+
 def walk_records(pages: DataFrame, extra=("page_id",)) -> DataFrame:
     """Records the page walk keeps, in page order, with ``extra`` page columns in front."""
     walked = walked_pages(pages).where(F.col("keep") > 0)
@@ -115,7 +131,7 @@ def window_audit(pages: DataFrame) -> DataFrame:
     fetches = pages.groupBy(*WINDOW).agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count_if(F.col("http_status") != 200).alias("n_failed"))
-    walked = walked_pages(pages)
+    walked = walk_plan(latest_successful_pages(pages, cluster=WINDOW)).drop("body")
     read = walked.where("reached").groupBy(*WINDOW).agg(
         F.sum("n").alias("available"),
         F.sum("keep").alias("n_records"),
