@@ -25,7 +25,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.python.filterPushdown.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Feed records are decoded into maps; a repeated JSON key keeps its last value.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
