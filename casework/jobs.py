@@ -511,7 +511,7 @@ def upsert_curated(spark: SparkSession, root: str) -> DataFrame:
     result = merge.merge_into_snapshot(_curated(spark, root), read_raw(spark, root))
     for name, df in result.tables.items():
         sinks.write_snapshot(df, f"{out}/{name}")
-    result.counts().coalesce(1).write.mode("overwrite").parquet(f"{out}/counts")
+    result.counts().write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/case_details")
 
 

@@ -47,7 +47,7 @@ def split_tables(wide: DataFrame) -> dict[str, DataFrame]:
 def write_quality_report(raw: DataFrame, root: str, run_date: dt.date) -> str:
     """Write the check report for ``run_date`` under ``root/quality`` and return its folder."""
     path = f"{root.rstrip('/')}/quality/run_date={run_date.isoformat()}"
-    quality.quality_report(raw).coalesce(1).write.mode("overwrite").parquet(path)
+    quality.quality_report(raw).hint("rebalance").write.mode("overwrite").parquet(path)
     return path
 
 

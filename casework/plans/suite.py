@@ -39,7 +39,9 @@ def run_suite(spark: SparkSession, cd: DataFrame, loc: DataFrame, cmp: DataFrame
               parallel_jobs: int = 4) -> DataFrame:
     """Write every analysis to ``out_root/<name>`` and return (analysis, n_rows, path) read back.
 
-    Results are small aggregates, so each is written as a single file. Up to
+    Results are aggregates; each is rebalanced into a few files by adaptive
+    execution (no single-task coalesce, so the final aggregation and sort stay
+    parallel). Up to
     ``parallel_jobs`` analyses run as concurrent Spark jobs, so the cluster is
     not left idle while one small final stage finishes.
     """
@@ -47,9 +49,9 @@ def run_suite(spark: SparkSession, cd: DataFrame, loc: DataFrame, cmp: DataFrame
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in ANALYSES}
 
     def write(name: str) -> None:
-        """Compute one analysis and store it as a single file."""
+        """Compute one analysis and store it."""
         fn, args = ANALYSES[name]
-        fn(*[inputs[a] for a in args]).coalesce(1).write.mode("overwrite").parquet(paths[name])
+        fn(*[inputs[a] for a in args]).hint("rebalance").write.mode("overwrite").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         for done in [pool.submit(write, name) for name in ANALYSES]:
