@@ -62,13 +62,13 @@ def fill_missing_text(df: DataFrame, cols: Iterable[str] = FILL_FIELDS, value: s
     return df.fillna(value, subset=list(cols))
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Full per-row cleaning of keyed raw rows, keeping ``fetched_at`` for version ordering.
 
-    Returns the 33 cleaned fields followed by ``fetched_at``; the nested
-    ``location`` record is dropped.
+    Returns the 33 cleaned fields followed by ``fetched_at`` and any ``extra``
+    columns passed through unchanged; the nested ``location`` record is dropped.
     """
-    keep = [c for c in RAW_FIELDS] + (["fetched_at"] if "fetched_at" in raw.columns else [])
+    keep = [c for c in RAW_FIELDS] + (["fetched_at"] if "fetched_at" in raw.columns else []) + list(extra)
     df = require_key(raw).select(*keep)
     df = parse_timestamps(df)
     df = cast_coordinates(df)

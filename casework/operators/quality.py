@@ -128,6 +128,36 @@ def curated_key_consistency(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> Da
     return per_key.where(~(F.col("in_details") & F.col("in_location") & F.col("in_complaint")))
 
 
+def check_flags() -> dict[str, Column]:
+    """The report's row-level checks over raw text, as 0/1 integer columns."""
+    return {
+        "outside_bounds": outside_bounds(to_double("latitude"), to_double("longitude")).cast("int"),
+        "invalid_zip": invalid_zip("incident_zip").cast("int"),
+        "invalid_agency": invalid_agency("agency").cast("int"),
+        "bad_created_date": (F.col("created_date").isNotNull()
+                             & strict_timestamp("created_date").isNull()).cast("int"),
+    }
+
+
+CHECK_PREFIX = "check_"
+REPORT_ORDER = ["rows", "duplicate_keys", "outside_bounds", "invalid_zip", "invalid_agency", "bad_created_date"]
+
+
+def per_key_check_aggregates() -> list[Column]:
+    """Aggregates over one key's raw rows: row count and the sum of each check flag."""
+    return [F.count(F.lit(1)).alias(f"{CHECK_PREFIX}rows")] + [
+        F.sum(f"{CHECK_PREFIX}{name}").alias(f"{CHECK_PREFIX}{name}") for name in check_flags()]
+
+
+def report_from_per_key(per_key: DataFrame) -> DataFrame:
+    """The (check, n) report from per-key check sums (one row per key)."""
+    wide = per_key.agg(
+        F.coalesce(F.sum(f"{CHECK_PREFIX}rows"), F.lit(0)).cast("long").alias("rows"),
+        F.count_if(F.col(f"{CHECK_PREFIX}rows") > 1).cast("long").alias("duplicate_keys"),
+        *[F.coalesce(F.sum(f"{CHECK_PREFIX}{name}"), F.lit(0)).cast("long").alias(name) for name in check_flags()])
+    return _stack(wide, REPORT_ORDER, "check", "n")
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """All raw-row checks in one job, as (check, n) rows.
 
@@ -135,26 +165,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     the key carries per-key partial sums, so the duplicate-key count and the
     row-level counts come out of the same pass.
     """
-    keyed = _keyed(raw)
-    flags = keyed.select(
-        KEY,
-        outside_bounds(to_double("latitude"), to_double("longitude")).cast("int").alias("outside"),
-        invalid_zip("incident_zip").cast("int").alias("zip"),
-        invalid_agency("agency").cast("int").alias("agency"),
-        (F.col("created_date").isNotNull() & strict_timestamp("created_date").isNull()).cast("int").alias("bad_date"),
-    )
-    per_key = flags.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("outside").alias("outside"), F.sum("zip").alias("zip"),
-        F.sum("agency").alias("agency"), F.sum("bad_date").alias("bad_date"))
-    wide = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.count_if(F.col("n") > 1).cast("long").alias("duplicate_keys"),
-        F.coalesce(F.sum("outside"), F.lit(0)).cast("long").alias("outside_bounds"),
-        F.coalesce(F.sum("zip"), F.lit(0)).cast("long").alias("invalid_zip"),
-        F.coalesce(F.sum("agency"), F.lit(0)).cast("long").alias("invalid_agency"),
-        F.coalesce(F.sum("bad_date"), F.lit(0)).cast("long").alias("bad_created_date"))
-    names = ["rows", "duplicate_keys", "outside_bounds", "invalid_zip", "invalid_agency", "bad_created_date"]
-    return _stack(wide, names, "check", "n")
+    flags = _keyed(raw).select(KEY, *[c.alias(f"{CHECK_PREFIX}{n}") for n, c in check_flags().items()])
+    return report_from_per_key(flags.groupBy(KEY).agg(*per_key_check_aggregates()))
 
 
 # Reasons in ascending order, so the array built below is already sorted.

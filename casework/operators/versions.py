@@ -27,18 +27,22 @@ from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, KEY, LOCATI
 ORDER_PREFIX = "__order_"
 
 
-def pick_latest(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str] | None = None) -> DataFrame:
+def pick_latest(df: DataFrame, key: str, order: Sequence[Column], payload: Sequence[str] | None = None,
+                extra: Sequence[Column] = ()) -> DataFrame:
     """One row per ``key``: the row whose ``order`` values are greatest (NULL lowest).
 
     ``order`` holds expressions evaluated on ``df``; ties on them fall to the
     payload columns compared left to right. Output columns are ``payload`` (all
-    columns of ``df`` by default) in their original order.
+    columns of ``df`` by default) in their original order, followed by any
+    ``extra`` aggregate columns computed over the same key groups in the same pass.
     """
     payload = list(payload or df.columns)
     ordered = [o.alias(f"{ORDER_PREFIX}{i}") for i, o in enumerate(order)]
     packed = F.struct(*ordered, *[F.col(c) for c in payload if c != key])
-    winners = df.groupBy(key).agg(F.max(packed).alias("__best"))
-    return winners.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in payload])
+    winners = df.groupBy(key).agg(F.max(packed).alias("__best"), *extra)
+    extra_names = [winners.columns[i + 2] for i in range(len(extra))]
+    return winners.select(*[F.col(key) if c == key else F.col(f"__best.{c}").alias(c) for c in payload],
+                          *extra_names)
 
 
 def version_order_raw() -> list[Column]:

@@ -2,11 +2,14 @@
 
 One run reads raw once per consumer and writes:
 
+* ``wide``: the curated wide table (one row per key) plus per-key check
+  counts. The newest-version choice and the checks share one grouped
+  aggregate on the key: raw is scanned and shuffled once. The table is
+  written once and read back, so the splits and the report share one
+  computed result and lineage is cut.
 * ``quality/run_date=<date>``: the check report over cleaned, not yet
-  deduplicated keyed rows. The report never blocks the load.
-* ``wide``: the curated wide table (one row per key). It is written once and
-  read back, so the three splits share one computed result instead of
-  recomputing the version choice three times, and lineage is cut.
+  deduplicated keyed rows, summed from the per-key counts. The report never
+  blocks the load.
 * ``case_details``, ``case_location``, ``case_complaint``: the splits,
   partitioned by creation month with only the months present replaced.
 * optionally catalog tables, appended (created, optionally bucketed, when absent).
@@ -18,10 +21,20 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework import sinks
 from casework.operators import quality, versions
-from casework.schema import CASE_DETAILS_COLUMNS, CLEAN_SCHEMA, COMPLAINT_COLUMNS, CURATED_TABLES, LOCATION_COLUMNS
+from casework.operators.cleaning import clean_rows
+from casework.schema import (
+    CASE_DETAILS_COLUMNS,
+    CLEAN_SCHEMA,
+    COMPLAINT_COLUMNS,
+    CURATED_TABLES,
+    KEY,
+    LOCATION_COLUMNS,
+    RAW_FIELDS,
+)
 
 
 @dataclass
@@ -44,21 +57,32 @@ def split_tables(wide: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_quality_report(raw: DataFrame, root: str, run_date: dt.date) -> str:
-    """Write the check report for ``run_date`` under ``root/quality`` and return its folder."""
+def write_quality_report(per_key: DataFrame, root: str, run_date: dt.date) -> str:
+    """Write the check report for ``run_date`` under ``root/quality`` from per-key check counts."""
     path = f"{root.rstrip('/')}/quality/run_date={run_date.isoformat()}"
-    quality.quality_report(raw).hint("rebalance").write.mode("overwrite").parquet(path)
+    quality.report_from_per_key(per_key).hint("rebalance").write.mode("overwrite").parquet(path)
     return path
 
 
+def curate_with_checks(raw: DataFrame) -> DataFrame:
+    """The curated wide table with per-key check counts, from one grouped aggregate on the key."""
+    flags = {f"{quality.CHECK_PREFIX}{n}": c for n, c in quality.check_flags().items()}
+    keyed = raw.where(F.col(KEY).isNotNull()).withColumns(flags)
+    cleaned = clean_rows(keyed, extra=list(flags))
+    has_fetched = "fetched_at" in cleaned.columns
+    payload = [*RAW_FIELDS, *(["fetched_at"] if has_fetched else [])]
+    latest = versions.pick_latest(cleaned, KEY, versions.version_order_clean(has_fetched), payload=payload,
+                                  extra=quality.per_key_check_aggregates())
+    return latest.drop("fetched_at")
+
+
 def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt.date | None = None,
                     catalog_database: str | None = None, buckets: int | None = None) -> CurationRun:
     """Run the whole curation of ``raw`` into ``root`` and return where everything went."""
     run_date = run_date or dt.date.today()
-    report = write_quality_report(raw, root, run_date)
-
     wide_path = f"{root.rstrip('/')}/wide"
-    sinks.write_snapshot(versions.curate(raw), wide_path)
+    sinks.write_snapshot(curate_with_checks(raw), wide_path)
+    report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(wide_path)
 
     tables = split_tables(wide)

@@ -43,3 +43,18 @@ def test_daily_refresh_curates_everything_landed(spark):
     assert _rows(wide) == _rows(expected)
     for name, path in run.tables.items():
         assert spark.read.parquet(path).count() == expected.count(), name
+
+
+def test_curation_report_equals_the_standalone_checks(spark):
+    import datetime as dt
+
+    from casework.operators import quality
+    from casework.plans.curate import curate_and_load
+
+    raw = read_raw(spark, table_folder("odd"))
+    run = curate_and_load(spark, raw, fresh_folder(spark, "t-curation"), run_date=dt.date(2025, 1, 2))
+    assert run.report.endswith("run_date=2025-01-02")
+    stored = {r.check: r.n for r in spark.read.parquet(run.report).collect()}
+    assert stored == {r.check: r.n for r in quality.quality_report(raw).collect()}
+    wide = spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)
+    assert _rows(wide) == _rows(versions.curate(raw))
