@@ -20,6 +20,7 @@ from casework import sinks
 from casework.plans.curate import CurationRun, curate_and_load
 from casework.schema import RAW_SCHEMA
 from casework.sources import feed
+from casework.sources.http import land_feed_pages
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -62,6 +63,25 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, raw_folder: str, curate
         "curate", attempts, pause_seconds)
 
 
+def fetch_and_refresh(spark: SparkSession, year: int, pages_folder: str, raw_folder: str, curated_root: str,
+                      run_date: dt.date | None = None, catalog_database: str | None = None,
+                      attempts: int = 3, pause_seconds: float = 5.0, **feed_options) -> CurationRun:
+    """The whole daily run: fetch the year's pages from the feed, land them once, then land and curate.
+
+    ``feed_options`` go to the feed reader (endpoint, token_env, page_size,
+    row_cap, delay_seconds, max_attempts, ...). The pages are written before
+    anything reads them twice, because offsets into a changing feed are not
+    a snapshot. Each day appends a new fetch run to ``pages_folder``.
+    """
+    run_id = int((run_date or dt.date.today()).strftime("%Y%m%d"))
+    pages = with_retries(
+        lambda: land_feed_pages(spark, year, pages_folder, run_id=run_id, **feed_options),
+        "fetch", attempts, pause_seconds)
+    todays = pages.where(F.col("run_id") == run_id)
+    return daily_refresh(spark, todays, raw_folder, curated_root, run_date=run_date,
+                         catalog_database=catalog_database, attempts=attempts, pause_seconds=pause_seconds)
+
+
 def run_summary(spark: SparkSession, run: CurationRun) -> DataFrame:
     """(output, n_rows) for the wide table, the three curated folders and any catalog tables of a run."""
     parts = [spark.read.parquet(run.wide).agg(F.count(F.lit(1)).alias("n_rows")).select(

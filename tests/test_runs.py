@@ -58,3 +58,28 @@ def test_curation_report_equals_the_standalone_checks(spark):
     assert stored == {r.check: r.n for r in quality.quality_report(raw).collect()}
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)
     assert _rows(wide) == _rows(versions.curate(raw))
+
+
+def test_fetch_and_refresh_from_a_file_feed(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from casework.plans.daily import fetch_and_refresh
+
+    # Invented feed records for two months, one request updated within the feed.
+    jan = [{"unique_key": "7001", "created_date": "2024-01-03T10:00:00.000", "status": "Open",
+            "resolution_action_updated_date": "2024-01-03T10:00:00.000", "borough": "BRONX"},
+           {"unique_key": "7002", "created_date": "2024-01-04T10:00:00.000", "status": "Closed",
+            "closed_date": "2024-01-05T10:00:00.000", "resolution_action_updated_date": "2024-01-05T10:00:00.000"}]
+    feb = [{"unique_key": "7001", "created_date": "2024-02-01T00:00:00.000", "status": "Closed",
+            "resolution_action_updated_date": "2024-02-02T10:00:00.000", "borough": "BRONX"}]
+    (tmp_path / "2024-01-01T00:00:00.000.json").write_text(json.dumps(jan))
+    (tmp_path / "2024-02-01T00:00:00.000.json").write_text(json.dumps(feb))
+    base = fresh_folder(spark, "t-fetch-refresh")
+    run = fetch_and_refresh(spark, 2024, f"{base}/pages", f"{base}/raw", f"{base}/curated",
+                            run_date=dt.date(2024, 2, 3), pause_seconds=0,
+                            transport="files", files_root=str(tmp_path), page_size=1, row_cap=10)
+    wide = {r.unique_key: r for r in spark.read.schema(CLEAN_SCHEMA).parquet(run.wide).collect()}
+    assert set(wide) == {"7001", "7002"}
+    assert wide["7001"].status == "Closed" and wide["7002"].status == "Closed"
+    assert spark.read.parquet(f"{base}/pages").where("run_id = 20240203").count() >= 3
