@@ -95,3 +95,12 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
             sinks.append_table(df, qualified, buckets=buckets)
             loaded.append(qualified)
     return CurationRun(root=root, wide=wide_path, tables=paths, report=report, catalog_tables=loaded)
+
+
+def tables_from_catalog(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The three curated tables as loaded into ``database`` (bucketed on the key when created so).
+
+    Analyses over these pair tables without a shuffle when both sides share
+    the bucketing on ``unique_key``.
+    """
+    return {name: spark.table(f"{database}.{name}") for name in CURATED_TABLES}

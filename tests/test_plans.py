@@ -73,3 +73,20 @@ def test_bucketed_tables_join_without_exchange(spark):
         assert "hashpartitioning(unique_key" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_curation_loads_bucketed_catalog_tables_for_shuffle_free_analyses(spark):
+    from casework.plans.curate import curate_and_load, tables_from_catalog
+
+    database = f"loads_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_folder(spark, 't-plan-load')}'")
+    curate_and_load(spark, read_raw(spark, table_folder("sf0.001")), fresh_folder(spark, "t-plan-curation"),
+                    catalog_database=database, buckets=4)
+    tables = tables_from_catalog(spark, database)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(analyses.hotspots(tables["case_complaint"], tables["case_location"]))
+        assert "SortMergeJoin" in plan and "hashpartitioning(unique_key" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
