@@ -189,11 +189,6 @@ def bootstrap_records(pages: DataFrame, n: int) -> DataFrame:
     return records.orderBy(*numeric_key_order()).limit(n)
 
 
-def landed_fields(df: DataFrame) -> DataFrame:
-    """Record columns of a walk as landed by the yearly fetch: nested location removed."""
-    return df.drop("location")
-
-
 # DuckDB statements stating the same results over the feed_pages view.
 
 def _record_fields(alias: str = "r") -> str:

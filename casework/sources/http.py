@@ -221,6 +221,8 @@ class FeedReader(DataSourceReader):
                 if status == 200:
                     body = text
                     break
+                log.warning("window %s offset %d: attempt %d of %d failed with status %d",
+                            partition.start, offset, attempt, attempts, status)
                 time.sleep(delay * attempt)
             if body is None:
                 raise RuntimeError(f"window {partition.start} offset {offset}: all {attempts} attempts failed")

@@ -8,7 +8,6 @@ close time; other columns are NULL.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 
 from casework.operators import analyses, cleaning, quality, versions
 from casework.plans.curate import split_tables
