@@ -2,9 +2,9 @@
 
 Versions of one request are the distinct keyed raw rows with a parseable
 ``resolution_action_updated_date``, ordered by that time, then landing time,
-then status (NULL first). Whole-row copies are removed first with a
-map-side-combined distinct, so repeated landings of a file never lengthen a
-history. No step gathers one request's whole history into a single task.
+then status (NULL first). Copies are removed first with a map-side-combined
+distinct, so repeated landings of a file never lengthen a history. No step
+gathers one request's whole history into a single task.
 """
 
 from __future__ import annotations
@@ -18,11 +18,17 @@ from casework.schema import KEY
 
 
 def versions(raw: DataFrame) -> DataFrame:
-    """Distinct keyed raw rows with a parseable update time, as (key, updated, fetched_at, status)."""
-    distinct_rows = raw.where(F.col(KEY).isNotNull()).dropDuplicates()
-    return (distinct_rows
+    """Distinct versions (key, updated, fetched_at, status) of keyed raw rows with a parseable update time.
+
+    Only these four columns matter to a history: rows equal in them are
+    adjacent with the same status, so they can neither add a transition nor
+    move a closing or reopening. The distinct therefore runs on the narrow
+    projection, never on whole rows with their long text columns.
+    """
+    return (raw.where(F.col(KEY).isNotNull())
             .select(KEY, strict_timestamp("resolution_action_updated_date").alias("updated"), "fetched_at", "status")
-            .where(F.col("updated").isNotNull()))
+            .where(F.col("updated").isNotNull())
+            .dropDuplicates())
 
 
 def _order() -> Column:
