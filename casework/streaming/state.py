@@ -5,7 +5,8 @@ version order (compared as a struct, NULL lowest), with payload columns, and is
 partitioned by the creation month of that version. Merging a batch
 
 1. reduces the batch to its best version per key (map-side combined maximum);
-2. reads the state rows of those keys and takes the maximum of old and new;
+2. finds where those keys live with a key-only scan of the state, then reads
+   full rows only from those months and takes the maximum of old and new;
 3. rewrites only the months touched by the batch's keys.
 
 A request stays in the month partition where it was first stored (the creation
@@ -83,27 +84,36 @@ class LatestVersionState:
         Returns the checkpointed new content of the rewritten months and the
         list of those (year, month) pairs, so that derived tables can be
         refreshed for the same months.
+
+        The batch's keys are first looked up in a key-only scan of the state
+        (Parquet reads just the key column; the month is a partition value),
+        which gives their home months. Full rows are then read only from the
+        touched months, which are rewritten anyway.
         """
         spark = rows.sparkSession
         columns = self.schema.fieldNames()
         order = [F.col(c) for c in self.order]
-        best = pick_latest(rows.select(*columns), KEY, order, payload=columns)
+        best = pick_latest(rows.select(*columns), KEY, order, payload=columns).checkpoint(eager=True)
         state = self.read(spark)
-        previous = state.join(best.select(KEY), KEY, "left_semi")
-        newest = pick_latest(previous.select(*columns).unionByName(best), KEY, order, payload=columns)
-        homes = previous.select(KEY, F.lit(True).alias("__known"),
-                                F.col("created_year").alias("__y"), F.col("created_month").alias("__m"))
+        homes = (state.select(KEY, F.col("created_year").alias("__y"), F.col("created_month").alias("__m"))
+                 .join(best.select(KEY), KEY, "left_semi")
+                 .withColumn("__known", F.lit(True)))
         own = F.col(self.created)
-        merged = (newest.join(homes, KEY, "left")
+        placed = (best.join(homes, KEY, "left")
                   .withColumn("created_year", F.when(F.col("__known"), F.col("__y")).otherwise(F.year(own)))
                   .withColumn("created_month", F.when(F.col("__known"), F.col("__m")).otherwise(F.month(own)))
                   .drop("__known", "__y", "__m")
                   .checkpoint(eager=True))
         touched = [(r.created_year, r.created_month)
-                   for r in merged.select(*PARTITION_COLUMNS).distinct().collect()]
+                   for r in placed.select(*PARTITION_COLUMNS).distinct().collect()]
         if not touched:
-            return merged.limit(0), touched
-        kept = state.where(month_predicate(touched)).join(best.select(KEY), KEY, "left_anti")
+            return placed.limit(0), touched
+        region = state.where(month_predicate(touched))
+        previous = region.join(best.select(KEY), KEY, "left_semi")
+        # The newest version per key; its home month stays the one assigned above.
+        newest = pick_latest(previous.select(*columns).unionByName(best), KEY, order, payload=columns)
+        merged = newest.join(placed.select(KEY, *PARTITION_COLUMNS), KEY, "inner")
+        kept = region.join(best.select(KEY), KEY, "left_anti")
         content = kept.unionByName(merged).checkpoint(eager=True)
         write_partitioned_months(content, self.path)
         return content, touched
