@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,7 +94,8 @@ class LatestVersionState:
         spark = rows.sparkSession
         columns = self.schema.fieldNames()
         order = [F.col(c) for c in self.order]
-        best = pick_latest(rows.select(*columns), KEY, order, payload=columns).checkpoint(eager=True)
+        # Reused several times below; its inputs are durable, so caching (not a checkpoint) is enough.
+        best = pick_latest(rows.select(*columns), KEY, order, payload=columns).persist(StorageLevel.MEMORY_AND_DISK)
         state = self.read(spark)
         homes = (state.select(KEY, F.col("created_year").alias("__y"), F.col("created_month").alias("__m"))
                  .join(best.select(KEY), KEY, "left_semi")
@@ -103,7 +105,14 @@ class LatestVersionState:
                   .withColumn("created_year", F.when(F.col("__known"), F.col("__y")).otherwise(F.year(own)))
                   .withColumn("created_month", F.when(F.col("__known"), F.col("__m")).otherwise(F.month(own)))
                   .drop("__known", "__y", "__m")
-                  .checkpoint(eager=True))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            return self._rewrite(state, best, placed, columns, order)
+        finally:
+            placed.unpersist()
+            best.unpersist()
+
+    def _rewrite(self, state: DataFrame, best: DataFrame, placed: DataFrame, columns, order):
         touched = [(r.created_year, r.created_month)
                    for r in placed.select(*PARTITION_COLUMNS).distinct().collect()]
         if not touched:
