@@ -105,7 +105,7 @@ def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
         raise ValueError("hotspot_kmeans needs a batch input")
     checkpointed = points.checkpoint(eager=True)
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(checkpointed)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=0.0, featuresCol="features").fit(features)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
     for _ in range(max_rounds):
