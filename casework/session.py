@@ -76,13 +76,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a table folder (``<root>/<name>.parquet``)."""
+    """Read one table: ``<root>/<name>.parquet``, or ``<database>.<name>`` when root is ``catalog:<database>``.
+
+    Catalog tables keep their bucketing, so jobs over tables loaded with
+    ``sinks.append_table(..., buckets=N)`` join on the key without a shuffle.
+    """
     configure(spark)
+    if root.startswith(CATALOG_PREFIX):
+        return spark.table(f"{root[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Read landed raw rows with their declared schema (no inference)."""
     configure(spark)
+    if root.startswith(CATALOG_PREFIX):
+        return read_table(spark, root, "raw_requests")
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, "raw_requests"))

@@ -88,5 +88,7 @@ def test_curation_loads_bucketed_catalog_tables_for_shuffle_free_analyses(spark)
     try:
         plan = plan_text(analyses.hotspots(tables["case_complaint"], tables["case_location"]))
         assert "SortMergeJoin" in plan and "hashpartitioning(unique_key" not in plan
+        plan = plan_text(jobs.open_rate_by_type(spark, f"catalog:{database}"))
+        assert "SortMergeJoin" in plan and "hashpartitioning(unique_key" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
