@@ -83,3 +83,28 @@ def test_fetch_and_refresh_from_a_file_feed(spark, tmp_path):
     assert set(wide) == {"7001", "7002"}
     assert wide["7001"].status == "Closed" and wide["7002"].status == "Closed"
     assert spark.read.parquet(f"{base}/pages").where("run_id = 20240203").count() >= 3
+
+
+def test_retries_are_bounded():
+    import pytest
+
+    from casework.plans.daily import with_retries
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 2:
+            raise RuntimeError("transient")
+        return "done"
+
+    assert with_retries(flaky, "flaky", attempts=3, pause_seconds=0) == "done" and len(calls) == 2
+
+    def broken():
+        calls.append(1)
+        raise RuntimeError("permanent")
+
+    calls.clear()
+    with pytest.raises(RuntimeError):
+        with_retries(broken, "broken", attempts=3, pause_seconds=0)
+    assert len(calls) == 3
