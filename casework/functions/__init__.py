@@ -6,6 +6,7 @@ from casework.functions.columns import (
     elapsed_whole,
     invalid_agency,
     invalid_zip,
+    mean_hours,
     outside_bounds,
     round_half_up_share,
     strict_timestamp,
@@ -18,6 +19,7 @@ __all__ = [
     "elapsed_whole",
     "invalid_agency",
     "invalid_zip",
+    "mean_hours",
     "outside_bounds",
     "round_half_up_share",
     "strict_timestamp",

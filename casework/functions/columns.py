@@ -90,3 +90,16 @@ def round_half_up_share(part, total) -> Column:
     part, total = _col(part).cast("long"), _col(total).cast("long")
     scaled = _int_div(F.lit(20000) * part + total, F.lit(2) * total)
     return F.when(total != 0, scaled / F.lit(100.0))
+
+
+def mean_hours(start, end) -> Column:
+    """Aggregate: mean of (end - start) in fractional hours over rows where both are known.
+
+    The microsecond differences are summed exactly (decimal), then divided
+    once, so the result does not depend on summation order or partitioning
+    and cannot overflow. NULL when no row has both times.
+    """
+    micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+    n = F.count(micros)
+    total = F.sum(micros.cast("decimal(38,0)")).cast("double")
+    return F.when(n > 0, total / (n * F.lit(float(MICROS_PER_HOUR))))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.functions import duck, strict_timestamp
+from casework.functions import duck, mean_hours, strict_timestamp
 from casework.operators.versions import pick_latest
 from casework.schema import KEY
 
@@ -116,10 +116,9 @@ def first_response_hours_by_agency(raw: DataFrame) -> DataFrame:
     acted = (versions(raw).where(F.col("status").isNotNull() & (F.col("status") != "Open"))
              .groupBy(KEY).agg(F.min(_order()).alias("first")))
     newest = _newest(raw, "agency", "created_date").withColumn("created", strict_timestamp("created_date"))
-    hours = (F.unix_micros("first.updated") - F.unix_micros("created")) / F.lit(3_600_000_000.0)
     return (acted.join(newest, KEY, "inner").where(F.col("created").isNotNull())
             .groupBy("agency")
-            .agg(F.count(F.lit(1)).alias("n_requests"), F.avg(hours).alias("avg_hours")))
+            .agg(F.count(F.lit(1)).alias("n_requests"), mean_hours(F.col("created"), F.col("first.updated")).alias("avg_hours")))
 
 
 def late_cutoff_hourly_counts(raw: DataFrame, allowed_lateness_hours: int = 48) -> DataFrame:
@@ -208,7 +207,8 @@ WITH acted AS (
   FROM ({_VERSIONS_SQL}) WHERE status IS NOT NULL AND status <> 'Open' GROUP BY 1),
 n AS ({_NEWEST_SQL.replace('{payload}', 'agency DESC NULLS LAST, created_date DESC NULLS LAST')})
 SELECT n.agency, count(*) AS n_requests,
-       avg((epoch_us(acted.first_at) - epoch_us({duck.ts('n.created_date')})) / 3600000000.0) AS avg_hours
+       CAST(sum(epoch_us(acted.first_at) - epoch_us({duck.ts('n.created_date')})) AS DOUBLE)
+         / (count(*) * 3600000000.0) AS avg_hours
 FROM acted JOIN n USING (unique_key)
 WHERE {duck.ts('n.created_date')} IS NOT NULL
 GROUP BY 1

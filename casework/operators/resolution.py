@@ -21,23 +21,28 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.functions import elapsed_hours
+from casework.functions import elapsed_hours, mean_hours
 from casework.schema import KEY
 
 
-def closed_hours(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFrame:
-    """(group, created_date, hours) for Closed requests with both dates, joined to their agency."""
+def closed_rows(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFrame:
+    """(group, created_date, closed_date) for Closed requests with both dates, joined to their agency."""
     closed = cd.where((F.col("status") == "Closed") & F.col("created_date").isNotNull()
                       & F.col("closed_date").isNotNull())
-    joined = closed.select(KEY, "created_date", "closed_date").join(cmp.select(KEY, group), KEY, "inner")
-    return joined.select(group, "created_date", elapsed_hours("created_date", "closed_date").alias("hours"))
+    return closed.select(KEY, "created_date", "closed_date").join(cmp.select(KEY, group), KEY, "inner")
+
+
+def closed_hours(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFrame:
+    """(group, created_date, hours) for Closed requests with both dates, joined to their agency."""
+    return closed_rows(cd, cmp, group).select(
+        group, "created_date", elapsed_hours("created_date", "closed_date").alias("hours"))
 
 
 def agency_monthly_resolution(cd: DataFrame, cmp: DataFrame) -> DataFrame:
     """Closed requests and mean hours to close per (agency, creation month)."""
-    return (closed_hours(cd, cmp)
+    return (closed_rows(cd, cmp)
             .groupBy("agency", F.trunc("created_date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_closed"), F.avg("hours").alias("avg_hours")))
+            .agg(F.count(F.lit(1)).alias("n_closed"), mean_hours("created_date", "closed_date").alias("avg_hours")))
 
 
 def sla_breach_by_agency(cd: DataFrame, cmp: DataFrame) -> DataFrame:
@@ -118,10 +123,13 @@ FROM case_details d JOIN case_complaint c USING (unique_key)
 WHERE d.status = 'Closed' AND d.created_date IS NOT NULL AND d.closed_date IS NOT NULL
 """
 
-AGENCY_MONTHLY_RESOLUTION_SQL = f"""
-SELECT agency, CAST(date_trunc('month', created_date) AS DATE) AS month, count(*) AS n_closed,
-       avg(hours) AS avg_hours
-FROM ({_CLOSED_HOURS_SQL}) GROUP BY 1, 2
+AGENCY_MONTHLY_RESOLUTION_SQL = """
+SELECT c.agency, CAST(date_trunc('month', d.created_date) AS DATE) AS month, count(*) AS n_closed,
+       CAST(sum(epoch_us(d.closed_date) - epoch_us(d.created_date)) AS DOUBLE) / (count(*) * 3600000000.0)
+         AS avg_hours
+FROM case_details d JOIN case_complaint c USING (unique_key)
+WHERE d.status = 'Closed' AND d.created_date IS NOT NULL AND d.closed_date IS NOT NULL
+GROUP BY 1, 2
 """
 
 SLA_BREACH_BY_AGENCY_SQL = """

@@ -35,7 +35,8 @@ def volume_anomaly_days(cd: DataFrame, window_days: int = 28, sigmas: float = 3.
     """Days whose volume exceeds the trailing mean by more than ``sigmas`` population deviations.
 
     Every calendar day between the first and last creation day takes part, with
-    0 for days without requests; a day needs ``window_days`` earlier days.
+    0 for days without requests; a day needs ``window_days`` earlier days. Mean
+    and variance come from exact integer sums over the trailing days.
     """
     daily = (_created(cd).groupBy(F.to_date("created_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("n")))
@@ -43,11 +44,18 @@ def volume_anomaly_days(cd: DataFrame, window_days: int = 28, sigmas: float = 3.
     calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("day"))
     full = calendar.join(daily, "day", "left").fillna(0, subset=["n"])
     trailing = Window.orderBy("day").rowsBetween(-window_days, -1)
-    scored = full.select(
+    n = F.col("n").cast("long")
+    moments = full.select(
         "day", "n",
         F.count(F.lit(1)).over(trailing).alias("k"),
-        F.avg("n").over(trailing).alias("baseline_mean"),
-        F.stddev_pop("n").over(trailing).alias("baseline_sd"))
+        F.sum(n).over(trailing).alias("s1"),
+        F.sum(n * n).over(trailing).alias("s2"))
+    # Population variance from exact integer sums: (k * s2 - s1^2) / k^2.
+    k = F.col("k")
+    scored = moments.select(
+        "day", "n", "k",
+        (F.col("s1") / k).alias("baseline_mean"),
+        F.sqrt((k * F.col("s2") - F.col("s1") * F.col("s1")) / (k * k)).alias("baseline_sd"))
     return (scored.where((F.col("k") == window_days)
                          & (F.col("n") > F.col("baseline_mean") + sigmas * F.col("baseline_sd"))
                          & (F.col("n") > 0))
@@ -136,11 +144,14 @@ WITH daily AS (
 cal AS (
   SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
 full_days AS (SELECT cal.day, coalesce(daily.n, 0) AS n FROM cal LEFT JOIN daily USING (day)),
-scored AS (
-  SELECT day, n,
-         count(*) OVER w AS k, avg(n) OVER w AS baseline_mean, stddev_pop(n) OVER w AS baseline_sd
+moments AS (
+  SELECT day, n, count(*) OVER w AS k, sum(n) OVER w AS s1, sum(n * n) OVER w AS s2
   FROM full_days
-  WINDOW w AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+  WINDOW w AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+scored AS (
+  SELECT day, n, k, CAST(s1 AS DOUBLE) / k AS baseline_mean,
+         sqrt(CAST(k * s2 - s1 * s1 AS DOUBLE) / (k * k)) AS baseline_sd
+  FROM moments)
 SELECT day, n::BIGINT AS n, baseline_mean, baseline_sd FROM scored
 WHERE k = 28 AND n > baseline_mean + 3 * baseline_sd AND n > 0
 """
