@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from casework.schema import FILL_FIELDS, RAW_FIELDS
 
+# Parsed times are zoned (an instant, like Spark's timestamp); the session time zone is UTC.
 STRICT_TS_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}') "
-    "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g') END"
+    "THEN CAST(try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g') AS TIMESTAMPTZ) END"
 )
 DOUBLE_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*') "
