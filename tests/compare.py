@@ -72,12 +72,21 @@ def _close(a, b) -> bool:
     return a == b
 
 
+# Spark type -> DuckDB type of the same values (Spark's timestamp is an instant).
+TYPE_NAMES = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE",
+              "timestamp": "TIMESTAMP WITH TIME ZONE", "date": "DATE", "boolean": "BOOLEAN",
+              "array<string>": "VARCHAR[]"}
+
+
 def assert_same(df: DataFrame, con, sql: str, columns_must_match: bool = True):
     got = spark_rows(df)
     want = duck_rows(con, sql)
     if columns_must_match:
-        names = [d[0] for d in con.execute(sql).description]
-        assert df.columns == names, (df.columns, names)
+        described = con.execute(f"DESCRIBE {sql}").fetchall()
+        assert df.columns == [d[0] for d in described], (df.columns, [d[0] for d in described])
+        for (name, spark_type), d in zip(df.dtypes, described):
+            if not spark_type.startswith("struct"):
+                assert TYPE_NAMES.get(spark_type) == d[1], (name, spark_type, d[1])
     assert len(got) == len(want), (len(got), len(want))
     if not _close(tuple(got), tuple(want)):
         diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)][:5]
