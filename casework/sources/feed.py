@@ -57,14 +57,17 @@ def decode_records(pages: DataFrame) -> DataFrame:
             .select("page_id", *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS], F.col("r.location").alias("location")))
 
 
-def latest_successful_pages(pages: DataFrame, slot=SLOT, cluster=None) -> DataFrame:
+def latest_successful_pages(pages: DataFrame, slot=SLOT, cluster=None, with_body: bool = True) -> DataFrame:
     """The latest successful fetch of each slot (ties to the larger page id), with its record count ``n``.
 
     ``cluster`` optionally names leading slot columns to hash-partition by
-    first, so that later per-window steps need no further shuffle.
+    first, so that later per-window steps need no further shuffle. The count
+    is measured before any shuffle; without ``with_body`` the bodies are not
+    carried at all.
     """
     n = F.coalesce(F.json_array_length("body"), F.lit(0)).cast("long").alias("n")
-    ok = successful(pages).select(*slot, "page_id", "fetched_at", "row_cap", "page_limit", "body", n)
+    body = ["body"] if with_body else []
+    ok = successful(pages).select(*slot, "page_id", "fetched_at", "row_cap", "page_limit", *body, n)
     if cluster:
         ok = ok.repartition(*cluster)
     packed = F.struct(F.col("fetched_at").alias("__o0"), F.col("page_id").alias("__o1"),
@@ -131,7 +134,7 @@ def window_audit(pages: DataFrame) -> DataFrame:
     fetches = pages.groupBy(*WINDOW).agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count_if(F.col("http_status") != 200).alias("n_failed"))
-    walked = walk_plan(latest_successful_pages(pages, cluster=WINDOW)).drop("body")
+    walked = walk_plan(latest_successful_pages(pages, cluster=WINDOW, with_body=False))
     read = walked.where("reached").groupBy(*WINDOW).agg(
         F.sum("n").alias("available"),
         F.sum("keep").alias("n_records"),
