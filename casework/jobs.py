@@ -474,7 +474,7 @@ def bootstrap_fetch(spark: SparkSession, root: str, n: int = 1_000_000) -> DataF
     sinks.write_snapshot(feed.bootstrap_records(pages, n), out)
     written = spark.read.schema(RECORD_SCHEMA).parquet(out)
     feed.log.info("bootstrap read %d pages and kept %d rows",
-                  feed.latest_successful_pages(pages).count(), written.count())
+                  feed.latest_successful_pages(pages, with_body=False).count(), written.count())
     return written
 
 
