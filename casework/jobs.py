@@ -10,6 +10,7 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from casework.session import checkpoint_root, fresh_folder, read_raw, read_table
 from casework.sources import feed
 from casework.sources import raw as raw_source
 
+log = logging.getLogger(__name__)
+
 
 def _cd(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "case_details")
@@ -473,7 +476,7 @@ def bootstrap_fetch(spark: SparkSession, root: str, n: int = 1_000_000) -> DataF
     pages = _pages(spark, root)
     sinks.write_snapshot(feed.bootstrap_records(pages, n), out)
     written = spark.read.schema(RECORD_SCHEMA).parquet(out)
-    feed.log.info("bootstrap read %d pages and kept %d rows",
+    log.info("bootstrap read %d pages and kept %d rows",
                   feed.latest_successful_pages(pages, with_body=False).count(), written.count())
     return written
 
