@@ -260,7 +260,16 @@ def read_feed_pages(spark: SparkSession, year: int, **options) -> DataFrame:
     return reader.load()
 
 
-def land_feed_pages(spark: SparkSession, year: int, folder: str, **options) -> DataFrame:
-    """Fetch the year's pages once, append them to ``folder`` and return the landed pages."""
-    read_feed_pages(spark, year, **options).write.mode("append").parquet(folder)
+def land_feed_pages(spark: SparkSession, year: int, folder: str, windows_in_flight: int | None = None,
+                    **options) -> DataFrame:
+    """Fetch the year's pages once, append them to ``folder`` and return the landed pages.
+
+    ``windows_in_flight`` bounds how many month windows are fetched at the
+    same time (the read's partitions are coalesced into that many tasks, each
+    walking its windows one after another), which bounds the request rate.
+    """
+    pages = read_feed_pages(spark, year, **options)
+    if windows_in_flight:
+        pages = pages.coalesce(windows_in_flight)
+    pages.write.mode("append").parquet(folder)
     return spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)

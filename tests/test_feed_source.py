@@ -145,3 +145,16 @@ def test_date_range_options_filter_on_the_server_and_skip_windows(spark, tmp_pat
                          start="2024-01-15T00:00:00.000", end="2024-02-10T00:00:00.000")
     assert {r.window_start for r in df.collect()} == {JAN, FEB}
     assert sorted(r.unique_key for r in feed.paged_scan(df).collect()) == ["f1", "j2"]
+
+
+def test_landing_with_bounded_windows_in_flight(spark, tmp_path):
+    from casework.session import fresh_folder
+    from casework.sources.http import land_feed_pages
+
+    for start, month in ((JAN, 1), (FEB, 2), (MAR, 3)):
+        write_window(tmp_path, start, records(3, start=10 * month, month=month))
+    folder = fresh_folder(spark, "t-land-pages")
+    landed = land_feed_pages(spark, 2024, folder, windows_in_flight=1, transport="files",
+                             files_root=str(tmp_path), page_size=2, row_cap=100)
+    assert feed.paged_scan(landed).count() == 9
+    assert landed.select("window_start").distinct().count() == 12
