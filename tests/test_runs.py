@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from casework import sinks
 from casework.operators import versions
 from casework.plans import daily, suite
@@ -15,8 +17,9 @@ def _rows(df):
     return sorted((tuple(str(v) for v in r) for r in df.collect()))
 
 
-def test_suite_stores_every_analysis(spark):
-    root = table_folder("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_suite_stores_every_analysis(spark, folder):
+    root = table_folder(folder)
     cd, loc, cmp = (read_table(spark, root, t) for t in ("case_details", "case_location", "case_complaint"))
     out = fresh_folder(spark, "t-suite")
     summary = {r.analysis: r.n_rows for r in suite.run_suite(spark, cd, loc, cmp, out).collect()}
@@ -108,3 +111,21 @@ def test_retries_are_bounded():
     with pytest.raises(RuntimeError):
         with_retries(broken, "broken", attempts=3, pause_seconds=0)
     assert len(calls) == 3
+
+
+def test_shared_views_join_without_exchange(spark):
+    from casework.operators import analyses
+
+    root = table_folder("sf0.001")
+    cd, loc, cmp = (read_table(spark, root, t) for t in ("case_details", "case_location", "case_complaint"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    views, persisted = suite.shared_inputs(cd, loc, cmp)
+    try:
+        df = analyses.hotspots(views["cmp"], views["loc"])
+        df.collect()
+        top = df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in top and "hashpartitioning(unique_key" not in top
+    finally:
+        persisted.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
