@@ -61,6 +61,7 @@ def test_curation_report_equals_the_standalone_checks(spark):
     assert stored == {r.check: r.n for r in quality.quality_report(raw).collect()}
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)
     assert _rows(wide) == _rows(versions.curate(raw))
+    assert run.rows_written["wide"] == wide.count()
 
 
 def test_fetch_and_refresh_from_a_file_feed(spark, tmp_path):
