@@ -13,7 +13,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework import sinks
@@ -474,11 +475,12 @@ def bootstrap_fetch(spark: SparkSession, root: str, n: int = 1_000_000) -> DataF
     """First load: the first records in key order, written as a raw snapshot."""
     out = fresh_folder(spark, "bootstrap")
     pages = _pages(spark, root)
-    sinks.write_snapshot(feed.bootstrap_records(pages, n), out)
-    written = spark.read.schema(RECORD_SCHEMA).parquet(out)
+    written = Observation("bootstrap")
+    records = feed.bootstrap_records(pages, n).observe(written, F.count(F.lit(1)).alias("rows"))
+    sinks.write_snapshot(records, out)
     log.info("bootstrap read %d pages and kept %d rows",
-                  feed.latest_successful_pages(pages, with_body=False).count(), written.count())
-    return written
+             feed.latest_successful_pages(pages, with_body=False).count(), written.get["rows"])
+    return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
 
 def fetch_year_pages(spark: SparkSession, root: str) -> DataFrame:
