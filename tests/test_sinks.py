@@ -24,7 +24,10 @@ def test_snapshot_replaces_and_append_repeats(spark):
     assert spark.read.schema(RAW_SCHEMA).parquet(snap).count() == n
     landing = fresh_folder(spark, "t-landing")
     sinks.append_raw(raw, landing)
+    before = {f: os.path.getmtime(f.removeprefix("file:")) for f in sinks.data_files(spark, landing)}
     sinks.append_raw(raw, landing)
+    after = {f: os.path.getmtime(f.removeprefix("file:")) for f in sinks.data_files(spark, landing)}
+    assert all(after.get(f) == t for f, t in before.items()) and len(after) > len(before)
     landed = spark.read.parquet(landing)
     assert landed.count() == 2 * n
     assert {"created_year", "created_month"} <= set(landed.columns)

@@ -66,6 +66,8 @@ def test_refresh_equals_batch_curation_with_restart_and_replay(spark, order):
 
     refresh.incremental_refresh(spark, landing, out, ckpt, max_files_per_trigger=1)
     assert sorted_rows(refresh.curated_result(spark, out)) == result
+    # Restarts resumed after the last finished batch: every landed row reached the raw store once.
+    assert spark.read.parquet(f"{out}/raw").count() == sum(len(f) for f in FILES)
     details = spark.read.parquet(f"{out}/case_details").select(*CASE_DETAILS_COLUMNS)
     assert sorted(r.unique_key for r in details.collect()) == ["1", "2", "3", "4"]
     for name in ("case_location", "case_complaint"):
