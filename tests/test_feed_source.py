@@ -158,3 +158,45 @@ def test_landing_with_bounded_windows_in_flight(spark, tmp_path):
                              files_root=str(tmp_path), page_size=2, row_cap=100)
     assert feed.paged_scan(landed).count() == 9
     assert landed.select("window_start").distinct().count() == 12
+
+
+def test_http_transport_sends_the_token_only_as_a_header(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.parse
+
+    from casework.sources import http
+
+    seen = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        seen.append((request.full_url, dict(request.header_items()), timeout))
+        return Reply(b'[{"unique_key": "1"}]')
+
+    monkeypatch.setattr(http.urllib.request, "urlopen", fake_urlopen)
+    # Made-up endpoint and credential for the test.
+    transport = http.HttpTransport("https://feed.example/resource.json", FAKE_TOKEN, 12.0)
+    page = http.PageRequest(JAN, JAN, FEB, 20, 10, "unique_key")
+    assert transport.fetch(page) == (200, '[{"unique_key": "1"}]')
+    url, headers, timeout = seen[0]
+    assert FAKE_TOKEN not in url and timeout == 12.0
+    assert {k.lower(): v for k, v in headers.items()}["x-app-token"] == FAKE_TOKEN
+    query = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
+    assert set(query) == {"$limit", "$offset", "$order", "$where"}
+    assert query["$where"] == [f"created_date >= '{JAN}' AND created_date < '{FEB}'"]
+
+    def failing(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, None)
+
+    monkeypatch.setattr(http.urllib.request, "urlopen", failing)
+    status, body = transport.fetch(page)
+    assert status == 503 and FAKE_TOKEN not in body
