@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework import sinks
@@ -82,9 +82,7 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
     """Run the whole curation of ``raw`` into ``root`` and return where everything went."""
     run_date = run_date or dt.date.today()
     wide_path = f"{root.rstrip('/')}/wide"
-    # Row counts come from observed metrics of the write itself, not from another scan.
-    written = Observation("curated_wide")
-    sinks.write_snapshot(curate_with_checks(raw).observe(written, F.count(F.lit(1)).alias("rows")), wide_path)
+    sinks.write_snapshot(curate_with_checks(raw), wide_path)
     report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(wide_path)
 
@@ -97,8 +95,9 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
             qualified = f"{catalog_database}.{name}"
             sinks.append_table(df, qualified, buckets=buckets)
             loaded.append(qualified)
+    # A Parquet row count is answered from file footers, without reading the data.
     return CurationRun(root=root, wide=wide_path, tables=paths, report=report, catalog_tables=loaded,
-                       rows_written={"wide": int(written.get["rows"])})
+                       rows_written={"wide": wide.count()})
 
 
 def tables_from_catalog(spark: SparkSession, database: str) -> dict[str, DataFrame]:

@@ -83,7 +83,7 @@ def fetch_and_refresh(spark: SparkSession, year: int, pages_folder: str, raw_fol
 
 
 def run_summary(spark: SparkSession, run: CurationRun) -> DataFrame:
-    """(output, n_rows) for the curated outputs of a run, from the row counts observed while writing.
+    """(output, n_rows) for the curated outputs of a run, from the row count recorded by the run.
 
     The three slices and the catalog tables hold exactly the wide table's rows.
     """
