@@ -76,3 +76,19 @@ def test_merge_twice_changes_nothing(spark):
     assert again.inserted == 0 and again.updated == 0
     for name in merged:
         assert sorted(second.tables[name].collect()) == sorted(merged[name].collect())
+
+
+def test_catalog_append_creates_then_appends(spark):
+    import uuid
+
+    root = table_folder(ROOT)
+    cd = read_table(spark, root, "case_details")
+    database = f"sinks_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_folder(spark, 't-catalog')}'")
+    name = f"{database}.case_details"
+    assert not spark.catalog.tableExists(name)
+    sinks.append_table(cd, name, buckets=4)
+    assert spark.catalog.tableExists(name) and spark.table(name).count() == cd.count()
+    sinks.append_table(cd, name, buckets=4)
+    assert spark.table(name).count() == 2 * cd.count()
+    assert spark.table(name).schema == cd.schema
