@@ -103,12 +103,19 @@ def write_slices(wide: DataFrame, tables: dict[str, list[str]], root: str) -> di
 
 def append_table(df: DataFrame, name: str, fmt: str = "parquet", buckets: int | None = None,
                  location: str | None = None) -> None:
-    """Append to a catalog table, creating it (optionally bucketed on the key) when absent."""
+    """Append to a catalog table, creating it (optionally bucketed on the key) when absent.
+
+    An existing table keeps its own layout: rows are inserted in the table's
+    column order and bucketed the way the table was created.
+    """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.select(*spark.table(name).columns).write.insertInto(name)
+        return
     writer = df.write.format(fmt).mode("append")
-    if buckets and not spark.catalog.tableExists(name):
+    if buckets:
         writer = writer.bucketBy(buckets, KEY).sortBy(KEY)
-    if location and not spark.catalog.tableExists(name):
+    if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
 
