@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework.functions import strict_timestamp
+from casework.operators.ranking import first_n
 from casework.schema import RAW_FIELDS, RECORD_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -185,11 +186,15 @@ def numeric_key_order(key: str = "unique_key") -> list[Column]:
 
 
 def bootstrap_records(pages: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` records in numeric key order from the latest successful fetch of every slot."""
+    """The first ``n`` records in numeric key order from the latest successful fetch of every slot.
+
+    Computed eagerly with a distributed cut (:func:`casework.operators.ranking.first_n`),
+    so no single task gathers the candidates.
+    """
     latest = latest_successful_pages(pages)
     records = (latest.select(F.explode(decode_body("body")).alias("r"))
                .select(*[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS], F.col("r.location").alias("location")))
-    return records.orderBy(*numeric_key_order()).limit(n)
+    return first_n(records, numeric_key_order(), n)
 
 
 # DuckDB statements stating the same results over the feed_pages view.

@@ -92,3 +92,22 @@ def test_catalog_append_creates_then_appends(spark):
     sinks.append_table(cd, name, buckets=4)
     assert spark.table(name).count() == 2 * cd.count()
     assert spark.table(name).schema == cd.schema
+
+
+def test_snapshot_with_a_fixed_number_of_files(spark):
+    raw = read_raw(spark, table_folder(ROOT))
+    out = fresh_folder(spark, "t-snapshot-files")
+    sinks.write_snapshot(raw, out, n_files=3)
+    assert len(sinks.data_files(spark, out)) == 3
+    assert spark.read.schema(RAW_SCHEMA).parquet(out).count() == raw.count()
+
+
+def test_bootstrap_keeps_the_first_keys_in_numeric_order(spark, duck_for):
+    from casework.sources import feed
+
+    root = table_folder(ROOT)
+    pages = read_table(spark, root, "feed_pages")
+    first = [r.unique_key for r in feed.bootstrap_records(pages, 5).collect()]
+    everything = [r.unique_key for r in feed.bootstrap_records(pages, 10**9).collect()]
+    numeric = sorted((k for k in everything if k is not None and k.strip().isdigit()), key=lambda k: int(k))
+    assert len(first) == 5 and sorted(first, key=int) == numeric[:5]
