@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.schema import CITY_BOUNDS, KEY, MISSING_TEXT
+from casework.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +101,7 @@ def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    checkpoint_root(loc.sparkSession)
     points = in_city(loc).select("latitude", "longitude")
     if points.isStreaming:
         raise ValueError("hotspot_kmeans needs a batch input")

@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.session import checkpoint_root
+
 
 def first_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of ``df`` under ``order`` (all rows when fewer), computed eagerly.
@@ -27,6 +29,7 @@ def first_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     counts and the kept rows come from the same partitioning; the result is
     checkpointed, which cuts lineage before they are released.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__rid", F.monotonically_increasing_id())

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from casework.functions import elapsed_hours, mean_hours
 from casework.schema import KEY
+from casework.session import checkpoint_root
 
 
 def closed_rows(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFrame:
@@ -78,6 +79,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[in
     it is broadcast to the numbered rows only when its counted size is at most
     ``broadcast_rows``, otherwise joined with a shuffle.
     """
+    checkpoint_root(df.sparkSession)
     values = df.where(F.col(value).isNotNull()).select(group, value)
     ordered = (values.repartitionByRange(group, value).sortWithinPartitions(group, value)
                .withColumn("pid", F.spark_partition_id())

@@ -25,6 +25,7 @@ from casework.functions import duck
 from casework.operators.cleaning import clean_rows
 from casework.operators.versions import pick_latest, version_order_clean
 from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, KEY, LOCATION_COLUMNS, RAW_FIELDS
+from casework.session import checkpoint_root
 
 TABLE_COLUMNS = {
     "case_details": CASE_DETAILS_COLUMNS,
@@ -58,6 +59,7 @@ def best_raw_versions(raw: DataFrame) -> DataFrame:
 
 def merge_into_snapshot(snapshot: dict[str, DataFrame], raw: DataFrame) -> MergeResult:
     """Merge ``raw`` into the snapshot tables ``case_details``, ``case_location``, ``case_complaint``."""
+    checkpoint_root(raw.sparkSession)
     # Used by the comparison and by all three tables: materialise once, cutting lineage.
     best = best_raw_versions(raw).checkpoint(eager=True)
     cd = snapshot["case_details"]

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from casework.operators.versions import pick_latest
 from casework.sinks import PARTITION_COLUMNS, write_partitioned_months
 from casework.schema import KEY
+from casework.session import checkpoint_root
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -92,6 +93,7 @@ class LatestVersionState:
         touched months, which are rewritten anyway.
         """
         spark = rows.sparkSession
+        checkpoint_root(spark)
         columns = self.schema.fieldNames()
         order = [F.col(c) for c in self.order]
         # Reused several times below; its inputs are durable, so caching (not a checkpoint) is enough.
