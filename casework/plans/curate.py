@@ -1,6 +1,6 @@
 """Curation run: clean landed raw rows, check them, keep the newest version, split and load.
 
-One run reads raw once per consumer and writes:
+One run reads raw once and writes:
 
 * ``wide``: the curated wide table (one row per key) plus per-key check
   counts. The newest-version choice and the checks share one grouped
