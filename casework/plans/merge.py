@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions import duck
@@ -26,6 +27,8 @@ from casework.operators.cleaning import clean_rows
 from casework.operators.versions import pick_latest, version_order_clean
 from casework.schema import CASE_DETAILS_COLUMNS, COMPLAINT_COLUMNS, KEY, LOCATION_COLUMNS, RAW_FIELDS
 from casework.session import checkpoint_root
+from casework.sinks import PARTITION_COLUMNS, write_partitioned_months
+from casework.streaming.state import month_predicate
 
 TABLE_COLUMNS = {
     "case_details": CASE_DETAILS_COLUMNS,
@@ -109,3 +112,71 @@ SELECT {', '.join(CASE_DETAILS_COLUMNS)} FROM (
   FROM cand)
 WHERE rn = 1
 """
+
+
+def merge_by_months(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
+    """Merge ``raw`` into a snapshot stored under ``root`` partitioned by creation month.
+
+    ``root`` holds ``case_details``, ``case_location`` and ``case_complaint``
+    as written by :func:`casework.sinks.write_curated`. The decision per key is
+    the same as :func:`merge_into_snapshot`; only the months holding affected
+    keys are read in full and rewritten:
+
+    * key-only scans (Parquet reads just the key; the month is a partition
+      value) find where the batch's keys already live;
+    * a row that exists stays in the partition it was first written to; a new
+      request goes to its creation month (NULL when unknown);
+    * each table's touched months are rebuilt from a checkpoint, so the write
+      never reads its own target, and no touched month can end up empty.
+
+    Returns the per-key decisions (inserted, updated, unchanged).
+    """
+    checkpoint_root(spark)
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in TABLE_COLUMNS}
+    best = best_raw_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cd = spark.read.parquet(paths["case_details"])
+        homes = (cd.select(KEY, F.col("created_year").alias("h_y"), F.col("created_month").alias("h_m"),
+                           F.lit(True).alias("known"))
+                 .join(best.select(KEY), KEY, "left_semi"))
+        previous = cd.join(homes.select(KEY), KEY, "left_semi").select(KEY, *ORDER_FIELDS)
+        compare = (best.select(KEY, *[F.col(c).alias(f"r_{c}") for c in ORDER_FIELDS], "created_date")
+                   .join(previous.select(KEY, F.lit(True).alias("in_snapshot"),
+                                         *[F.col(c).alias(f"s_{c}") for c in ORDER_FIELDS]), KEY, "left"))
+        raw_order = F.struct(*[F.col(f"r_{c}") for c in ORDER_FIELDS])
+        snap_order = F.struct(*[F.col(f"s_{c}") for c in ORDER_FIELDS])
+        decisions = (compare.join(homes, KEY, "left").select(
+            KEY,
+            F.when(F.col("in_snapshot").isNull(), F.lit("inserted"))
+             .when(raw_order > snap_order, F.lit("updated"))
+             .otherwise(F.lit("unchanged")).alias("action"),
+            F.when(F.col("known"), F.col("h_y")).otherwise(F.year("created_date")).alias("t_y"),
+            F.when(F.col("known"), F.col("h_m")).otherwise(F.month("created_date")).alias("t_m"),
+            ).checkpoint(eager=True))
+        winners = decisions.where(F.col("action") != "unchanged")
+        for name, cols in TABLE_COLUMNS.items():
+            _rewrite_months(spark, paths[name], cols, best, winners)
+        return decisions.select(KEY, "action")
+    finally:
+        best.unpersist()
+
+
+def _rewrite_months(spark: SparkSession, path: str, cols, best: DataFrame, winners: DataFrame) -> None:
+    """Replace the winners' rows of one month-partitioned table, rewriting only the months involved."""
+    table = spark.read.parquet(path)
+    existing = (table.select(KEY, F.col("created_year").alias("e_y"), F.col("created_month").alias("e_m"),
+                             F.lit(True).alias("present"))
+                .join(winners.select(KEY), KEY, "left_semi"))
+    target = (best.join(winners.select(KEY, "t_y", "t_m"), KEY, "inner")
+              .join(existing, KEY, "left")
+              .select(*cols,
+                      F.when(F.col("present"), F.col("e_y")).otherwise(F.col("t_y")).cast("int").alias("created_year"),
+                      F.when(F.col("present"), F.col("e_m")).otherwise(F.col("t_m")).cast("int").alias("created_month"))
+              .checkpoint(eager=True))
+    months = [(r.created_year, r.created_month) for r in target.select(*PARTITION_COLUMNS).distinct().collect()]
+    if not months:
+        return
+    region = table.where(month_predicate(months))
+    content = (region.join(winners.select(KEY), KEY, "left_anti").select(*cols, *PARTITION_COLUMNS)
+               .unionByName(target).checkpoint(eager=True))
+    write_partitioned_months(content, path)

@@ -111,3 +111,31 @@ def test_bootstrap_keeps_the_first_keys_in_numeric_order(spark, duck_for):
     everything = [r.unique_key for r in feed.bootstrap_records(pages, 10**9).collect()]
     numeric = sorted((k for k in everything if k is not None and k.strip().isdigit()), key=lambda k: int(k))
     assert len(first) == 5 and sorted(first, key=int) == numeric[:5]
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: [(v is None, str(v)) for v in r])
+
+
+def test_month_scoped_merge_equals_the_full_merge(spark):
+    from casework.plans import merge as merging
+
+    root = table_folder("odd")
+    snapshot = {t: read_table(spark, root, t) for t in ("case_details", "case_location", "case_complaint")}
+    raw = read_raw(spark, root)
+    expected = merging.merge_into_snapshot(snapshot, raw)
+    expected_tables = {name: _sorted(df.collect()) for name, df in expected.tables.items()}
+
+    out = fresh_folder(spark, "t-merge-months")
+    sinks.write_curated(snapshot["case_details"], snapshot["case_location"], snapshot["case_complaint"], out)
+    decisions = merging.merge_by_months(spark, out, raw)
+    counts = {r.action: r.n for r in decisions.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts.get("inserted", 0) > 0 and counts.get("updated", 0) > 0
+    for name, cols in merging.TABLE_COLUMNS.items():
+        got = spark.read.parquet(f"{out}/{name}").select(*cols)
+        assert _sorted(got.collect()) == expected_tables[name], name
+
+    again = merging.merge_by_months(spark, out, raw)
+    assert again.where("action <> 'unchanged'").count() == 0
+    for name, cols in merging.TABLE_COLUMNS.items():
+        assert _sorted(spark.read.parquet(f"{out}/{name}").select(*cols).collect()) == expected_tables[name]
