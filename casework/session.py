@@ -11,7 +11,6 @@ ever has to be removed.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,31 +42,39 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job output.
 
-    When the setting is absent on a local session (tests, a laptop) a private
-    folder is created and registered. On a cluster an absent setting is an
+    Taken from ``spark.checkpoint.dir``, else from the folder already registered
+    with ``setCheckpointDir``. When neither is set on a local session (tests, a
+    laptop) a private folder is created and registered. On a cluster that is an
     error: a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    registered = context.getCheckpointDir()
+    if not root and registered:
+        # setCheckpointDir registers a new sub-folder of the folder it is given.
+        root = registered.rstrip("/").rsplit("/", 1)[0]
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running casework jobs")
         root = tempfile.mkdtemp(prefix="casework-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if registered is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the checkpoint root for one run's output."""
+    """A new, empty folder below the checkpoint root for one run's output.
+
+    It is created through the file system that the path belongs to, so a path
+    without a scheme lands on the cluster's default file system.
+    """
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/casework/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
