@@ -6,8 +6,9 @@ non-negative risk estimator of Kiryo et al. (2017): the loss of unlabelled text
 as negatives, less the part that its positives account for by the class prior,
 and never below zero.
 
-A text is the set of its distinct words and pairs of words; the model is linear
-in them and trained in numpy on a bounded number of documents.
+A text is the set of the beginnings of its words, three to eight letters long, so
+that inflected and compound forms of a word count with it. The model is linear in
+them and trained in numpy on a bounded number of documents.
 """
 
 from __future__ import annotations
@@ -16,24 +17,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.store import WordHashes, small_batches, text_words
+from casework.llm.store import REMEMBERED_WORDS, WordHashes, small_batches, text_words
 
 BUCKETS = 1 << 18
+BEGINNINGS = range(3, 9)
 #: Confirmed toxic and unlabelled documents to learn from, at most.
 POSITIVE_DOCUMENTS = 3_000
 UNLABELLED_DOCUMENTS = 9_000
-#: Words found in fewer confirmed documents than this are not evidence.
+#: Evidence is what at least so many confirmed documents hold, and so large a share of them,
 MIN_POSITIVE_DOCUMENTS = 4
-ROUNDS = 400
+MIN_POSITIVE_SHARE = 0.005
+#: and what is so many times as common in them as in unlabelled text.
+MIN_LIFT = 2.0
+ROUNDS = 300
+RIDGE = 1e-4
 THRESHOLD = 0.7
 
 
 def word_set(hashes: WordHashes, text: str | None) -> np.ndarray:
-    """Buckets of the distinct words of a text."""
-    return np.unique(hashes.of(list(set(text_words(text)))) % np.uint64(BUCKETS)).astype(np.int32)
+    """Buckets of the distinct word beginnings of a text."""
+    words = set(text_words(text))
+    stems = list({w[:n] for n in BEGINNINGS for w in words if len(w) >= n})
+    return np.unique(hashes.of(stems) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +58,9 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     if not positives or not unlabelled:
         weights[-1] = -4.0
         return weights
-    support = np.bincount(np.concatenate(positives), minlength=BUCKETS)
-    used = np.flatnonzero(support >= min(MIN_POSITIVE_DOCUMENTS, len(positives)))
+    support, usual = (np.bincount(np.concatenate(sets), minlength=BUCKETS) for sets in (positives, unlabelled))
+    least = min(len(positives), max(MIN_POSITIVE_DOCUMENTS, MIN_POSITIVE_SHARE * len(positives)))
+    used = np.flatnonzero((support >= least) & (support * len(unlabelled) >= MIN_LIFT * usual * len(positives)))
     column = np.full(BUCKETS, -1)
     column[used] = np.arange(len(used))
 
@@ -73,7 +83,7 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
         gradient = gradients[1][1] - prior * gradients[0][1]
         # When unlabelled text looks cleaner than the prior allows, the model has begun to memorise: step back.
         gradient = prior * gradients[0][0] + gradient if rest >= 0 else -gradient
-        gradient[:-1] += 1e-4 * w[:-1]
+        gradient[:-1] += RIDGE * w[:-1]
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.999 * scale + 0.001 * gradient ** 2
         w -= step * (momentum / (1 - 0.9 ** turn)) / (np.sqrt(scale / (1 - 0.999 ** turn)) + 1e-8)
@@ -101,16 +111,30 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return train(groups[0], groups[1], prior or 0.0)
 
 
+class _Evidence(dict):
+    """Per word the buckets of its beginnings that have a weight, remembered up to a bound; mostly none."""
+
+    def __init__(self, weights: dict[int, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        buckets = {xxhash.xxh3_64_intdigest(word[:n].encode("utf-8", "surrogatepass")) % BUCKETS
+                   for n in BEGINNINGS if len(word) >= n}
+        self[word] = found = tuple(b for b in buckets if b in self.weights)
+        return found
+
+
 def toxicity(text: Column, weights: np.ndarray) -> Column:
     """Probability that a text is toxic; null and empty texts get that of a text without words."""
-    used = np.flatnonzero(weights[:-1])
-    sparse, constant = (used, weights[used]), float(weights[-1])
+    used, constant = {int(b): float(weights[b]) for b in np.flatnonzero(weights[:-1])}, float(weights[-1])
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        dense = np.zeros(BUCKETS)
-        dense[sparse[0]] = sparse[1]
-        hashes = WordHashes()
-        sums = np.array([dense[word_set(hashes, t)].sum() for t in texts.to_pylist()]) + constant
+        evidence = _Evidence(used)
+        sums = [constant + sum(used[b] for b in sorted(set().union(*map(evidence.__getitem__, text_words(t)))))
+                for t in texts.to_pylist()]
         return pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
     return score(text)
