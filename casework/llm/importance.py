@@ -12,15 +12,15 @@ a small margin.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.store import WordHashes, mixed, small_batches, stored
+from casework.llm.store import Tokens, mixed, small_batches, stored, tokens_of
 from casework.operators.ranking import first_n
 
 BUCKETS = 10_000
@@ -30,27 +30,28 @@ TARGET_DOCUMENTS = 20_000
 MARGIN = 0.02
 SEED = 20_240_601
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 
-
-def ngram_buckets(hashes: WordHashes, text: str | None, buckets: int) -> np.ndarray:
-    """Buckets of all words, runs of symbols and pairs of neighbours of a text; all repetitions share one bucket."""
-    words = hashes.of(_TOKEN.findall(text.lower())) if text else np.zeros(0, np.uint64)
+def ngram_buckets(tokens: Tokens, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of all words, runs of symbols and pairs of neighbours; all repetitions share one bucket."""
+    words, owners = tokens.hashes, tokens.owners()
     with np.errstate(over="ignore"):
         pairs = np.where(words[:-1] == words[1:], np.uint64(0), mixed(words[:-1] * np.uint64(3) + words[1:]))
-    return (np.concatenate([words, pairs]) % np.uint64(buckets)).astype(np.int64)
+    inside = owners[:-1] == owners[1:]
+    found = (np.concatenate([words, pairs[inside]]) % np.uint64(buckets)).astype(np.int64)
+    return found, np.concatenate([owners, owners[:-1][inside]])
 
 
 def _counts(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         totals = np.zeros((2, buckets), np.int64)
         for batch in batches:
-            for text, target in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(ngram_buckets(hashes, text, buckets), minlength=buckets)
-                totals[0] += found
-                if target:
-                    totals[1] += found
+            target = pc.is_valid(batch.column(1)).to_numpy(zero_copy_only=False)
+            done = 0
+            for tokens in tokens_of(batch.column(0), symbols=True):
+                found, owners = ngram_buckets(tokens, buckets)
+                totals[0] += np.bincount(found, minlength=buckets)
+                totals[1] += np.bincount(found[target[done + owners]], minlength=buckets)
+                done += len(tokens.bounds) - 1
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
                                          ["bucket", "everywhere", "target"])
@@ -76,9 +77,12 @@ def importance(text: Column, ratios: np.ndarray) -> Column:
     """Log importance of a text: the sum over its n-grams; null without words."""
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        hashes = WordHashes()
-        found = (ngram_buckets(hashes, t, len(ratios)) for t in texts.to_pylist())
-        return pa.array([float(ratios[f].sum()) if len(f) else None for f in found], pa.float64())
+        sums, words = [np.zeros(0)], [np.zeros(0)]
+        for tokens in tokens_of(texts, symbols=True):
+            found, owners = ngram_buckets(tokens, len(ratios))
+            sums.append(np.bincount(owners, ratios[found], len(tokens.bounds) - 1))
+            words.append(np.diff(tokens.bounds))
+        return pa.array(np.concatenate(sums), pa.float64(), mask=np.concatenate(words) == 0)
     return weigh(text)
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.groups import connected_groups
-from casework.llm.store import WordHashes, mixed, shingles, small_batches, split_join, stored, text_words
+from casework.llm.store import mixed, shingles, small_batches, split_join, stored, tokens_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -44,10 +44,12 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def weight_cells(elements: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash per unit of weight: the first, second, ... occurrence of an element in its text; and its text."""
-    order = np.lexsort((elements, owner))
-    elements, owner = elements[order], owner[order]
+    with np.errstate(over="ignore"):
+        same = mixed(elements + owner.astype(np.uint64) * _STEP)
+    order = np.argsort(same)
+    elements, owner, same = elements[order], owner[order], same[order]
     fresh = np.ones(len(elements), bool)
-    fresh[1:] = (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1])
+    fresh[1:] = same[1:] != same[:-1]
     place = np.arange(len(elements))
     unit = place - np.maximum.accumulate(np.where(fresh, place, 0))
     with np.errstate(over="ignore"):
@@ -101,9 +103,8 @@ def band_hashes(signatures: np.ndarray, bands: int) -> np.ndarray:
 
 def _sketches(bands: int, band_rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            words = [hashes.of(text_words(t)) for t in batch.column(1).to_pylist()]
+            words = [w for tokens in tokens_of(batch.column(1)) for w in tokens.per_text()]
             full = [i for i, w in enumerate(words) if len(w)]
             rows: list[list[int] | None] = [None] * len(words)
             if full:
@@ -127,18 +128,10 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 def _similar(threshold: float):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-
-        def weighted(text: str) -> tuple[np.ndarray, np.ndarray]:
-            return np.unique(shingles(hashes.of(text_words(text)), SHINGLE_WORDS), return_counts=True)
-
-        last, leader = None, None
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if b != last:
-                    last, leader = b, weighted(b)
-                keep.append(weighted_jaccard(weighted(a), leader) >= threshold)
+            left, right = ([np.unique(shingles(w, SHINGLE_WORDS), return_counts=True)
+                            for tokens in tokens_of(batch.column(i)) for w in tokens.per_text()] for i in (2, 3))
+            keep = [weighted_jaccard(a, b) >= threshold for a, b in zip(left, right)]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return similar
 

@@ -6,7 +6,7 @@ non-negative risk estimator of Kiryo et al. (2017): the loss of unlabelled text
 as negatives, less the part that its positives account for by the class prior,
 and never below zero.
 
-A text is the set of the beginnings of its words, three to eight letters long, so
+A text is the set of the beginnings of its words, three to eight bytes long, so
 that inflected and compound forms of a word count with it. The model is linear in
 them and trained in numpy on a bounded number of documents.
 """
@@ -17,11 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.store import REMEMBERED_WORDS, WordHashes, small_batches, text_words
+from casework.llm.store import Tokens, small_batches, tokens_of
 
 BUCKETS = 1 << 18
 BEGINNINGS = range(3, 9)
@@ -38,17 +37,24 @@ RIDGE = 1e-4
 THRESHOLD = 0.7
 
 
-def word_set(hashes: WordHashes, text: str | None) -> np.ndarray:
-    """Buckets of the distinct word beginnings of a text."""
-    words = set(text_words(text))
-    stems = list({w[:n] for n in BEGINNINGS for w in words if len(w) >= n})
-    return np.unique(hashes.of(stems) % np.uint64(BUCKETS)).astype(np.int32)
+def beginnings(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of the beginnings of all words, repeated ones included."""
+    lengths, owners = tokens.ends - tokens.starts, tokens.owners()
+    found = [(tokens.beginnings(np.full(keep.sum(), n), keep), owners[keep])
+             for n in BEGINNINGS for keep in [lengths >= n]]
+    buckets, texts = (np.concatenate(x) for x in zip(*found))
+    return (buckets % np.uint64(BUCKETS)).astype(np.int64), texts
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = [word_set(hashes, t) for t in batch.column(1).to_pylist()]
+        sets = []
+        for tokens in tokens_of(batch.column(1)):
+            n = len(tokens.bounds) - 1
+            buckets, texts = beginnings(tokens)
+            distinct = np.unique(texts * BUCKETS + buckets)
+            ends = np.searchsorted(distinct, np.arange(1, n) * BUCKETS)
+            sets += np.split((distinct % BUCKETS).astype(np.int32), ends)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], ["positive", "words"])
 
 
@@ -111,30 +117,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return train(groups[0], groups[1], prior or 0.0)
 
 
-class _Evidence(dict):
-    """Per word the buckets of its beginnings that have a weight, remembered up to a bound; mostly none."""
-
-    def __init__(self, weights: dict[int, float]):
-        super().__init__()
-        self.weights = weights
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        buckets = {xxhash.xxh3_64_intdigest(word[:n].encode("utf-8", "surrogatepass")) % BUCKETS
-                   for n in BEGINNINGS if len(word) >= n}
-        self[word] = found = tuple(b for b in buckets if b in self.weights)
-        return found
-
-
 def toxicity(text: Column, weights: np.ndarray) -> Column:
     """Probability that a text is toxic; null and empty texts get that of a text without words."""
-    used, constant = {int(b): float(weights[b]) for b in np.flatnonzero(weights[:-1])}, float(weights[-1])
+    used, constant = np.flatnonzero(weights[:-1]), float(weights[-1])
+    values = weights[used]
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        evidence = _Evidence(used)
-        sums = [constant + sum(used[b] for b in sorted(set().union(*map(evidence.__getitem__, text_words(t)))))
-                for t in texts.to_pylist()]
-        return pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
+        dense, sums = np.zeros(BUCKETS), [np.zeros(0)]
+        dense[used] = values
+        for tokens in tokens_of(texts):
+            buckets, owners = beginnings(tokens)
+            evidence = dense[buckets] != 0
+            distinct = np.unique(owners[evidence] * BUCKETS + buckets[evidence])
+            sums.append(np.bincount(distinct // BUCKETS, dense[distinct % BUCKETS], len(tokens.bounds) - 1))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(sums) + constant, -30, 30))), pa.float64())
     return score(text)
