@@ -22,42 +22,42 @@ from casework.llm.store import split_join, stored
 WINDOW_WORDS = 10
 
 #: ASCII characters that separate words; all others count as letters.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def match_words(text: Column) -> Column:
-    """Words of a text with A-Z lower-cased: runs of ASCII letters, digits and all non-ASCII characters."""
-    return F.array_remove(F.split(F.coalesce(lower_ascii(text), F.lit("")), SEPARATORS), "")
+    """Words of a text: runs of ASCII letters, digits and all non-ASCII characters."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
 def _windows(items: DataFrame) -> DataFrame:
     """Distinct windows: window (id), words, n."""
     words = F.col("words")
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0)))
-    return (items.select("item_id", match_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    return (items.select("item_id", match_words(lower_ascii(F.col("text"))).alias("words")).where(F.size("words") > 0)
             .select("item_id", "words", F.explode(starts).alias("start"))
             .select("item_id", F.slice("words", F.col("start") + 1, WINDOW_WORDS).alias("words")))
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, n, window): every place where a window occurs in a document."""
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), match_words(F.col("text")).alias("words"))
-    windows = stored(_windows(items).select(F.to_json("words").alias("window"), "words").distinct()
-                     .select("window", "words", F.size("words").alias("n")), "windows")
-    places = stored(windows.select("window", "words", "n", F.posexplode(word_triples(F.col("words")))
-                                   .alias("offset", "shingle")), "window-shingles")
-    wanted = stored(places.select("shingle").distinct().coalesce(8), "wanted-shingles")
+def _shared_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, n_words, at, shingle): places in documents whose shingle is wanted, and each document at -1.
+
+    Shingles are compared without regard to case, also beyond A-Z, which can only find more.
+    """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), match_words(F.upper("text")).alias("words"))
+    # The first element stands for the document itself. Words stay behind: only hashes are dealt out.
+    marked = F.concat(F.array("text_hash"), word_triples(F.col("words")))
+    return (docs.select("doc_id", "text_hash", F.size("words").alias("n_words"), marked.alias("marked"))
+            .select("doc_id", "text_hash", "n_words", F.posexplode("marked").alias("at", "shingle"))
+            .join(wanted.withColumn("wanted", F.lit(True)), "shingle", "left").where("at = 0 OR wanted")
+            .select("doc_id", "text_hash", "n_words", (F.col("at") - 1).alias("at"), "shingle"))
+
 
-    # Every place in a document whose shingle also occurs in a window, with the words around it.
-    reach = WINDOW_WORDS - 1
-    first = F.greatest(F.col("at") - reach, F.lit(0))
-    found = stored(docs.where(F.size("words") > 0)
-                   .select("doc_id", "text_hash", "words", F.posexplode(word_triples(F.col("words"))).alias("at", "shingle"))
-                   .join(wanted, "shingle")
-                   .select("doc_id", "text_hash", "shingle", "at", F.size("words").alias("n_words"),
-                           first.alias("first"), F.slice("words", first + 1, 2 * WINDOW_WORDS).alias("around")),
-                   "shared-shingles")
+def _benchmark_hits(docs: DataFrame, found: DataFrame, windows: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, n, window): every place where a window occurs in a document."""
+    found = found.where("at >= 0")
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"))
+    # A window without one of its shingles anywhere occurs nowhere.
     rarest = (places.join(counts, "shingle", "left")
               .groupBy("window").agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "shingle", "offset"))
                                      .alias("prefix"))
@@ -65,10 +65,20 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     rarest = stored(rarest.join(windows, "window"), "rarest-shingles")
 
     start = F.col("at") - F.col("offset")
-    return (split_join(found, rarest, "shingle")
-            .where((start >= 0) & (start + F.col("n") <= F.col("n_words")))
-            .where(F.slice("around", start - F.col("first") + 1, F.col("n")) == F.col("words"))
-            .select("doc_id", "text_hash", start.alias("start"), "n", "window"))
+    candidates = (split_join(found, rarest, "shingle").where(start >= 0)
+                  .select("doc_id", "text_hash", start.alias("start"), "n", "window", F.col("words").alias("expected"))
+                  .distinct().groupBy("doc_id", "text_hash")
+                  .agg(F.collect_list(F.struct("start", "n", "window", "expected")).alias("candidates")))
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash"))
+
+    def occurs(w: Column) -> Column:
+        there = F.transform(F.slice("words", w["start"] + 1, w["n"]), lower_ascii)
+        return (w["start"] + w["n"] <= F.size("words")) & (there == w["expected"])
+
+    return (docs.select("doc_id", "text").alias("d").join(stored(candidates, "candidates").alias("c"), same)
+            .select("c.doc_id", "c.text_hash", match_words(F.col("d.text")).alias("words"), "candidates")
+            .select("doc_id", "text_hash", F.explode(F.filter("candidates", occurs)).alias("w"))
+            .select("doc_id", "text_hash", "w.start", "w.n", "w.window"))
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -81,13 +91,20 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     without words found. Repeated rows each get the same answer. Other columns
     are not read.
     """
-    hits = stored(benchmark_hits(docs, items).distinct(), "hits")
+    windows = stored(_windows(items).select(F.to_json("words").alias("window"), "words").distinct()
+                     .select("window", "words", F.size("words").alias("n")), "windows")
+    folded = F.transform("words", F.upper)
+    places = stored(windows.select("window", folded.alias("folded"))
+                    .select("window", F.posexplode(word_triples(F.col("folded"))).alias("offset", "shingle")), "window-shingles")
+    wanted = stored(places.select("shingle").distinct().coalesce(8), "wanted-shingles")
+    found = stored(_shared_shingles(docs, wanted), "shared-shingles")
+    hits = stored(_benchmark_hits(docs, found, windows, places).distinct(), "hits")
     covered = F.array_distinct(F.flatten(F.collect_set(
         F.sequence("start", F.col("start") + F.col("n") - 1))))
     words_hit = hits.groupBy("doc_id", "text_hash").agg(F.size(covered).cast("long").alias("n_hit"))
-    windows = (_windows(items).where("item_id IS NOT NULL")
+    holders = (_windows(items).where("item_id IS NOT NULL")
                .select(F.to_json("words").alias("window"), F.col("item_id").cast("string").alias("item")).distinct())
-    named = (hits.select("doc_id", "text_hash", "window").distinct().join(windows, "window")
+    named = (hits.select("doc_id", "text_hash", "window").distinct().join(holders, "window")
              .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("item")).alias("item_ids")))
     verdicts = stored(words_hit.alias("h").join(
         named.alias("i"), (F.col("h.doc_id").eqNullSafe(F.col("i.doc_id")))
@@ -95,8 +112,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select("h.doc_id", "h.text_hash", "n_hit", "item_ids"), "verdicts")
 
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-    base = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                       F.size(match_words(F.col("text"))).cast("long").alias("n_words"))
+    base = found.where("at < 0").select("doc_id", "text_hash", F.col("n_words").cast("long").alias("n_words"))
     same = (F.col("d.doc_id").eqNullSafe(F.col("v.doc_id"))) & (F.col("d.text_hash") == F.col("v.text_hash"))
     return (base.alias("d").join(verdicts.alias("v"), same, "left")
             .select("d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

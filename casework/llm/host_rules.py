@@ -29,33 +29,38 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def repeated_words(ranked: Column) -> Column:
+    """How many words the given runs of three cover that occur twice or more, the first occurrence included.
 
-
-def repeated_words(words: Column) -> Column:
-    """How many words lie in a run of three words that occurs twice or more, the first occurrence included."""
-    triples = F.when(F.size(words) >= 3, word_triples(words)).otherwise(F.array().cast("array<bigint>"))
-    ranked = F.sort_array(F.transform(triples, lambda h, at: F.struct(h.alias("h"), at.alias("at"))))
+    ``ranked`` holds (hash, place) of all runs, sorted.
+    """
     equal = F.filter(side_by_side(a=ranked, b=following(ranked)), lambda x: x["a"]["h"] == x["b"]["h"])
     places = F.sort_array(F.array_distinct(F.flatten(F.transform(equal, lambda x: F.array(x["a"]["at"], x["b"]["at"])))))
-    covered = F.aggregate(side_by_side(a=places, b=following(places)), F.lit(0),
-                          lambda total, x: total + F.coalesce(F.least(x["b"] - x["a"], F.lit(3)), F.lit(3)))
-    # Most texts repeat nothing; telling so needs no sorting.
-    return F.when(F.size(F.array_distinct(triples)) == F.size(triples), F.lit(0)).otherwise(covered)
+    steps = F.zip_with(F.slice(places, 1, F.greatest(F.size(places) - 1, F.lit(0))), following(places),
+                       lambda a, b: F.least(b - a, F.lit(3)))
+    return F.aggregate(steps, F.lit(3), lambda total, step: total + step)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """(doc_id, host) and the counts that the rules use, per row of ``docs`` (doc_id, text, source)."""
-    text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(_without(x, BLANKS)) > 0)
-    return docs.select(
-        "doc_id", F.col("source").alias("host"), F.size(words).cast("long").alias("n_words"),
-        F.length(_without(text, BLANKS)).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated_words(words).cast("long").alias("n_repeat_words"))
+    text, spaced, triples = F.col("text"), F.col("spaced"), F.col("triples")
+    docs = docs.select("doc_id", F.col("source").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("*", F.translate(text, BLANKS, " " * len(BLANKS)).alias("spaced"))
+    # What several expressions use gets a step of its own, or it would be computed for each of them.
+    docs = docs.select(
+        "doc_id", "host", F.length(F.replace(spaced, F.lit(" "), F.lit(""))).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.array_remove(F.split(spaced, " "), "").alias("words"))
+    docs = docs.select(
+        "doc_id", "host", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        word_triples(F.col("words")).alias("triples"))
+    # Most texts repeat nothing; telling so needs no sorting.
+    docs = docs.select("*", F.when(F.size(F.array_distinct(triples)) < F.size(triples), F.sort_array(
+        F.transform(triples, lambda h, at: F.struct(h.alias("h"), at.alias("at"))))).alias("ranked"))
+    return docs.select("doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                       F.coalesce(repeated_words(F.col("ranked")), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
