@@ -48,7 +48,8 @@ def _shared_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     # The first element stands for the document itself. Words stay behind: only hashes are dealt out.
     marked = F.concat(F.array("text_hash"), word_triples(F.col("words")))
     return (docs.select("doc_id", "text_hash", F.size("words").alias("n_words"), marked.alias("marked"))
-            .select("doc_id", "text_hash", "n_words", F.posexplode("marked").alias("at", "shingle"))
+            # The plain form would test first whether the array is empty, and compute it once more for that.
+            .select("doc_id", "text_hash", "n_words", F.posexplode_outer("marked").alias("at", "shingle"))
             .join(wanted.withColumn("wanted", F.lit(True)), "shingle", "left").where("at = 0 OR wanted")
             .select("doc_id", "text_hash", "n_words", (F.col("at") - 1).alias("at"), "shingle"))
 
