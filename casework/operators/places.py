@@ -88,7 +88,7 @@ def near_duplicate_requests(loc: DataFrame, cmp: DataFrame, cd: DataFrame, minut
                     (gap / F.lit(60_000_000.0)).alias("minutes_apart")))
 
 
-def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100, tol: float = 1e-9) -> DataFrame:
+def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 1_000, tol: float = 1e-9) -> DataFrame:
     """k geographic clusters of in-city request locations, refined until a fixed point.
 
     Spark ML's k-means (k-means|| start) gives the initial centres; Lloyd
@@ -123,7 +123,7 @@ def hotspot_kmeans(loc: DataFrame, k: int = 8, seed: int = 7, max_rounds: int =
         if shift <= tol and not empty:
             break
     else:
-        log.warning("k-means did not reach a fixed point in %d rounds", max_rounds)
+        raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds; allow more")
 
     spark = loc.sparkSession
     centre_df = spark.createDataFrame(

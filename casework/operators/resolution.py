@@ -66,8 +66,7 @@ def approx_resolution_quantiles(cd: DataFrame, cmp: DataFrame, accuracy: int = 1
             .select("agency", "n_closed", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours")))
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[int],
-                    broadcast_rows: int = 1_000_000) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
     """Nearest-rank quantiles of ``value`` per ``group``: the smallest v with at least p% of values <= v.
 
     ``percents`` are whole percentages. Returns (group, n, q<p> ...), already
@@ -76,8 +75,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[in
     The numbered rows are persisted (memory and disk) so that every use, and
     any recomputation after a lost executor, sees the same range partitions
     and row numbers. The targets table has one row per group and percentile;
-    it is broadcast to the numbered rows only when its counted size is at most
-    ``broadcast_rows``, otherwise joined with a shuffle.
+    how it meets the numbered rows is left to adaptive execution.
     """
     checkpoint_root(df.sparkSession)
     values = df.where(F.col(value).isNotNull()).select(group, value)
@@ -100,8 +98,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, percents: Sequence[in
                    .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("cnt")))
                    .select(group, "n", "p", (F.col("first_rid") + F.col("rank") - F.col("before") - 1).alias("rid"))
                    .checkpoint(eager=True))
-        small = F.broadcast(targets) if targets.count() <= broadcast_rows else targets
-        picked = ordered.select("rid", value).join(small, "rid", "inner")
+        picked = ordered.select("rid", value).join(targets, "rid", "inner")
         result = picked.groupBy(group, "n").agg(
             *[F.max(F.when(F.col("p") == p, F.col(value))).alias(f"q{p}") for p in percents])
         return result.checkpoint(eager=True)

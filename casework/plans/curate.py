@@ -83,7 +83,6 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
     run_date = run_date or dt.date.today()
     wide_path = f"{root.rstrip('/')}/wide"
     sinks.write_snapshot(curate_with_checks(raw), wide_path)
-    report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
     wide = spark.read.schema(CLEAN_SCHEMA).parquet(wide_path)
 
     tables = split_tables(wide)
@@ -95,6 +94,8 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
             qualified = f"{catalog_database}.{name}"
             sinks.append_table(df, qualified, buckets=buckets)
             loaded.append(qualified)
+    # The report comes after the load, which it must never block.
+    report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
     # A Parquet row count is answered from file footers, without reading the data.
     return CurationRun(root=root, wide=wide_path, tables=paths, report=report, catalog_tables=loaded,
                        rows_written={"wide": wide.count()})

@@ -154,8 +154,9 @@ def merge_by_months(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame
             F.when(F.col("known"), F.col("h_m")).otherwise(F.month("created_date")).alias("t_m"),
             ).checkpoint(eager=True))
         winners = decisions.where(F.col("action") != "unchanged")
-        for name, cols in TABLE_COLUMNS.items():
-            _rewrite_months(spark, paths[name], cols, best, winners)
+        # Decisions are taken from case_details, so it is written last: a merge that stopped before is done again in full.
+        for name in sorted(TABLE_COLUMNS, key=lambda n: n == "case_details"):
+            _rewrite_months(spark, paths[name], TABLE_COLUMNS[name], best, winners)
         return decisions.select(KEY, "action")
     finally:
         best.unpersist()

@@ -42,16 +42,18 @@ def write_snapshot(df: DataFrame, path: str, n_files: int | None = None) -> None
     out.write.mode("overwrite").parquet(path)
 
 
-def append_raw(df: DataFrame, path: str) -> None:
+def append_raw(df: DataFrame, path: str, replace: bool = False) -> None:
     """Append raw rows to a landing folder partitioned by creation year and month.
 
-    Existing files are never touched; a second append repeats every row.
+    Existing files are never touched; a second append repeats every row. With
+    ``replace`` the folder holds these rows alone, for batches that may be replayed.
     Rows are rebalanced on the partition columns so that each month is written
     by a few evenly sized tasks, even when one month holds most of the data.
     """
     out = with_creation_month(df)
     (out.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path))
+        .write.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "static")
+        .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def creation_months(cd: DataFrame) -> DataFrame:

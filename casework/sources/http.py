@@ -127,17 +127,20 @@ class FileTransport:
     a request keeps the records whose creation text lies in the requested range
     (as the server's filter would) and returns the slice at its offset.
     ``fail`` maps "<window>@<offset>" to the number of attempts that fail
-    (HTTP 503) before one succeeds.
+    (HTTP 503) before one succeeds. ``most`` is the largest number of records
+    in an answer, however many are asked for.
     """
 
-    def __init__(self, root: str, fail: dict[str, int] | None = None):
+    def __init__(self, root: str, fail: dict[str, int] | None = None, most: int | None = None):
         self.root = root
+        self.most = most
         self.fail = dict(fail or {})
         self._attempts: dict[str, int] = {}
 
     def fetch(self, page: PageRequest) -> tuple[int, str]:
         """The slice of the window's records at the requested offset, or an injected failure."""
-        start, offset, limit = page.window_start, page.offset, page.limit
+        start, offset = page.window_start, page.offset
+        limit = page.limit if self.most is None else min(page.limit, self.most)
         slot = f"{start}@{offset}"
         seen = self._attempts.get(slot, 0)
         self._attempts[slot] = seen + 1
@@ -152,6 +155,10 @@ class FileTransport:
         return 200, json.dumps(records[offset:offset + limit])
 
 
+#: Rows per window when no ``row_cap`` is asked for: all of them.
+NO_CAP = 1 << 62
+
+
 class FeedReader(DataSourceReader):
     """Walks the pages of each month window on an executor."""
 
@@ -193,7 +200,8 @@ class FeedReader(DataSourceReader):
     def _transport(self):
         o = self.options
         if o.get("transport", "http") == "files":
-            return FileTransport(o["files_root"], json.loads(o.get("fail", "{}")))
+            return FileTransport(o["files_root"], json.loads(o.get("fail", "{}")),
+                                 int(o["most"]) if "most" in o else None)
         token = o.get("token") or os.environ.get(o.get("token_env", ""), None)
         return HttpTransport(o["endpoint"], token, float(o.get("timeout_seconds", "60")))
 
@@ -202,7 +210,7 @@ class FeedReader(DataSourceReader):
         o = self.options
         transport = self._transport()
         run_id = int(o.get("run_id", "0"))
-        page_size, row_cap = int(o.get("page_size", "50000")), int(o.get("row_cap", "500000"))
+        page_size, row_cap = int(o.get("page_size", "50000")), int(o.get("row_cap", NO_CAP))
         attempts, delay = int(o.get("max_attempts", "3")), float(o.get("delay_seconds", "0"))
         order = o.get("order", "unique_key")
         window_end_text = (dt.datetime.strptime(partition.end, TIME_TEXT)
@@ -226,10 +234,11 @@ class FeedReader(DataSourceReader):
                 time.sleep(delay * attempt)
             if body is None:
                 raise RuntimeError(f"window {partition.start} offset {offset}: all {attempts} attempts failed")
-            n = len(json.loads(body))
-            if n < page_size:
+            # A server may return fewer records than asked for; only an empty page ends the window.
+            received = len(json.loads(body))
+            if not received:
                 break
-            offset += page_size
+            offset += received
             page_no += 1
             time.sleep(delay)
 

@@ -69,8 +69,10 @@ def ingest_batch(batch: DataFrame, root: str) -> None:
     new_records = (winners.select(*SLOT, "page_fetched_at", MONTH, F.explode(decode_body("body")).alias("r"))
                    .select(*SLOT, "page_fetched_at", *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS], MONTH))
     kept_records = records.join(winners.select(*SLOT), SLOT, "left_anti")
-    write_month_folders(new_slots.checkpoint(eager=True), f"{root}/slots", [MONTH])
+    new_slots = new_slots.checkpoint(eager=True)
+    # Slots say which pages have landed, so they come last: a batch that stopped in between is done again in full.
     write_month_folders(kept_records.unionByName(new_records).checkpoint(eager=True), f"{root}/records", [MONTH])
+    write_month_folders(new_slots, f"{root}/slots", [MONTH])
 
 
 def feed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:

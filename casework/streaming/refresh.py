@@ -16,6 +16,8 @@ last committed batch, and a batch replayed after a failure changes nothing
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,9 +43,13 @@ def curated_state(root: str) -> LatestVersionState:
     return LatestVersionState(f"{root.rstrip('/')}/state", STATE_SCHEMA, VERSION_ORDER)
 
 
-def refresh_batch(batch: DataFrame, root: str) -> list[tuple]:
-    """Apply one micro-batch of raw rows to the state and curated tables under ``root``."""
-    sinks.append_raw(batch, f"{root.rstrip('/')}/raw")
+def refresh_batch(batch: DataFrame, root: str, name: str) -> list[tuple]:
+    """Apply one micro-batch of raw rows to the state and curated tables under ``root``.
+
+    The raw rows go to a folder of their own, ``raw/batch=<name>``. A batch that is
+    replayed under its name replaces them, so no row is stored twice.
+    """
+    sinks.append_raw(batch, f"{root.rstrip('/')}/raw/batch={name}", replace=True)
     state = curated_state(root)
     content, touched = state.merge(clean_rows(batch))
     if touched:
@@ -56,8 +62,10 @@ def refresh_batch(batch: DataFrame, root: str) -> list[tuple]:
 def incremental_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Process every raw file landed so far (``availableNow``) and stop; rerun to pick up new files."""
+    # Batches are numbered per checkpoint, so both together name one.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     query = (raw_stream(spark, landing, max_files_per_trigger).writeStream
-             .foreachBatch(lambda batch, _epoch: refresh_batch(batch, root))
+             .foreachBatch(lambda batch, number: refresh_batch(batch, root, f"{stream}-{number}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

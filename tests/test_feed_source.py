@@ -45,6 +45,12 @@ def test_every_record_once(spark, tmp_path, n):
     assert len(feed.paged_scan(pages(spark, tmp_path)).columns) == 35
 
 
+def test_short_pages_do_not_end_a_window(spark, tmp_path):
+    write_window(tmp_path, JAN, records(25))
+    rows = feed.paged_scan(pages(spark, tmp_path, most=4)).collect()
+    assert sorted(r.unique_key for r in rows) == sorted(str(900000 + i) for i in range(25))
+
+
 def test_cap_inside_a_page_trims_and_warns(spark, tmp_path):
     write_window(tmp_path, JAN, records(25))
     p = pages(spark, tmp_path, row_cap=15).cache()
@@ -81,7 +87,7 @@ def test_failed_fetch_is_retried_without_duplicates(spark, tmp_path):
     write_window(tmp_path, JAN, records(15))
     p = pages(spark, tmp_path, fail={f"{JAN}@10": 2}).cache()
     statuses = sorted(r.http_status for r in p.collect())
-    assert statuses == [200, 200, 503, 503]
+    assert statuses == [200, 200, 200, 503, 503]  # the last page is empty and ends the window
     assert feed.paged_scan(p).count() == 15
 
 
