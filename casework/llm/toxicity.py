@@ -64,16 +64,18 @@ def train(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     if not positives or not unlabelled:
         weights[-1] = -4.0
         return weights
-    support, usual = (np.bincount(np.concatenate(sets), minlength=BUCKETS) for sets in (positives, unlabelled))
+    support, usual = np.zeros((2, BUCKETS), np.int64)
+    for counts, sets in ((support, positives), (usual, unlabelled)):
+        for s in sets:
+            counts[s] += 1  # buckets are distinct within a text
     least = min(len(positives), max(MIN_POSITIVE_DOCUMENTS, MIN_POSITIVE_SHARE * len(positives)))
     used = np.flatnonzero((support >= least) & (support * len(unlabelled) >= MIN_LIFT * usual * len(positives)))
     column = np.full(BUCKETS, -1)
     column[used] = np.arange(len(used))
 
     def rows(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        columns = column[np.concatenate(sets)]
-        return owner[columns >= 0], columns[columns >= 0]
+        kept = [found[found >= 0] for s in sets for found in [column[s]]]
+        return np.repeat(np.arange(len(sets)), [len(k) for k in kept]), np.concatenate(kept)
 
     data = [(rows(s), len(s)) for s in (positives, unlabelled)]
     w, step, momentum, scale = np.zeros(len(used) + 1), 0.05, np.zeros(len(used) + 1), np.zeros(len(used) + 1)
@@ -113,7 +115,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     chosen = docs.join(F.broadcast(known.unionByName(other)), "doc_id").select("positive", "text")
     # Bounded by the two numbers of documents above; only word buckets leave the tasks.
     sets = small_batches(chosen).mapInArrow(_word_sets, "positive boolean, words array<int>").toPandas()
-    groups = [[np.asarray(w, np.int64) for w in sets.loc[sets["positive"] == flag, "words"]] for flag in (True, False)]
+    groups = [[np.asarray(w) for w in sets.loc[sets["positive"] == flag, "words"]] for flag in (True, False)]
     return train(groups[0], groups[1], prior or 0.0)
 
 
