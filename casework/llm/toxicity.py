@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +115,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
              .select("doc_id", F.lit(False).alias("positive")))
     chosen = docs.join(F.broadcast(known.unionByName(other)), "doc_id").select("positive", "text")
     # Bounded by the two numbers of documents above; only word buckets leave the tasks.
-    sets = small_batches(chosen).mapInArrow(_word_sets, "positive boolean, words array<int>").toPandas()
-    groups = [[np.asarray(w) for w in sets.loc[sets["positive"] == flag, "words"]] for flag in (True, False)]
+    sets = small_batches(chosen).mapInArrow(_word_sets, "positive boolean, words array<int>").toArrow()
+    groups = [[w.values.to_numpy() for w in sets.filter(pc.equal(sets["positive"], flag))["words"]]
+              for flag in (True, False)]
     return train(groups[0], groups[1], prior or 0.0)
 
 
