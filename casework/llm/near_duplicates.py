@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.groups import connected_groups
+from casework.llm.groups import connected_groups, regrouped
 from casework.llm.store import mixed, shingles, small_batches, split_join, stored, tokens_of
 
 SHINGLE_WORDS = 5
@@ -130,18 +130,18 @@ def _similar(threshold: float):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = ([np.unique(shingles(w, SHINGLE_WORDS), return_counts=True)
-                            for tokens in tokens_of(batch.column(i)) for w in tokens.per_text()] for i in (2, 3))
+                            for tokens in tokens_of(batch.column(i)) for w in tokens.per_text()] for i in (-2, -1))
             keep = [weighted_jaccard(a, b) >= threshold for a, b in zip(left, right)]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(list(range(batch.num_columns - 2))).filter(pa.array(keep, pa.bool_()))
     return similar
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose whole texts are at least ``threshold`` similar."""
+    """The pairs (a, b, ...) whose whole texts are at least ``threshold`` similar."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_similar(threshold), "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select(*pairs.columns, "text_a", "text_b")
+    return both.mapInArrow(_similar(threshold), pairs.schema)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
@@ -160,16 +160,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, bands:
     distinct = stored(sketches.where("text_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("text_key")
                       .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "distinct-texts")
     members = _ranked_members(distinct.select("node", F.explode("bands").alias("bucket")))
-    links = groups = None
+    groups = None
     while True:
         members = stored(_open_buckets(members, groups), "buckets")
         pairs = (members.where("group_id <> leader_group")
-                 .select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+                 .select(F.col("node").alias("a"), F.col("leader").alias("b"), "group_id", "leader_group").distinct())
         found = stored(verified(stored(pairs, "pairs"), docs, threshold), "links")
         if groups is not None and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        groups = connected_groups(links)
+        # Groups found so far count as one node each, so later turns work on their few new links alone.
+        merged = connected_groups(found.select(F.col("group_id").alias("a"), F.col("leader_group").alias("b")))
+        groups = merged if groups is None else stored(regrouped(groups, merged), "groups")
 
     named = distinct.select("text_key", "node").join(groups, "node", "left")
     named = stored(named.select("text_key", F.coalesce("group_id", "node").alias("group_id")), "named-texts")
