@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casework import sinks
-from casework.operators import analyses, cleaning, history, model, places, quality, resolution, trends, versions
+from casework.operators import (analyses, cleaning, history, model, periods, places, quality, reports, resolution, trends,
+                                versions)
 from casework.plans import daily, merge, suite
 from casework.plans.curate import curate_and_load
 from casework.schema import (
@@ -554,3 +555,36 @@ def first_response_hours_by_agency(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_share_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Each complaint type's share of the requests of a calendar month, years pooled."""
     return trends.seasonal_share_by_type(_cd(spark, root), _cmp(spark, root))
+
+
+# ---- service reports -----------------------------------------------------------------
+
+def borough_response_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Hours to close per borough and type against the whole city, to show areas served slower."""
+    return reports.borough_response_gap(_cd(spark, root), _loc(spark, root), _cmp(spark, root))
+
+
+def channel_resolution_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and median hours to close per intake channel and agency."""
+    return reports.channel_resolution_time(_cd(spark, root), _cmp(spark, root))
+
+
+def duplicate_report_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each type's requests that were reported again within an hour."""
+    return reports.duplicate_report_share(_cd(spark, root), _loc(spark, root), _cmp(spark, root))
+
+
+def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Write all subtotals as a table for dashboards; returns it read back."""
+    table = reports.subtotals(_cd(spark, root), _loc(spark, root), _cmp(spark, root))
+    path = f"{fresh_folder(spark, 'dashboard')}/subtotals"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def request_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every state of every request with the time it held; returns the table read back."""
+    table = periods.request_history(read_raw(spark, root))
+    path = f"{fresh_folder(spark, 'history')}/states"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

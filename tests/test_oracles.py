@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casework import jobs
-from casework.operators import analyses, cleaning, history, places, quality, resolution, trends, versions
+from casework.operators import analyses, cleaning, history, places, quality, reports, resolution, trends, versions
 from casework import sinks
 from casework.plans import merge
 from casework.sources import feed
@@ -93,6 +93,10 @@ CASES = {
     "reopen_rate_by_type": history.REOPEN_RATE_BY_TYPE_SQL,
     "first_response_hours_by_agency": history.FIRST_RESPONSE_HOURS_BY_AGENCY_SQL,
     "seasonal_share_by_type": trends.SEASONAL_SHARE_BY_TYPE_SQL,
+    "borough_response_gap": reports.BOROUGH_RESPONSE_GAP_SQL,
+    "channel_resolution_time": reports.CHANNEL_RESOLUTION_TIME_SQL,
+    "duplicate_report_share": reports.DUPLICATE_REPORT_SHARE_SQL,
+    "dashboard_extract": reports.DASHBOARD_EXTRACT_SQL,
 }
 
 FOLDERS = ["sf0.01", "odd"]
