@@ -490,7 +490,7 @@ def fetch_year_pages(spark: SparkSession, root: str) -> DataFrame:
     feed.warn_capped_windows(feed.window_audit(pages))
     records = feed.walk_records(pages, extra=("run_id", "window_start", "fetched_at")).drop("location")
     sinks.append_raw(records, out)
-    landed = spark.read.parquet(out)
+    landed = spark.read.schema(records.schema).parquet(out)
     return landed.select("run_id", "window_start", *RAW_FIELDS)
 
 

@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.functions.columns import MICROS_PER_HOUR
 from casework.schema import KEY
 
 CATEGORICAL = ["complaint_type", "descriptor", "agency", "borough", "location_type", "open_data_channel_type"]
@@ -35,8 +36,8 @@ def modelling_rows(cd: DataFrame, cmp: DataFrame, loc: DataFrame) -> DataFrame:
             .join(cmp.select(KEY, "complaint_type", "descriptor", "agency"), KEY, "inner")
             .join(loc.select(KEY, "borough", "location_type"), KEY, "inner")
             .where(F.col("created_date").isNotNull()))
-    seconds = F.unix_timestamp("closed_date") - F.unix_timestamp("created_date")
-    label = (F.col("status") == "Closed") & F.col("closed_date").isNotNull() & (seconds <= HORIZON_HOURS * 3600)
+    micros = F.unix_micros("closed_date") - F.unix_micros("created_date")
+    label = (F.col("status") == "Closed") & F.col("closed_date").isNotNull() & (micros <= HORIZON_HOURS * MICROS_PER_HOUR)
     return rows.select(
         KEY, "created_date",
         *[F.coalesce(F.col(c), F.lit("<none>")).alias(c) for c in CATEGORICAL],
