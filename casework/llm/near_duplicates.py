@@ -12,12 +12,16 @@ by its hash, and keeps the earliest dart per coordinate. Texts agree in a
 coordinate with a probability equal to their similarity.
 
 Signatures are cut into bands, and texts that share a band are candidates. Each
-is held against one leader of the shared bucket, never against all others, and
-the similarity of the pair is computed exactly from the whole texts. The leader
-is the text that meets most others over all bands: the original of a family of
-edited copies, as it is closer to each copy than they are to one another.
-Buckets whose texts are then still in several groups go on with their next
-leader until a turn links nothing new.
+is first held against one leader of the shared bucket, and the similarity of the
+pair is computed exactly from the whole texts. The leader is the text that meets
+most others over all bands: the original of a family of edited copies, as it is
+closer to each copy than they are to one another.
+
+Texts of buckets that are then still in several groups, such as pages of one
+template, meet in a prefix-filtered join. With the units of weight of all texts
+in one order, rarest first, two near copies share one among their first few, and
+its places tell how much they can share at most. No pair that is similar enough
+is left out, and few others remain to be compared.
 """
 
 from __future__ import annotations
@@ -144,6 +148,54 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.mapInArrow(_similar(threshold), pairs.schema)
 
 
+def _weight_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, group_id, text_hash, cell): a row per unit of weight of each text."""
+    for batch in batches:
+        first = 0
+        for tokens in tokens_of(batch.column(2)):
+            words = tokens.per_text()
+            texts = [shingles(w, SHINGLE_WORDS) for w in words]
+            cells, owner = weight_cells(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]))
+            hashes = np.array([xxhash.xxh3_64_intdigest(w.tobytes()) for w in words], np.uint64).view(np.int64)
+            rows = pa.array(owner + first)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes[owner]), pa.array(cells.view(np.int64))],
+                ["node", "group_id", "text_hash", "cell"])
+            first += len(words)
+
+
+def possible_pairs(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, group_id, other_group): all pairs of ``nodes`` (node, group_id) of two groups that can be similar enough.
+
+    Texts of weights m <= n that are similar enough share at least
+    t / (1 + t) * (m + n). So their first common unit, in any order, has at least
+    that much of either text from its place on.
+    """
+    share = threshold / (1 + threshold)
+    units = stored(nodes.join(texts.withColumnRenamed("doc_id", "node"), "node").select("node", "group_id", "text")
+                   .mapInArrow(_weight_units, "node long, group_id long, text_hash long, cell long"), "weight-units")
+    uses = units.groupBy("cell").agg(F.count(F.lit(1)).alias("uses"))
+    # A set, as a row of the table may be there twice.
+    ordered = (split_join(units, uses, "cell").groupBy("node", "group_id", "text_hash")
+               .agg(F.sort_array(F.collect_set(F.struct("uses", "cell"))).alias("units")))
+    weight = F.size("units")
+    reach = F.floor(weight * (1 - threshold) + 1e-6).cast("int") + 1
+    prefixes = stored(ordered.select("node", "group_id", weight.alias("weight"),
+                                     F.posexplode(F.slice("units", F.lit(1), reach)).alias("at", "unit"))
+                      .where("unit.uses > 1")
+                      .select("node", "group_id", "weight", (F.col("weight") - F.col("at")).alias("left"),
+                              F.col("unit.cell").alias("cell")), "prefixes")
+    # The lighter text of a pair needs a shorter prefix.
+    lighter = prefixes.where(F.col("left") >= 2 * share * F.col("weight") - 1e-6)
+    heavier = prefixes.select("cell", *[F.col(c).alias(f"{c}_b") for c in ("node", "group_id", "weight", "left")])
+    return (split_join(lighter, heavier, "cell")
+            .where((F.col("group_id") != F.col("group_id_b"))
+                   & (F.struct("weight", "node") < F.struct(F.col("weight_b").alias("weight"), F.col("node_b").alias("node")))
+                   & (F.least("left", "left_b") >= share * (F.col("weight") + F.col("weight_b")) - 1e-6))
+            .select(F.col("node").alias("a"), F.col("node_b").alias("b"), "group_id", F.col("group_id_b").alias("other_group"))
+            .distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
                           band_rows: int = BAND_ROWS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id and group_id, the smallest doc_id of its group.
@@ -160,17 +212,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, bands:
     distinct = stored(sketches.where("text_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("text_key")
                       .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "distinct-texts")
     members = _ranked_members(distinct.select("node", F.explode("bands").alias("bucket")))
-    groups = None
-    while True:
-        members = stored(_open_buckets(members, groups), "buckets")
-        pairs = (members.where("group_id <> leader_group")
-                 .select(F.col("node").alias("a"), F.col("leader").alias("b"), "group_id", "leader_group").distinct())
-        found = stored(verified(stored(pairs, "pairs"), docs, threshold), "links")
-        if groups is not None and found.isEmpty():
-            break
-        # Groups found so far count as one node each, so later turns work on their few new links alone.
-        merged = connected_groups(found.select(F.col("group_id").alias("a"), F.col("leader_group").alias("b")))
-        groups = merged if groups is None else stored(regrouped(groups, merged), "groups")
+    members = stored(_led_buckets(members), "buckets")
+    pairs = members.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    groups = stored(connected_groups(verified(stored(pairs, "pairs"), docs, threshold)), "groups")
+    pairs = possible_pairs(stored(_mixed_nodes(members, groups), "mixed-nodes"), docs, threshold)
+    found = verified(stored(pairs, "more-pairs"), docs, threshold)
+    # Groups found so far count as one node each.
+    merged = connected_groups(found.select(F.col("group_id").alias("a"), F.col("other_group").alias("b")))
+    groups = stored(regrouped(groups, merged), "all-groups")
 
     named = distinct.select("text_key", "node").join(groups, "node", "left")
     named = stored(named.select("text_key", F.coalesce("group_id", "node").alias("group_id")), "named-texts")
@@ -185,16 +234,16 @@ def _ranked_members(members: DataFrame) -> DataFrame:
     return members.select("bucket", "node").join(members.groupBy("node").agg(F.sum("size").alias("met")), "node")
 
 
-def _open_buckets(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The members of buckets whose nodes are in several groups, each with its bucket's next leader, which leaves."""
-    members = members.select("bucket", "node", "met")
-    if groups is None:
-        members = members.withColumn("group_id", F.col("node"))
-    else:
-        members = members.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
-    first = F.struct("met", "node")
-    leaders = (members.groupBy("bucket")
-               .agg(F.max_by("node", first).alias("leader"), F.max_by("group_id", first).alias("leader_group"),
-                    F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-               .where("low < high").select("bucket", "leader", "leader_group"))
-    return split_join(members, leaders, "bucket").where("node <> leader")
+def _led_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, node, leader): the members of each bucket but for its leader."""
+    leaders = members.groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("leader"))
+    return split_join(members.select("bucket", "node"), leaders, "bucket").where("node <> leader")
+
+
+def _mixed_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, group_id) of the nodes that share a bucket with nodes of other groups, leaders aside."""
+    members = (members.select("bucket", "node").join(groups, "node", "left")
+               .select("bucket", "node", F.coalesce("group_id", "node").alias("group_id")))
+    mixed_buckets = (members.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+                     .where("low < high").select("bucket"))
+    return split_join(members, mixed_buckets, "bucket").select("node", "group_id").distinct()

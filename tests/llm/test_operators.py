@@ -71,6 +71,18 @@ def test_near_duplicates(spark, odd_texts):
     assert all(groups[i] == i for i in range(13)) and (groups[15], groups[16]) == (13, 14)
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Pages share 300 words, which makes them 0.79 alike; the two of a pair also share a few of their own, and are 0.82 alike.
+    template, pages = prose(300), []
+    for i in range(150):
+        own = [f"p{i}w{j}" for j in range(40)]
+        pages.append((i, f"{template} {' '.join(own)}"))
+        if i % 10 == 0:
+            pages.append((1000 + i, f"{template} {' '.join(own[:6])} {' '.join(f'q{i}w{j}' for j in range(34))}"))
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame(spark, pages)).collect()}
+    assert groups == {i: i % 1000 for i, _ in pages}
+
+
 def test_dart_signatures_agree_as_often_as_texts_are_similar():
     import numpy as np
     rng = np.random.default_rng(1)
