@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.expressions import lower_ascii, word_triples
+from casework.llm.expressions import following, lower_ascii, word_triples
 from casework.llm.store import split_join, stored
 
 WINDOW_WORDS = 10
@@ -39,19 +39,25 @@ def _windows(items: DataFrame) -> DataFrame:
             .select("item_id", F.slice("words", F.col("start") + 1, WINDOW_WORDS).alias("words")))
 
 
-def _shared_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _shared_shingles(docs: DataFrame, wanted: DataFrame, short: bool) -> DataFrame:
     """(doc_id, text_hash, n_words, at, shingle): places in documents whose shingle is wanted, and each document at -1.
 
-    Shingles are compared without regard to case, also beyond A-Z, which can only find more.
+    Shingles are compared without regard to case, also beyond A-Z, which can only find more. With ``short``,
+    single words and pairs of words are looked for too, as whole windows can be that short.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), match_words(F.upper("text")).alias("words"))
     # The first element stands for the document itself. Words stay behind: only hashes are dealt out.
-    marked = F.concat(F.array("text_hash"), word_triples(F.col("words")))
+    marked, at = F.concat(F.array("text_hash"), word_triples(F.col("words"))), F.col("at") - 1
+    if short:
+        n, triples = F.col("n_words"), F.greatest(F.col("n_words") - 2, F.lit(1))
+        pairs = F.zip_with("words", following(F.col("words")), lambda a, b: F.xxhash64(a, b))
+        marked = F.concat(marked, F.transform("words", lambda w: F.xxhash64(w)), pairs)
+        at = F.when(at < triples, at).when(at < triples + n, at - triples).otherwise(at - triples - n)
     return (docs.select("doc_id", "text_hash", F.size("words").alias("n_words"), marked.alias("marked"))
             # The plain form would test first whether the array is empty, and compute it once more for that.
             .select("doc_id", "text_hash", "n_words", F.posexplode_outer("marked").alias("at", "shingle"))
             .join(wanted.withColumn("wanted", F.lit(True)), "shingle", "left").where("at = 0 OR wanted")
-            .select("doc_id", "text_hash", "n_words", (F.col("at") - 1).alias("at"), "shingle"))
+            .select("doc_id", "text_hash", "n_words", at.alias("at"), "shingle"))
 
 
 def _benchmark_hits(docs: DataFrame, found: DataFrame, windows: DataFrame, places: DataFrame) -> DataFrame:
@@ -98,7 +104,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     places = stored(windows.select("window", folded.alias("folded"))
                     .select("window", F.posexplode(word_triples(F.col("folded"))).alias("offset", "shingle")), "window-shingles")
     wanted = stored(places.select("shingle").distinct().coalesce(8), "wanted-shingles")
-    found = stored(_shared_shingles(docs, wanted), "shared-shingles")
+    short = not windows.where("n < 3").isEmpty()
+    found = stored(_shared_shingles(docs, wanted, short), "shared-shingles")
     hits = stored(_benchmark_hits(docs, found, windows, places).distinct(), "hits")
     covered = F.array_distinct(F.flatten(F.collect_set(
         F.sequence("start", F.col("start") + F.col("n") - 1))))

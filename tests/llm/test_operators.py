@@ -48,6 +48,14 @@ def test_contamination(spark, odd_texts):
     assert sorted(tuple(r)[:6] for r in found.collect()) == sorted(reference.contamination(docs, known))
 
 
+def test_short_benchmark_items_inside_longer_texts(spark):
+    items = [(1, "Zebra"), (2, "blue whale"), (3, "one two three")]
+    docs = [(1, "a zebra and a ZEBRA"), (2, "the Blue, Whale sings to a blue zebra"), (3, "whale blue"), (4, "zebra"),
+            (5, "zebra blue"), (6, "so one two three"), (7, ""), (8, None), (9, "far from the blue whale")]
+    found = decontamination.contaminated_documents(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r)[:6] for r in found.collect()) == sorted(reference.contamination(docs, items))
+
+
 def test_text_measures(spark, odd_texts):
     docs = spark.createDataFrame([(i, t, None if i % 3 else "s") for i, t in odd_texts], "doc_id long, text string, source string")
     for r in host_rules.judge_documents(docs).collect():
