@@ -4,7 +4,8 @@ A document fails on its own when it is short or keeps repeating itself. Beyond
 that, hosts are judged by how often their documents break any rule: each rate is
 shrunk towards that of all hosts with a beta prior fitted to the rates
 themselves, so a host with few documents needs more evidence than a large one.
-Documents of hosts that mostly publish junk are not kept.
+The worse the host, the fewer symbols and repeated lines its documents may have;
+clean ones stay. Documents of hosts that mostly publish junk are not kept.
 
 Only DataFrame expressions are used, and texts never leave their row.
 """
@@ -19,7 +20,7 @@ from casework.llm.store import stored
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Symbols per hundred characters of words, and repeated lines per hundred words, that count as junk.
+#: Symbols per hundred characters of words, and repeated lines per hundred words, that a host without failures may have.
 MAX_SYMBOL_PERCENT = 10
 MAX_DUPLICATE_LINE_PERCENT = 10
 #: A host whose shrunk failure rate is at least this loses its documents.
@@ -77,21 +78,27 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.withColumn("rate", rate)
 
 
+def _junk(room: Column) -> Column:
+    """Whether a document has more symbols or repeated lines than the given part of the limits."""
+    return ((100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * room * F.col("word_chars"))
+            | (100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINE_PERCENT * room * F.col("n_words")))
+
+
 def judge_documents(docs: DataFrame, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Measures and verdict per row of ``docs`` (doc_id, text, source).
 
     base_failed: fewer than 50 words, or more than half of them repeated. kept:
-    not base_failed, and the host's shrunk rate is below ``max_host_rate``. A null
-    text has no words and fails; null is a host of its own. Repeated rows count
-    each. Other columns are not read.
+    not base_failed, no more symbols and repeated lines than the host's shrunk
+    rate leaves room for (the limits times one minus the rate), and that rate is
+    below ``max_host_rate``. A null text has no words and fails; null is a host of
+    its own. Repeated rows count each. Other columns are not read.
     """
     measures = text_measures(docs)
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    junk = ((100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars"))
-            | (100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINE_PERCENT * F.col("n_words")))
-    judged = stored(measures.withColumn("base_failed", base).withColumn("any_failed", base | junk), "judged-documents")
+    judged = stored(measures.withColumn("base_failed", base).withColumn("any_failed", base | _junk(F.lit(1))),
+                    "judged-documents")
     rates = stored(host_rates(judged).select("host", "rate"), "host-rates")
     return (judged.alias("d").join(rates.alias("h"), F.col("d.host").eqNullSafe(F.col("h.host")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.col("rate") < max_host_rate)).alias("kept"),
+                    (~F.col("base_failed") & ~_junk(1 - F.col("rate")) & (F.col("rate") < max_host_rate)).alias("kept"),
                     F.col("d.host").alias("host"), F.col("rate").alias("host_rate")))

@@ -70,6 +70,17 @@ def test_host_of_junk_loses_its_good_documents(spark):
     assert all(kept[i] for i in range(200)) and not any(kept[i] for i in range(200, 400))
 
 
+def test_symbols_are_judged_by_the_host(spark):
+    # A third of the documents of the mixed host are junk; both hosts have a document with 8 % symbols.
+    clean, some, junk = prose(60), prose(60), prose(60) + " " + "#*" * 60
+    some += " " + "#" * round(0.08 / 0.92 * len(some.replace(" ", "")))
+    rows = [(i, clean if i % 3 or i < 300 else junk, "good" if i < 300 else "mixed") for i in range(600)]
+    rows += [(600, some, "good"), (601, some, "mixed"), (602, junk, "good")]
+    kept = {r.doc_id: r.kept for r in host_rules.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: t == clean or i == 600 for i, t, _ in rows}
+
+
 def test_near_duplicates(spark, odd_texts):
     words = prose(200).split()
     copies = [(200 + i, " ".join(w if j != 9 * i else "changed" for j, w in enumerate(words))) for i in range(12)]
