@@ -6,24 +6,29 @@ ceil((k + 1) / w); always taking the released block with the earliest deadline
 keeps every source within one block of its target share at any time (Baruah et
 al., 1996).
 
-Weights are whole shares of a period, and the schedule repeats with the period.
-Only one period is worked out; the slot of any block then follows from its
-number, so the order of a corpus of any size is computed row by row.
+Weights are whole shares of a period so long that no corpus reaches the end of
+it, and rounding them never moves a block. The schedule is worked out for the
+blocks that there are, one entry for each; rows then look up the slot of theirs.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.store import stored
 
 #: Characters in a block.
 BLOCK_CHARACTERS = 100_000
-#: Slots in a period: weights are rounded to this fraction.
+#: Slots in a period of shares for schedules that repeat.
 PERIOD = 1_000
+#: Slots in the period of a mixture: weights are rounded to this fraction.
+MIXTURE_PERIOD = 10 ** 12
 #: Weights are the volumes to this power when none are given: large sources give way to small ones.
 TEMPERATURE = 0.7
 
@@ -43,24 +48,35 @@ def whole_shares(weights: dict, period: int = PERIOD) -> dict:
     return shares
 
 
-def pfair_slots(shares: dict) -> dict:
-    """The slots of each source's blocks in one period, by earliest deadline first."""
-    period = sum(shares.values())
+def pfair_slots(shares: dict, blocks: dict | None = None) -> dict:
+    """The slots of each source's ``blocks`` (those of one period if not given), by earliest deadline first."""
+    period, blocks = sum(shares.values()), blocks or shares
     names = sorted(shares, key=str)
-    slots: dict = {s: [] for s in names}
+    slots: dict = {s: array("q") for s in names}
     waiting = [(0, i, 0) for i in range(len(names))]  # release, source, block
     ready: list = []
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])  # slots of sources that are used up stay empty
         while waiting and waiting[0][0] <= slot:
             _, i, k = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(k + 1) * period // shares[names[i]]), i, k))
         _, i, k = heapq.heappop(ready)
         slots[names[i]].append(slot)
-        if k + 1 < shares[names[i]]:
+        slot += 1
+        if k + 1 < blocks[names[i]]:
             heapq.heappush(waiting, ((k + 1) * period // shares[names[i]], i, k + 1))
     return slots
 
 
+def _schedule(spark: SparkSession, slots: dict) -> DataFrame:
+    """(__source, __none, __block, slot) of all blocks."""
+    parts = [pa.table({"__source": pa.repeat(s or "", len(own)), "__none": pa.repeat(s is None, len(own)),
+                       "__block": np.arange(len(own)), "slot": np.frombuffer(own, np.int64)}) for s, own in slots.items()]
+    return stored(spark.createDataFrame(pa.concat_tables(parts)), "schedule")
+
+
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """``docs`` (doc_id, text, source, ...) in the order of the mixture, with the columns slot and place.
 
@@ -96,16 +112,13 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_characters:
         weights = {s: weights.get(s, min(weights.values())) for s in volumes}
     else:
         weights = {s: v ** TEMPERATURE for s, v in volumes.items()}
-    slots = pfair_slots(whole_shares(weights))
-    period = sum(map(len, slots.values()))
-    schedule = spark.createDataFrame([(s or "", s is None, v) for s, v in slots.items()],
-                                     "__source string, __none boolean, __slots array<long>")
+    blocks = {s: -(-v // block_characters) for s, v in volumes.items()}
+    schedule = _schedule(spark, pfair_slots(whole_shares(weights, MIXTURE_PERIOD), blocks))
 
     inside = Window.partitionBy(*key).orderBy("__order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     place = F.col("__before") + F.coalesce(F.sum("__size").over(inside), F.lit(0))
-    block, share = F.floor(F.col("place") / block_characters), F.size("__slots")
-    slot = F.floor(block / share) * period + F.get("__slots", (block % share).cast("int"))
     return (dealt.join(offsets, key).withColumn("place", place)
-            .join(F.broadcast(schedule), ["__source", "__none"])
-            .select(*rest, slot.alias("slot"), "place")
+            .withColumn("__block", F.floor(F.col("place") / block_characters))
+            .join(schedule, ["__source", "__none", "__block"])
+            .select(*rest, "slot", "place")
             .repartitionByRange("slot", "place", "doc_id").sortWithinPartitions("slot", "place", "doc_id"))

@@ -166,6 +166,23 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert abs(sum(len(r.text) * (1 if r.source else -1) for r in mixed if r.slot < 20)) < 1500
 
 
+def test_mixture_meets_uneven_targets_over_many_periods(spark):
+    # One large source beside many tiny ones, and weights that no period of a thousand slots can hold.
+    for weights, n in (({"large": 99.0} | {f"s{i:03}": 1 / 600 for i in range(600)}, 5), ({"a": 1.0, "b": 2 ** 0.5, "c": 0.0371}, 90)):
+        total = sum(weights.values())
+        sizes = {s: max(1, round(w / total * n * 1000)) for s, w in weights.items()}
+        docs = spark.createDataFrame([(i, "x" * 10, s) for s, k in sizes.items() for i in range(k)],
+                                     "doc_id long, text string, source string")
+        rows = mixing.mix_sources(docs, weights, block_characters=10).select("source", "slot").collect()
+        assert len(rows) == sum(sizes.values())
+        slots = {s: [] for s in weights}
+        for r in sorted(rows, key=lambda r: r.slot):
+            slots[r.source].append(r.slot)
+        for source, own in slots.items():
+            share = weights[source] / total
+            assert all(k / share - 1.001 < at < (k + 1) / share + 0.001 for k, at in enumerate(own))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string, n_chars int")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
