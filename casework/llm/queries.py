@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import (decontamination, host_rules, importance, language, line_dedup, mixing, near_duplicates,
-                          personal_data, toxicity, warc)
+from casework.llm import (decontamination, divergence, host_rules, importance, language, line_dedup, mixing,
+                          near_duplicates, nearest, personal_data, toxicity, warc)
 from casework.llm.store import small_batches
 from casework.session import fresh_folder, read_table
 
@@ -82,3 +82,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers per document."""
     return personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = nearest.usable_vectors(read_table(spark, root, "embeddings"))
+    return nearest.nearest_vectors(vectors.where("vec_id % 20 = 0"), nearest.build_index(vectors))
+
+
+def divergence_of_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the words each of them overuses."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
