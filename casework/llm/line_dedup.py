@@ -1,11 +1,11 @@
 """Lines that repeat across documents, found with levelled runs of line hashes.
 
 Each batch of documents becomes a run: a file set sorted by line hash that says
-in how many documents a line occurs and which of them has the largest id. Runs
-of one level are merged into one of the next as soon as there are enough of
-them, so a corpus that grows batch by batch keeps few runs and rewrites each
-entry only a logarithmic number of times. A batch is cleaned by a merge join of
-its lines with the runs.
+in how many documents a line occurs and which of them has the largest id. A
+merge join with the runs so far tells the batch's new lines from those already
+known. Runs of one level are merged into one of the next as soon as there are
+enough of them, so a corpus that grows batch by batch keeps few runs and
+rewrites each entry only a logarithmic number of times.
 
 A line counts by its key: the line without blanks at both ends and with A-Z
 lower-cased. Keys of 40 characters or more that occur in five documents or more
@@ -15,8 +15,8 @@ are boilerplate; they stay only in the document with the largest id.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.store import small_batches, split_join, stored
+from casework.session import fresh_folder
 
 MIN_CHARACTERS = 40
 MIN_DOCUMENTS = 5
@@ -63,35 +64,67 @@ def document_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> Dat
     return docs.mapInArrow(_line_hashes(min_characters), "doc_id long, line long, line_rest long")
 
 
+RUN_SCHEMA = "line long, line_rest long, n_docs long, last_doc long, is_new boolean"
+STATE_SCHEMA = "level int, path string, batches array<string>"
+_LINE = ["line", "line_rest"]
+
+
 class LineRuns:
-    """Levelled runs of line counts: (line, line_rest, n_docs, last_doc), each sorted by line."""
+    """Levelled runs of line counts in a folder: (line, line_rest, n_docs, last_doc, is_new), each sorted by line.
+
+    Every change ends with a new list of the runs in use. A change that fails
+    leaves the former list in force, and a batch that is already listed is not
+    added again, so a job can be repeated and later jobs can go on from the folder.
+    """
 
-    def __init__(self, spark: SparkSession, runs_per_level: int = RUNS_PER_LEVEL):
+    def __init__(self, spark: SparkSession, folder: str, runs_per_level: int = RUNS_PER_LEVEL):
         self.spark = spark
+        self.folder = folder.rstrip("/")
         self.runs_per_level = runs_per_level
-        self.levels: list[list[DataFrame]] = [[]]
-
-    def add(self, lines: DataFrame) -> None:
-        """Take in the lines of one batch of documents, and compact every level that is full."""
-        run = lines.groupBy("line", "line_rest").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        self.levels[0].append(stored(run.sortWithinPartitions("line"), "line-run"))
-        for level, runs in enumerate(self.levels):
-            if len(runs) >= self.runs_per_level:
-                if level + 1 == len(self.levels):
-                    self.levels.append([])
-                self.levels[level + 1].append(stored(_merged(runs).sortWithinPartitions("line"), "line-run"))
-                self.levels[level] = []
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/state-*/_SUCCESS")
+        states = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        self.version = max((int(s.getPath().getParent().getName().split("-")[1]) for s in states), default=0)
+        self.runs = [tuple(row) for row in self._state(self.version).collect()] if self.version else []
+
+    def _state(self, version: int) -> DataFrame:
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.folder}/state-{version:08d}")
+
+    def _read(self, runs: list[tuple]) -> DataFrame:
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*[path for _, path, _ in runs])
+
+    def _write(self, run: DataFrame, level: int, batches: list[str]) -> tuple:
+        path = f"{self.folder}/run-{uuid.uuid4().hex}"
+        run.sortWithinPartitions(*_LINE).write.parquet(path)
+        return level, path, batches
+
+    def add(self, batch: str, lines: DataFrame) -> None:
+        """Take in the lines of one batch of documents, then merge every level that is full."""
+        if any(batch in batches for _, _, batches in self.runs):
+            return
+        counts = lines.groupBy(*_LINE).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        if self.runs:
+            known = self._read(self.runs).where("is_new").select(*_LINE, F.lit(False).alias("is_new"))
+            counts = counts.join(known.hint("merge"), _LINE, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+        else:
+            counts = counts.withColumn("is_new", F.lit(True))
+        runs = [*self.runs, self._write(counts, 0, [batch])]
+        level = 0
+        while len(full := [run for run in runs if run[0] == level]) >= self.runs_per_level:
+            merged = self._write(_merged(self._read(full)), level + 1, [b for run in full for b in run[2]])
+            runs = [run for run in runs if run[0] != level] + [merged]
+            level += 1
+        self.version += 1
+        self.spark.createDataFrame(runs, STATE_SCHEMA).coalesce(1).write.parquet(f"{self.folder}/state-{self.version:08d}")
+        self.runs = runs
 
     def counts(self) -> DataFrame:
         """Documents per line over all batches so far."""
-        return _merged([run for runs in self.levels for run in runs])
+        return _merged(self._read(self.runs))
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    if len(runs) == 1:
-        return runs[0]
-    return (reduce(DataFrame.unionByName, runs).groupBy("line", "line_rest")
-            .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
+def _merged(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_LINE).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"),
+                                    F.bool_or("is_new").alias("is_new"))
 
 
 def _without_lines(min_characters: int):
@@ -127,14 +160,15 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     three new ones replace columns of the same name.
     """
     lines = stored(document_lines(docs, min_characters), "document-lines")
-    runs = LineRuns(docs.sparkSession)
+    runs = LineRuns(docs.sparkSession, fresh_folder(docs.sparkSession, "line-runs"))
     for batch in range(batches):
-        runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+        runs.add(str(batch), lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     repeated = stored(runs.counts().where(F.col("n_docs") >= min_documents)
                       .select("line", F.col("line_rest").alias("rest"), "last_doc"), "repeated-lines")
     drops = (split_join(lines, repeated, "line").where("line_rest = rest AND NOT doc_id <=> last_doc")
              .groupBy("doc_id").agg(F.collect_set("line").alias("__drop")))
-    marked = small_batches(docs).join(stored(drops, "dropped-lines"), "doc_id", "left")
+    # The same join at every size: large corpora need it anyway, and small ones then cost in proportion.
+    marked = small_batches(docs).join(drops.hint("merge"), "doc_id", "left")
     clean = _without_lines(min_characters)(F.col("text").cast("binary"), F.col("__drop"))
     new = ["n_lines", "n_dropped", "kept_sha256"]
     return (marked.withColumn("__clean", clean)
