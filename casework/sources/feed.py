@@ -77,6 +77,12 @@ def latest_successful_pages(pages: DataFrame, slot=SLOT, cluster=None, with_body
     return best.select(*[F.col(c) if c in slot else F.col(f"__best.{c}").alias(c) for c in ok.columns])
 
 
+def fetch_counts(pages: DataFrame) -> DataFrame:
+    """One row: the number of pages with records, and of records in them; a repeated fetch counts once."""
+    return (latest_successful_pages(pages, with_body=False)
+            .agg(F.count_if(F.col("n") > 0).alias("pages"), F.coalesce(F.sum("n"), F.lit(0)).alias("records")))
+
+
 def walk_plan(latest: DataFrame) -> DataFrame:
     """Add what the walk keeps of each page to the latest successful pages.
 

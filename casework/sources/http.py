@@ -76,17 +76,18 @@ def month_window_table(spark: SparkSession, year: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class PageRequest:
-    """One page of one window: records with ``low <= created_date < high`` at an offset."""
+    """One page of one window: records with ``low <= created_date < high`` at an offset; without bounds, of all."""
 
     window_start: str
-    low: str
-    high: str
+    low: str | None
+    high: str | None
     offset: int
     limit: int
     order: str
 
-    def where(self) -> str:
-        return f"created_date >= '{self.low}' AND created_date < '{self.high}'"
+    def where(self) -> dict[str, str]:
+        """The filter parameter, none when there are no bounds."""
+        return {"$where": f"created_date >= '{self.low}' AND created_date < '{self.high}'"} if self.low else {}
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class HttpTransport:
 
     def fetch(self, page: PageRequest) -> tuple[int, str]:
         """One GET; returns (status, body). Network errors become status 599."""
-        params = {"$limit": page.limit, "$offset": page.offset, "$order": page.order, "$where": page.where()}
+        params = {"$limit": page.limit, "$offset": page.offset, "$order": page.order, **page.where()}
         url = f"{self.endpoint}?{urllib.parse.urlencode(params)}"
         request = urllib.request.Request(url, headers={"X-App-Token": self._token} if self._token else {})
         try:
@@ -155,6 +156,25 @@ class FileTransport:
         return 200, json.dumps(records[offset:offset + limit])
 
 
+def fetch_attempts(transport, page: PageRequest, attempts: int, delay: float):
+    """Yield (attempt, status, body) of each try until one succeeds; raise when none of ``attempts`` does."""
+    for attempt in range(1, attempts + 1):
+        status, text = transport.fetch(page)
+        yield attempt, status, text
+        if status == 200:
+            return
+        log.warning("window %s offset %d: attempt %d of %d failed with status %d",
+                    page.window_start, page.offset, attempt, attempts, status)
+        time.sleep(delay * attempt)
+    raise RuntimeError(f"window {page.window_start} offset {page.offset}: all {attempts} attempts failed")
+
+
+def http_transport(options: dict[str, str]) -> HttpTransport:
+    """The live feed; the token comes from the ``token`` option or the environment variable named by ``token_env``."""
+    token = options.get("token") or os.environ.get(options.get("token_env", ""), None)
+    return HttpTransport(options["endpoint"], token, float(options.get("timeout_seconds", "60")))
+
+
 #: Rows per window when no ``row_cap`` is asked for: all of them.
 NO_CAP = 1 << 62
 
@@ -202,8 +222,7 @@ class FeedReader(DataSourceReader):
         if o.get("transport", "http") == "files":
             return FileTransport(o["files_root"], json.loads(o.get("fail", "{}")),
                                  int(o["most"]) if "most" in o else None)
-        token = o.get("token") or os.environ.get(o.get("token_env", ""), None)
-        return HttpTransport(o["endpoint"], token, float(o.get("timeout_seconds", "60")))
+        return http_transport(o)
 
     def read(self, partition: WindowPartition):
         """Fetch one window page by page; every attempt is yielded as a page row."""
@@ -220,22 +239,12 @@ class FeedReader(DataSourceReader):
         high = min(partition.end, self.high) if self.high else partition.end
         while offset < row_cap:
             page = PageRequest(partition.start, low, high, offset, page_size, order)
-            body = None
-            for attempt in range(1, attempts + 1):
-                status, text = transport.fetch(page)
+            for attempt, status, text in fetch_attempts(transport, page, attempts, delay):
                 page_id = (run_id << 32) | (partition.index << 24) | (page_no << 8) | attempt
                 yield (page_id, run_id, partition.start, window_end_text, offset, page_size, row_cap,
                        dt.datetime.now(dt.timezone.utc), status, text)
-                if status == 200:
-                    body = text
-                    break
-                log.warning("window %s offset %d: attempt %d of %d failed with status %d",
-                            partition.start, offset, attempt, attempts, status)
-                time.sleep(delay * attempt)
-            if body is None:
-                raise RuntimeError(f"window {partition.start} offset {offset}: all {attempts} attempts failed")
             # A server may return fewer records than asked for; only an empty page ends the window.
-            received = len(json.loads(body))
+            received = len(json.loads(text))
             if not received:
                 break
             offset += received
