@@ -10,17 +10,19 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework import sinks
-from casework.operators import (analyses, cleaning, history, model, periods, places, quality, reports, resolution, trends,
-                                versions)
-from casework.plans import daily, merge, suite
-from casework.plans.curate import curate_and_load
+from casework.operators import (analyses, cleaning, excess, forecast, history, locate, model, periods, places, quality,
+                                reports, resolution, survival, trends, versions)
+from casework.plans import daily, merge, publish, suite
+from casework.plans.curate import curate_and_load, split_tables
 from casework.schema import (
     CASE_DETAILS_COLUMNS,
     CLEAN_SCHEMA,
@@ -32,12 +34,9 @@ from casework.schema import (
     RECORD_SCHEMA,
 )
 from casework.session import checkpoint_root, fresh_folder, read_raw, read_table
-from casework.sources import feed
+from casework.sources import bootstrap, feed
 from casework.sources import raw as raw_source
 
-log = logging.getLogger(__name__)
-
-
 def _cd(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "case_details")
 
@@ -210,8 +209,10 @@ def curated_key_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All raw-row checks in one pass, as (check, n) rows."""
-    return quality.quality_report(read_raw(spark, root))
+    """All raw-row checks in one pass, as (check, n) rows; kept under the date of the run."""
+    path = f"{fresh_folder(spark, 'quality')}/run_date={dt.date.today().isoformat()}"
+    quality.quality_report(read_raw(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
@@ -423,10 +424,10 @@ def read_raw_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame
     return raw_source.read_raw_year(read_raw(spark, root), year)
 
 
-def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Replace a raw snapshot folder; returns it read back."""
+def write_snapshot(spark: SparkSession, root: str, n_files: int = 32) -> DataFrame:
+    """Replace a raw snapshot folder by ``n_files`` even files; returns it read back."""
     out = fresh_folder(spark, "snapshot")
-    sinks.write_snapshot(read_raw(spark, root), out)
+    sinks.write_snapshot(read_raw(spark, root), out, n_files)
     return spark.read.schema(RAW_SCHEMA).parquet(out)
 
 
@@ -476,11 +477,17 @@ def bootstrap_fetch(spark: SparkSession, root: str, n: int = 1_000_000) -> DataF
     checkpoint_root(spark)
     out = fresh_folder(spark, "bootstrap")
     pages = _pages(spark, root)
-    sinks.write_snapshot(feed.bootstrap_records(pages, n), out)
-    written = spark.read.schema(RECORD_SCHEMA).parquet(out)
-    log.info("bootstrap read %d pages and kept %d rows",
-             feed.latest_successful_pages(pages, with_body=False).count(), written.count())
-    return written
+    sinks.write_snapshot(feed.bootstrap_records(pages, n), f"{out}/records")
+    feed.fetch_counts(pages).write.parquet(f"{out}/counts")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
+
+
+def live_bootstrap(spark: SparkSession, **feed_options) -> DataFrame:
+    """First load of the whole live feed: lands its pages and their counts; returns the records."""
+    out = fresh_folder(spark, "live-bootstrap")
+    pages = bootstrap.land_whole_feed(spark, f"{out}/pages", **feed_options)
+    feed.fetch_counts(pages).write.parquet(f"{out}/counts")
+    return feed.decode_records(pages).select(*RECORD_SCHEMA.fieldNames())
 
 
 def fetch_year_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -588,3 +595,45 @@ def request_history(spark: SparkSession, root: str) -> DataFrame:
     path = f"{fresh_folder(spark, 'history')}/states"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def locate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Missing boroughs and ZIP codes, taken from the nearest located request."""
+    return locate.locate_requests(_loc(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected monthly requests per complaint type for the first half of 2025."""
+    return forecast.demand_forecast(_cd(spark, root), _cmp(spark, root))
+
+
+def closing_time_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of requests still open after any number of hours, per agency; the medians are stored beside it."""
+    out = fresh_folder(spark, "closing-times")
+    survival.closing_time_survival(_cd(spark, root), _cmp(spark, root)).write.parquet(f"{out}/survival")
+    curve = spark.read.parquet(f"{out}/survival")
+    survival.median_closing_time(curve).write.parquet(f"{out}/medians")
+    return curve
+
+
+def significant_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Places where a complaint type is more frequent than chance explains."""
+    return excess.significant_hotspots(_loc(spark, root), _cmp(spark, root))
+
+
+def atomic_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the curated snapshot, then newly curated raw rows; returns the requests of both versions."""
+    store = publish.VersionStore(spark, f"{fresh_folder(spark, 'published')}/tables")
+    store.publish(_curated(spark, root), "snapshot")
+    run = curate_and_load(spark, read_raw(spark, root), fresh_folder(spark, "curation"))
+    store.publish(split_tables(spark.read.schema(CLEAN_SCHEMA).parquet(run.wide)), "curation")
+    current = store.current()
+    versions_read = []
+    for version in range(1, current + 1):
+        tables = store.read(version)
+        versions_read.append(
+            tables["case_details"].select(KEY, "status", "closed_date")
+            .join(tables["case_location"].select(KEY, "borough"), KEY).join(tables["case_complaint"].select(KEY, "agency"), KEY)
+            .select(F.lit(version).cast("long").alias("version"), KEY, F.lit(version == current).alias("is_current"),
+                    "status", "closed_date", "borough", "agency"))
+    return reduce(DataFrame.unionByName, versions_read)

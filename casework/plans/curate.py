@@ -12,12 +12,13 @@ One run reads raw once and writes:
   blocks the load.
 * ``case_details``, ``case_location``, ``case_complaint``: the splits,
   partitioned by creation month with only the months present replaced.
-* optionally catalog tables, appended (created, optionally bucketed, when absent).
+* optionally catalog tables, appended or replaced (created, optionally bucketed, when absent).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from casework.schema import (
     RAW_FIELDS,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class CurationRun:
@@ -44,7 +47,7 @@ class CurationRun:
     root: str
     wide: str
     tables: dict[str, str]
-    report: str
+    report: str | None
     catalog_tables: list[str] = field(default_factory=list)
     rows_written: dict[str, int] = field(default_factory=dict)
 
@@ -78,8 +81,13 @@ def curate_with_checks(raw: DataFrame) -> DataFrame:
 
 
 def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt.date | None = None,
-                    catalog_database: str | None = None, buckets: int | None = None) -> CurationRun:
-    """Run the whole curation of ``raw`` into ``root`` and return where everything went."""
+                    catalog_database: str | None = None, buckets: int | None = None,
+                    replace_catalog: bool = False) -> CurationRun:
+    """Run the whole curation of ``raw`` into ``root`` and return where everything went.
+
+    Catalog tables get the rows appended; with ``replace_catalog`` they hold
+    these rows alone, for runs that curate all history or may be repeated.
+    """
     run_date = run_date or dt.date.today()
     wide_path = f"{root.rstrip('/')}/wide"
     sinks.write_snapshot(curate_with_checks(raw), wide_path)
@@ -92,10 +100,14 @@ def curate_and_load(spark: SparkSession, raw: DataFrame, root: str, run_date: dt
     if catalog_database:
         for name, df in tables.items():
             qualified = f"{catalog_database}.{name}"
-            sinks.append_table(df, qualified, buckets=buckets)
+            sinks.append_table(df, qualified, buckets=buckets, replace=replace_catalog)
             loaded.append(qualified)
-    # The report comes after the load, which it must never block.
-    report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
+    # The report comes after the load, which it must never block or undo.
+    report = None
+    try:
+        report = write_quality_report(spark.read.parquet(wide_path), root, run_date)
+    except Exception:
+        log.exception("the tables are loaded, but their quality report failed")
     # A Parquet row count is answered from file footers, without reading the data.
     return CurationRun(root=root, wide=wide_path, tables=paths, report=report, catalog_tables=loaded,
                        rows_written={"wide": wide.count()})

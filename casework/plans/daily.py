@@ -1,8 +1,9 @@
 """The scheduled daily run: land the year's feed pages, then curate and load the three tables.
 
 Each step is retried a bounded number of times with a pause, as a scheduler
-would; steps are idempotent (landing writes a new batch folder once, curation
-rewrites only the months it holds), so a retry after a partial failure is safe.
+would. A repeated landing may store rows twice, but curation keeps one row per
+request, and it replaces the tables it loads, so a repeated step or day leaves
+the same tables.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, raw_folder: str, curate
     with_retries(lambda: land_pages(pages, raw_folder), "land", attempts, pause_seconds)
     raw = spark.read.schema(RAW_SCHEMA).parquet(raw_folder)
     return with_retries(
-        lambda: curate_and_load(spark, raw, curated_root, run_date=run_date, catalog_database=catalog_database),
+        lambda: curate_and_load(spark, raw, curated_root, run_date=run_date, catalog_database=catalog_database,
+                                replace_catalog=True),
         "curate", attempts, pause_seconds)
 
 

@@ -104,15 +104,16 @@ def write_slices(wide: DataFrame, tables: dict[str, list[str]], root: str) -> di
 
 
 def append_table(df: DataFrame, name: str, fmt: str = "parquet", buckets: int | None = None,
-                 location: str | None = None) -> None:
+                 location: str | None = None, replace: bool = False) -> None:
     """Append to a catalog table, creating it (optionally bucketed on the key) when absent.
 
     An existing table keeps its own layout: rows are inserted in the table's
-    column order and bucketed the way the table was created.
+    column order and bucketed the way the table was created. With ``replace``
+    the table then holds these rows alone.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        df.select(*spark.table(name).columns).write.insertInto(name)
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=replace)
         return
     writer = df.write.format(fmt).mode("append")
     if buckets:
