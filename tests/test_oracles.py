@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from casework import jobs
-from casework.operators import analyses, cleaning, history, places, quality, reports, resolution, trends, versions
+from casework.operators import (analyses, cleaning, excess, history, locate, places, quality, reports, resolution, survival,
+                                trends, versions)
 from casework import sinks
 from casework.plans import merge
 from casework.sources import feed
@@ -14,6 +15,9 @@ from tests.compare import assert_same
 from tests.conftest import table_folder
 
 CASES = {
+    "locate_requests": locate.LOCATE_REQUESTS_SQL,
+    "closing_time_survival": survival.CLOSING_TIME_SURVIVAL_SQL,
+    "significant_hotspots": excess.SIGNIFICANT_HOTSPOTS_SQL,
     "complaints_by_borough": analyses.COMPLAINTS_BY_BOROUGH_SQL,
     "borough_zip_codes": analyses.BOROUGH_ZIP_CODES_SQL,
     "top_complaint_types": analyses.TOP_COMPLAINT_TYPES_SQL,

@@ -21,15 +21,14 @@ def many_partitions(spark):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_matches_nearest_rank(spark, many_partitions, broadcast_rows):
+def test_matches_nearest_rank(spark, many_partitions):
     rng = random.Random(5)
     # Invented durations: one group holds most rows, ties and NULL groups included.
     rows = [("big", float(rng.randint(-5, 300))) for _ in range(3000)]
     rows += [(g, float(rng.randint(0, 50))) for g in ("a", "b", None) for _ in range(rng.randint(1, 40))]
     rows += [("one", 7.0), ("nulls", None), ("nulls", 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.q50, r.q90) for r in exact_quantiles(df, "g", "v", [50, 90], broadcast_rows).collect()}
+    got = {r.g: (r.n, r.q50, r.q90) for r in exact_quantiles(df, "g", "v", [50, 90]).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
