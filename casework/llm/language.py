@@ -8,7 +8,9 @@ one column per bucket, goes to every task, which scores whole batches in numpy.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,20 @@ BUCKETS = 1 << 15
 #: Documents per language that the model is learned from, about.
 TRAINING_DOCUMENTS = 4_000
 UNKNOWN = "und"
+#: N-grams of consecutive texts that are scored together.
+NGRAMS_AT_ONCE = 200_000
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+@cache
+def _not_letters() -> re.Pattern:
+    """Runs of other characters than letters; fractions, raised digits and the like are no letters."""
+    numerals = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+    return re.compile(rf"[\W_{numerals}]+")
 
 
 def letter_ngrams(text: str | None, buckets: int) -> np.ndarray:
     """Buckets of all pairs and triples of characters, other characters than letters counting as one blank."""
-    letters = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    letters = _not_letters().sub(" ", text.lower()).strip() if text else ""
     if not letters:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -36,6 +45,15 @@ def letter_ngrams(text: str | None, buckets: int) -> np.ndarray:
     return (mixed(np.concatenate([pairs, triples])) % np.uint64(buckets)).astype(np.int64)
 
 
+def log_likelihoods(texts: list[np.ndarray], log_probabilities: np.ndarray) -> np.ndarray:
+    """(text x language) for texts given as buckets of n-grams; each bucket of a text is looked up once."""
+    languages, buckets = log_probabilities.shape
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    used, n = np.unique(owner * buckets + np.concatenate([*texts, np.zeros(0, np.int64)]), return_counts=True)
+    owner, column = used // buckets, used % buckets
+    return np.stack([np.bincount(owner, log_probabilities[k, column] * n, len(texts)) for k in range(languages)], axis=1)
+
+
 def _counts(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -85,14 +103,24 @@ def identify_languages(docs: DataFrame, languages: list[str], log_probabilities:
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        table = matrix.value
-        found = [letter_ngrams(t, table.shape[1]) for t in texts.to_pylist()]
-        names, scores = [UNKNOWN] * len(found), [0.0] * len(found)
-        for i, ngrams in enumerate(found):
-            if len(ngrams) and len(languages):
-                total = table[:, ngrams].sum(axis=1, dtype=float)
-                best = int(total.argmax())
-                names[i], scores[i] = languages[best], float(1 / np.exp(total - total[best]).sum())
+        names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        held: dict[int, np.ndarray] = {}
+
+        def score() -> None:
+            total = log_likelihoods(list(held.values()), matrix.value)
+            best = total.argmax(axis=1)
+            chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            for i, language, sure in zip(held, best, chance):
+                names[i], scores[i] = languages[language], float(sure)
+            held.clear()
+
+        for i, text in enumerate(texts.to_pylist() if languages else ()):
+            if len(ngrams := letter_ngrams(text, matrix.value.shape[1])):
+                held[i] = ngrams
+            if sum(map(len, held.values())) > NGRAMS_AT_ONCE:
+                score()
+        if held:
+            score()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang_pred", "score"])
 

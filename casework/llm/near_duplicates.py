@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +106,13 @@ def band_hashes(signatures: np.ndarray, bands: int) -> np.ndarray:
     return out
 
 
+def _without_words(texts: pa.Array, full: list[int]) -> list[bytes | None]:
+    """UTF-8 of the texts, None for null ones and for those at the places ``full``."""
+    empty = np.ones(len(texts), bool)
+    empty[full] = False
+    return pc.if_else(pa.array(empty), texts.cast(pa.binary()), None).to_pylist()
+
+
 def _sketches(bands: int, band_rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +124,9 @@ def _sketches(bands: int, band_rows: int):
                                                     bands * band_rows), bands).view(np.int64)
                 for i, row in zip(full, found):
                     rows[i] = row
-            keys = [xxhash.xxh3_128_digest(w.tobytes()) if len(w) else None for w in words]
+            # Texts without words are equal only if all their characters are.
+            keys = [xxhash.xxh3_128_digest(w.tobytes()) if len(w) else None if text is None else b"no words" + xxhash.xxh3_128_digest(text)
+                    for w, text in zip(words, _without_words(batch.column(1), full))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(keys, pa.binary()), pa.array(rows, pa.list_(pa.int64()))],
                 ["doc_id", "text_key", "bands"])
@@ -185,24 +195,42 @@ def possible_pairs(nodes: DataFrame, texts: DataFrame, threshold: float) -> Data
                       .where("unit.uses > 1")
                       .select("node", "group_id", "weight", (F.col("weight") - F.col("at")).alias("left"),
                               F.col("unit.cell").alias("cell")), "prefixes")
+    prefixes = _beside_largest(prefixes)
     # The lighter text of a pair needs a shorter prefix.
     lighter = prefixes.where(F.col("left") >= 2 * share * F.col("weight") - 1e-6)
-    heavier = prefixes.select("cell", *[F.col(c).alias(f"{c}_b") for c in ("node", "group_id", "weight", "left")])
-    return (split_join(lighter, heavier, "cell")
-            .where((F.col("group_id") != F.col("group_id_b"))
-                   & (F.struct("weight", "node") < F.struct(F.col("weight_b").alias("weight"), F.col("node_b").alias("node")))
-                   & (F.least("left", "left_b") >= share * (F.col("weight") + F.col("weight_b")) - 1e-6))
-            .select(F.col("node").alias("a"), F.col("node_b").alias("b"), "group_id", F.col("group_id_b").alias("other_group"))
-            .distinct())
+    heavier = prefixes.select("cell", *[F.col(c).alias(f"{c}_b") for c in ("node", "group_id", "weight", "left", "in_largest")])
+
+    def met(some: DataFrame, others: DataFrame) -> DataFrame:
+        return (split_join(some, others, "cell")
+                .where((F.col("group_id") != F.col("group_id_b"))
+                       & (F.struct("weight", "node") < F.struct(F.col("weight_b").alias("weight"), F.col("node_b").alias("node")))
+                       & (F.least("left", "left_b") >= share * (F.col("weight") + F.col("weight_b")) - 1e-6))
+                .select(F.col("node").alias("a"), F.col("node_b").alias("b"), "group_id", F.col("group_id_b").alias("other_group")))
+
+    return met(lighter.where("NOT in_largest"), heavier).unionByName(
+        met(lighter.where("in_largest"), heavier.where("NOT in_largest_b"))).distinct()
+
+
+def _beside_largest(prefixes: DataFrame) -> DataFrame:
+    """``prefixes`` of cells that several groups share, with ``in_largest``: whether the row is of the cell's largest group.
+
+    Two rows of one group are never compared. With the largest group set apart, a
+    cell costs as much as its other rows times all, not the square of a group's size.
+    """
+    sizes = prefixes.groupBy("cell", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("cell").agg(F.max(F.struct("n", "group_id")).alias("most"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("cell", F.col("most.group_id").alias("largest")))
+    return stored(split_join(prefixes, largest, "cell").withColumn("in_largest", F.col("group_id") == F.col("largest"))
+                  .drop("largest"), "shared-prefixes")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS,
                           band_rows: int = BAND_ROWS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id and group_id, the smallest doc_id of its group.
 
-    A document without near copies is a group of its own, and so is one without
-    words (null, empty or only punctuation). Texts of fewer than five words
-    match only texts of the same words. Case and punctuation don't count. Rows
+    A document without near copies is a group of its own, and so is a null text.
+    Texts without words (empty or only punctuation) match only equal ones, texts
+    of fewer than five words only those of the same words. Case and punctuation don't count. Rows
     without a doc_id get a null group_id. Other columns of ``docs`` are not read.
     """
     docs = small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")))

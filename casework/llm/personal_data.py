@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Other ways to write them.
 _LOOSE = {
-    "email": re.compile(r"\b[a-z0-9._-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,63}){1,4}", re.I),
+    "email": re.compile(r"\b[a-z0-9._-]{1,64}(?: ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]{1,63}){1,4}"
+                        r"| at [a-z0-9-]{1,63}(?: dot [a-z0-9-]{1,63}){1,4})", re.I),
     "ip": re.compile(r"\b(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}\b", re.I),
     "card": re.compile(r"(?<![0-9.])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9.])"),
     "phone": re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
@@ -114,9 +117,12 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text or ""
             base = pattern_spans(text)
             found = [(k, s, e, True, votes(text, k, s, e, True)) for k, s, e in base]
+            starts = sorted(s for _, s, _ in base)
+            reached = list(accumulate((e for _, _, e in sorted(base, key=lambda span: span[1])), max))
             for kind, name in enumerate(KINDS):
                 for m in _LOOSE[name].finditer(text):
-                    if not any(s < m.end() and m.start() < e for _, s, e in base):
+                    before = bisect_left(starts, m.end())  # base spans that begin before this one ends
+                    if not before or reached[before - 1] <= m.start():
                         found.append((kind, *m.span(), False, votes(text, kind, *m.span(), False)))
             written = ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in base)
             counts = np.bincount([k for k, _, _ in base], minlength=4).tolist() if base else [0] * 4
