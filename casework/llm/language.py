@@ -26,20 +26,27 @@ UNKNOWN = "und"
 #: N-grams of consecutive texts that are scored together.
 NGRAMS_AT_ONCE = 200_000
 
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
 
 @cache
-def _not_letters() -> re.Pattern:
-    """Runs of other characters than letters; fractions, raised digits and the like are no letters."""
-    numerals = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-    return re.compile(rf"[\W_{numerals}]+")
+def _numerals() -> np.ndarray:
+    """Which characters count as parts of words but are neither letters nor digits: fractions, raised digits and the like."""
+    return np.array([c.isalnum() and not c.isalpha() for c in map(chr, range(sys.maxunicode + 1))])
 
 
 def letter_ngrams(text: str | None, buckets: int) -> np.ndarray:
     """Buckets of all pairs and triples of characters, other characters than letters counting as one blank."""
-    letters = _not_letters().sub(" ", text.lower()).strip() if text else ""
+    letters = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
     if not letters:
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    if not letters.isascii() and (numerals := _numerals()[codes]).any():
+        codes[numerals] = ord(" ")
+        blank = codes == ord(" ")
+        codes = codes[~(blank & np.roll(blank, 1)) | (np.arange(len(codes)) == 0)]
+        if len(codes) == 1:
+            return np.zeros(0, np.int64)
     pairs = codes[:-1] << np.uint64(21) | codes[1:]
     triples = pairs[:-1] << np.uint64(21) | codes[2:]
     return (mixed(np.concatenate([pairs, triples])) % np.uint64(buckets)).astype(np.int64)
@@ -114,11 +121,14 @@ def identify_languages(docs: DataFrame, languages: list[str], log_probabilities:
                 names[i], scores[i] = languages[language], float(sure)
             held.clear()
 
+        size = 0
         for i, text in enumerate(texts.to_pylist() if languages else ()):
             if len(ngrams := letter_ngrams(text, matrix.value.shape[1])):
                 held[i] = ngrams
-            if sum(map(len, held.values())) > NGRAMS_AT_ONCE:
+                size += len(ngrams)
+            if size > NGRAMS_AT_ONCE:
                 score()
+                size = 0
         if held:
             score()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
