@@ -4,6 +4,11 @@ Low-quality documents go, then lines that many documents share, then near copies
 but for one of each group, then documents with benchmark passages. What is left
 is put in the order of the source mixture. Each stage is written as Parquet
 before the next one reads it.
+
+Null texts are read as empty ones and stay null, repeated rows are documents of
+their own, an empty table stays empty, and columns beyond those of documents pass
+through, whatever their names; only the order of the mixture, in the columns slot
+and place, replaces columns of those names.
 """
 
 from __future__ import annotations
@@ -16,15 +21,30 @@ from casework.llm.store import stored
 from casework.session import read_table
 
 
+#: Columns that the stages read; others are set aside under names that no operator uses.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    return docs.withColumnsRenamed({c: f"__other_{c}" for c in docs.columns if c not in READ})
+
+
+def _brought_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumnsRenamed({f"__other_{c}": c for c in columns if c not in READ}).select(*columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by their importance as good text."""
-    return importance.resample(docs, read_table(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    drawn = importance.resample(_set_aside(docs), read_table(spark, sf_dir, "labels")).where("kept")
+    return _brought_back(drawn.drop("kept", "log_weight"), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents without lines that many of them share; n_chars follows the text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cleaned = line_dedup.drop_repeated_lines(_set_aside(docs)).drop("n_lines", "n_dropped", "kept_sha256")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _brought_back(cleaned, docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
