@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework import sinks
-from casework.operators import (analyses, cleaning, excess, forecast, history, locate, model, periods, places, quality,
-                                reports, resolution, survival, trends, versions)
+from casework.operators import (analyses, cleaning, excess, forecast, history, incidents, locate, model, periods, places,
+                                quality, reports, resolution, sketches, survival, trends, versions)
 from casework.plans import daily, merge, publish, suite
 from casework.plans.curate import curate_and_load, split_tables
 from casework.schema import (
@@ -621,6 +621,18 @@ def significant_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return excess.significant_hotspots(_loc(spark, root), _cmp(spark, root))
 
 
+def incident_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of one type that lie close together in space and time, grouped into incidents."""
+    return incidents.incident_clusters(_cd(spark, root), _loc(spark, root), _cmp(spark, root))
+
+
+def period_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily summaries per agency, then answer every month, quarter and year from them."""
+    path = f"{fresh_folder(spark, 'sketches')}/days"
+    sketches.store_summaries(sketches.daily_summaries(_cd(spark, root), _loc(spark, root), _cmp(spark, root)), path)
+    return sketches.period_sketches(sketches.read_summaries(spark, path))
+
+
 def atomic_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the curated snapshot, then newly curated raw rows; returns the requests of both versions."""
     store = publish.VersionStore(spark, f"{fresh_folder(spark, 'published')}/tables")

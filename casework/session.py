@@ -78,6 +78,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back.
+
+    Later steps read the files instead of computing ``df`` again, a lost
+    executor loses nothing, and the planner knows the table's true size.
+    """
+    path = f"{fresh_folder(df.sparkSession, purpose)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named table inside a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"

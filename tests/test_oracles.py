@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from casework import jobs
-from casework.operators import (analyses, cleaning, excess, history, locate, places, quality, reports, resolution, survival,
-                                trends, versions)
+from casework.operators import (analyses, cleaning, excess, history, incidents, locate, places, quality, reports, resolution,
+                                survival, trends, versions)
 from casework import sinks
 from casework.plans import merge
 from casework.sources import feed
@@ -16,6 +16,7 @@ from tests.conftest import table_folder
 
 CASES = {
     "locate_requests": locate.LOCATE_REQUESTS_SQL,
+    "incident_clusters": incidents.INCIDENT_CLUSTERS_SQL,
     "closing_time_survival": survival.CLOSING_TIME_SURVIVAL_SQL,
     "significant_hotspots": excess.SIGNIFICANT_HOTSPOTS_SQL,
     "complaints_by_borough": analyses.COMPLAINTS_BY_BOROUGH_SQL,
