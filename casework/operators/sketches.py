@@ -17,7 +17,7 @@ from casework.schema import KEY, MISSING_TEXT
 ADDRESS_REGISTERS = 14
 #: Size of a sketch of hours: ranks are off by about 0.4 % of all values.
 HOURS_KEPT = 800
-SUMMARY_SCHEMA = "agency string, n_requests bigint, n_closed bigint, addresses binary, hours binary, created_day date"
+SUMMARY_SCHEMA = "agency string, n_requests bigint, n_closed bigint, addresses binary, hours binary, created_day date, stored_at timestamp"
 
 
 def daily_summaries(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> DataFrame:
@@ -34,13 +34,15 @@ def daily_summaries(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> DataFrame:
 
 
 def store_summaries(summaries: DataFrame, path: str) -> None:
-    """Add summaries to the store at ``path``; of the days stored before, only those that occur here are replaced."""
-    (summaries.hint("rebalance", "created_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("created_day").parquet(path))
+    """Add summaries to the store at ``path``. Earlier files stay as they are; a day that was stored before now counts as given here."""
+    summaries.withColumn("stored_at", F.current_timestamp()).hint("rebalance").write.mode("append").parquet(path)
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    """The newest summaries of every stored day."""
+    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    newest = stored.groupBy("created_day").agg(F.max("stored_at").alias("stored_at"))
+    return stored.join(newest, ["created_day", "stored_at"], "left_semi").drop("stored_at")
 
 
 def period_sketches(summaries: DataFrame, periods: tuple[str, ...] = ("month", "quarter", "year")) -> DataFrame:

@@ -26,7 +26,8 @@ def test_periods_within_their_errors(spark):
                      rng.choice(["N/A", f"{rng.randint(1, 6000)} MAIN STREET"]), rng.choice("AAAAAAAB") if i > 50 else None))
     rows.append(("none closed", dt.datetime(2020, 1, 1), "Open", None, "N/A", "C"))
     path = f"{fresh_folder(spark, 'days')}/days"
-    for part in (rows[:1], [r for r in rows if r[1].day < 15], [r for r in rows if r[1].day >= 15]):
+    outdated = [(*r[:5], "Z") for r in rows[:300] if r[1].day < 15]
+    for part in (outdated, [r for r in rows if r[1].day < 15], [r for r in rows if r[1].day >= 15]):
         store_summaries(daily_summaries(*tables(spark, part)), path)
 
     exact = defaultdict(list)
