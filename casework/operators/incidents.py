@@ -39,6 +39,7 @@ def _cell(km: float) -> tuple[Column, Column]:
 def _in_blocks(df: DataFrame, km: float, reach: bool) -> DataFrame:
     """Place rows in blocks twice ``km`` wide; with ``reach``, in every block and day that holds neighbours of theirs."""
     margin = 1.001 * km / DEGREE_KM
+    # Joins of such rows name their method: Spark judges the size before the rows multiply, and could broadcast too many.
     widest = math.cos(math.radians(max(abs(b) for b in CITY_BOUNDS[:2])))
     for name, column, m in (("block_row", F.col("latitude"), margin), ("block_col", F.col("longitude"), margin / widest)):
         block = lambda c: F.floor(c / (2 * m))
@@ -69,7 +70,7 @@ def incident_clusters(cd: DataFrame, loc: DataFrame, cmp: DataFrame, km: float =
     few = cells.where("n <= 2").select(*CELL, F.explode(F.array_distinct(F.array("first", "last"))).alias("own")).select(*CELL, "own.*")
     around = _in_blocks(requests, km, reach=False).select(
         *BLOCK, F.col(KEY).alias("other"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("at").alias("other_at"))
-    neighbours = (_in_blocks(few, km, reach=True).join(around, BLOCK)
+    neighbours = (_in_blocks(few, km, reach=True).join(around.hint("merge"), BLOCK)
                   .where(_near(km) & (F.abs(F.col("at") - F.col("other_at")) <= span) & (F.col(KEY) != F.col("other")))
                   .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_near"), F.min("other").alias("neighbour")))
     judged = stored(few.join(neighbours, KEY), "judged")
@@ -83,7 +84,7 @@ def incident_clusters(cd: DataFrame, loc: DataFrame, cmp: DataFrame, km: float =
     beside = _in_blocks(places, km, reach=False).select(
         *BLOCK, F.col("node").alias("b"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
         F.col("since").alias("b_since"), F.col("until").alias("b_until"))
-    links = (_in_blocks(places, km, reach=True).withColumnRenamed("node", "a").join(beside, BLOCK)
+    links = (_in_blocks(places, km, reach=True).withColumnRenamed("node", "a").join(beside.hint("merge"), BLOCK)
              .where((F.col("a") < F.col("b")) & _near(km)
                     & (F.greatest(F.col("b_since") - F.col("until"), F.col("since") - F.col("b_until")) <= span))
              .select("a", "b"))

@@ -32,6 +32,7 @@ def address_variants(loc: DataFrame) -> DataFrame:
     """
     spellings = stored(loc.where((F.col(ADDRESS) != MISSING_TEXT) & (F.col(ZIP) != MISSING_TEXT))
                        .groupBy(ZIP, ADDRESS).agg(F.count(F.lit(1)).alias("n")), "spellings")
+    # Spark judges the size of these rows before they multiply, so the joins never broadcast them.
     left_out = (spellings.where(F.length(ADDRESS) > 0)
                 .withColumn("at", F.explode(F.sequence(F.lit(1), F.length(ADDRESS))))
                 .withColumn("char", F.expr(f"substring({ADDRESS}, at, 1)"))
@@ -39,13 +40,13 @@ def address_variants(loc: DataFrame) -> DataFrame:
                 .withColumn("rest", F.xxhash64(_without(ADDRESS))))  # a short key; the texts themselves are compared after the join
 
     one, other = (left_out.select(ZIP, "at", "rest", F.col(ADDRESS).alias(f"address_{s}"), F.col("n").alias(f"n_{s}")) for s in "ab")
-    replaced = one.join(other, [ZIP, "at", "rest"]).where((F.col("address_a") < F.col("address_b")) & (_without("address_a") == _without("address_b")))
+    replaced = one.join(other.hint("merge"), [ZIP, "at", "rest"]).where((F.col("address_a") < F.col("address_b")) & (_without("address_a") == _without("address_b")))
 
     # Leaving out either letter of a double one gives the same remainder; only the last counts.
     longer = (left_out.where(F.col("char") != F.expr(f"substring({ADDRESS}, at + 1, 1)"))
               .select(ZIP, "at", "rest", F.struct(ADDRESS, "n").alias("long")))
     shorter = spellings.select(ZIP, F.xxhash64(ADDRESS).alias("rest"), F.struct(ADDRESS, "n").alias("short"))
-    dropped = (longer.join(shorter, [ZIP, "rest"]).where(_without(f"long.{ADDRESS}") == F.col(f"short.{ADDRESS}"))
+    dropped = (longer.join(shorter.hint("merge"), [ZIP, "rest"]).where(_without(f"long.{ADDRESS}") == F.col(f"short.{ADDRESS}"))
                .select(ZIP, F.least("long", "short").alias("a"), F.greatest("long", "short").alias("b"))
                .select(ZIP, F.col(f"a.{ADDRESS}").alias("address_a"), F.col(f"b.{ADDRESS}").alias("address_b"),
                        F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")))
