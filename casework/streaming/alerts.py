@@ -31,6 +31,11 @@ FOUND = f"{KEY} string, at bigint, due bigint, status string, agency string"
 ALERTS = f"{KEY} string, alerted_at timestamp, due_date timestamp, status string, agency string"
 
 
+def _plain(value):
+    """Pandas turns whole numbers into fractions, and NULL into NaN, where a column holds NULLs."""
+    return (None if value != value else int(value)) if isinstance(value, float) else value
+
+
 def _rank(version: tuple) -> tuple:
     return tuple((value is not None, value) for value in version)
 
@@ -63,9 +68,8 @@ def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     else:
         landed: dict[int, tuple] = {}  # one version per landing, however many rows arrive
         for frame in frames:
-            frame = frame.astype(object).where(frame.notna(), None)
-            for at, updated, closed, status, due, agency in frame[["at", *VERSION]].itertuples(index=False):
-                version = (updated and int(updated), closed and int(closed), status, due and int(due), agency)
+            for at, *values in zip(*(frame[name].tolist() for name in ("at", *VERSION))):
+                version = tuple(_plain(value) for value in values)
                 landed[at] = max(landed.get(at, version), version, key=_rank)
         at, newest = first_overdue(newest, landed)
     state.update((*newest, at is not None))
