@@ -645,7 +645,8 @@ def atomic_publish(spark: SparkSession, root: str) -> DataFrame:
         tables = store.read(version)
         versions_read.append(
             tables["case_details"].select(KEY, "status", "closed_date")
-            .join(tables["case_location"].select(KEY, "borough"), KEY).join(tables["case_complaint"].select(KEY, "agency"), KEY)
+            .join(tables["case_location"].select(KEY, "borough").hint("merge"), KEY)
+            .join(tables["case_complaint"].select(KEY, "agency").hint("merge"), KEY)
             .select(F.lit(version).cast("long").alias("version"), KEY, F.lit(version == current).alias("is_current"),
                     "status", "closed_date", "borough", "agency"))
     return reduce(DataFrame.unionByName, versions_read)

@@ -27,7 +27,7 @@ from casework.schema import KEY, MISSING_TEXT, SETTLED_STATUSES
 
 def _join(left: DataFrame, right: DataFrame, left_cols, right_cols) -> DataFrame:
     """Inner join on the key after projecting each side to what the query needs."""
-    return left.select(KEY, *left_cols).join(right.select(KEY, *right_cols), KEY, "inner")
+    return left.select(KEY, *left_cols).join(right.select(KEY, *right_cols).hint("merge"), KEY, "inner")
 
 
 def complaints_by_borough(loc: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def significant_hotspots(loc: DataFrame, cmp: DataFrame, cells_per_degree: int =
     """
     index = lambda c: F.floor(F.col(c) * cells_per_degree).cast("long")
     counts = (in_city(loc).select(KEY, index("latitude").alias("lat_idx"), index("longitude").alias("lon_idx"))
-              .join(cmp.where("complaint_type IS NOT NULL").select(KEY, "complaint_type"), KEY)
+              .join(cmp.where("complaint_type IS NOT NULL").select(KEY, "complaint_type").hint("merge"), KEY)
               .groupBy("complaint_type", "lat_idx", "lon_idx").agg(F.count(F.lit(1)).alias("n")))
     cell = ["lat_idx", "lon_idx"]
     steps = F.array(*map(F.lit, (-1, 0, 1)))

@@ -44,7 +44,7 @@ def demand_forecast(cd: DataFrame, cmp: DataFrame, start: dt.date = dt.date(2025
     first = F.lit(start)
     t = (F.months_between(F.trunc("created_date", "month"), first) + 12 * years).cast("int")
     counts = (cd.where(F.col("created_date") < first.cast("timestamp")).select(KEY, t.alias("t"))
-              .join(cmp.select(KEY, "complaint_type"), KEY)
+              .join(cmp.select(KEY, "complaint_type").hint("merge"), KEY)
               .groupBy("complaint_type", "t").agg(F.count(F.lit(1)).alias("n")).checkpoint())
     recent = counts.where("t >= 0")
 

@@ -75,11 +75,11 @@ def reopened_requests(raw: DataFrame) -> DataFrame:
     v = versions(raw).withColumn("o", _order())
     closed = F.coalesce(F.col("status") == "Closed", F.lit(False))
     last_open = v.where(~closed).groupBy(KEY).agg(F.max("o").alias("last_open"))
-    first_closed = (v.where(closed).join(last_open, KEY, "inner").where(F.col("o") < F.col("last_open"))
+    first_closed = (v.where(closed).join(last_open.hint("merge"), KEY, "inner").where(F.col("o") < F.col("last_open"))
                     .groupBy(KEY).agg(F.min("o").alias("c")))
-    reopen = (v.where(~closed).join(first_closed, KEY, "inner").where(F.col("o") > F.col("c"))
+    reopen = (v.where(~closed).join(first_closed.hint("merge"), KEY, "inner").where(F.col("o") > F.col("c"))
               .groupBy(KEY).agg(F.min("o").alias("r")))
-    return first_closed.join(reopen, KEY, "inner").select(
+    return first_closed.join(reopen.hint("merge"), KEY, "inner").select(
         KEY, F.col("c.updated").alias("closed_at"), F.col("r.updated").alias("reopened_at"))
 
 
@@ -99,8 +99,8 @@ def reopen_rate_by_type(raw: DataFrame) -> DataFrame:
     """
     closed_keys = versions(raw).where(F.col("status") == "Closed").select(KEY).distinct()
     reopened = reopened_requests(raw).select(KEY, F.lit(1).alias("again"))
-    return (closed_keys.join(_newest(raw, "complaint_type"), KEY, "inner")
-            .join(reopened, KEY, "left")
+    return (closed_keys.join(_newest(raw, "complaint_type").hint("merge"), KEY, "inner")
+            .join(reopened.hint("merge"), KEY, "left")
             .groupBy("complaint_type")
             .agg(F.count(F.lit(1)).alias("n_closed"), F.count("again").alias("n_reopened"))
             .withColumn("reopen_pct", F.col("n_reopened") * 100 / F.col("n_closed")))
@@ -116,7 +116,7 @@ def first_response_hours_by_agency(raw: DataFrame) -> DataFrame:
     acted = (versions(raw).where(F.col("status").isNotNull() & (F.col("status") != "Open"))
              .groupBy(KEY).agg(F.min(_order()).alias("first")))
     newest = _newest(raw, "agency", "created_date").withColumn("created", strict_timestamp("created_date"))
-    return (acted.join(newest, KEY, "inner").where(F.col("created").isNotNull())
+    return (acted.join(newest.hint("merge"), KEY, "inner").where(F.col("created").isNotNull())
             .groupBy("agency")
             .agg(F.count(F.lit(1)).alias("n_requests"), mean_hours(F.col("created"), F.col("first.updated")).alias("avg_hours")))
 

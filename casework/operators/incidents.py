@@ -59,8 +59,8 @@ def incident_clusters(cd: DataFrame, loc: DataFrame, cmp: DataFrame, km: float =
     span = hours * 3_600_000_000
     requests = stored(
         in_city(loc).select(KEY, "latitude", "longitude")
-        .join(cmp.where("complaint_type IS NOT NULL").select(KEY, "complaint_type"), KEY)
-        .join(cd.where("created_date IS NOT NULL").select(KEY, F.unix_micros("created_date").alias("at")), KEY)
+        .join(cmp.where("complaint_type IS NOT NULL").select(KEY, "complaint_type").hint("merge"), KEY)
+        .join(cd.where("created_date IS NOT NULL").select(KEY, F.unix_micros("created_date").alias("at")).hint("merge"), KEY)
         .select("*", *_cell(km), F.floor(F.col("at") / span).alias("day")), "located")
     request = F.struct(KEY, "latitude", "longitude", "at")
     cells = stored(requests.groupBy(*CELL).agg(F.count(F.lit(1)).alias("n"), F.min(request).alias("first"), F.max(request).alias("last")), "cells")

@@ -42,8 +42,8 @@ def approx_distinct_zips(loc: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def _addressed(loc: DataFrame, cmp: DataFrame, cd: DataFrame) -> DataFrame:
     joined = (loc.select(KEY, "incident_address", "incident_zip")
-              .join(cmp.select(KEY, "complaint_type"), KEY, "inner")
-              .join(cd.select(KEY, "created_date"), KEY, "inner"))
+              .join(cmp.select(KEY, "complaint_type").hint("merge"), KEY, "inner")
+              .join(cd.select(KEY, "created_date").hint("merge"), KEY, "inner"))
     return joined.where((F.col("incident_address") != MISSING_TEXT) & (F.col("incident_zip") != MISSING_TEXT)
                         & F.col("complaint_type").isNotNull() & F.col("created_date").isNotNull())
 

@@ -22,8 +22,8 @@ def _closed(cd: DataFrame) -> DataFrame:
 
 def borough_response_gap(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> DataFrame:
     """Mean hours to close per borough and complaint type, against the mean of the type in the whole city."""
-    groups = (_closed(cd).select(KEY, "hours").join(cmp.select(KEY, "complaint_type"), KEY)
-              .join(loc.select(KEY, "borough"), KEY)
+    groups = (_closed(cd).select(KEY, "hours").join(cmp.select(KEY, "complaint_type").hint("merge"), KEY)
+              .join(loc.select(KEY, "borough").hint("merge"), KEY)
               .groupBy("borough", "complaint_type").agg(F.count(F.lit(1)).alias("n_closed"), F.sum("hours").alias("total")))
     city = Window.partitionBy("complaint_type")
     return (groups.select("borough", "complaint_type", "n_closed", (F.col("total") / F.col("n_closed")).alias("avg_hours"),
@@ -38,7 +38,7 @@ def channel_resolution_time(cd: DataFrame, cmp: DataFrame) -> DataFrame:
     median sees one row per distinct value, however large the agency is.
     """
     group = ["open_data_channel_type", "agency"]
-    counts = _closed(cd).join(cmp, KEY).groupBy(*group, "hours").agg(F.count(F.lit(1)).alias("n"))
+    counts = _closed(cd).join(cmp.hint("merge"), KEY).groupBy(*group, "hours").agg(F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy(*group)
     counts = (counts.withColumn("so_far", F.sum("n").over(own.orderBy("hours")))
               .withColumn("all", F.sum("n").over(own)))
@@ -57,8 +57,8 @@ def duplicate_report_share(cd: DataFrame, loc: DataFrame, cmp: DataFrame, minute
     """
     span = minutes * 60_000_000
     place = ["complaint_type", "incident_address", "incident_zip"]
-    rows = (cd.select(KEY, F.unix_micros("created_date").alias("at")).join(cmp.select(KEY, "complaint_type"), KEY)
-            .join(loc.select(KEY, "incident_address", "incident_zip"), KEY))
+    rows = (cd.select(KEY, F.unix_micros("created_date").alias("at")).join(cmp.select(KEY, "complaint_type").hint("merge"), KEY)
+            .join(loc.select(KEY, "incident_address", "incident_zip").hint("merge"), KEY))
     placed = (F.col("complaint_type").isNotNull() & (F.col("incident_address") != MISSING_TEXT)
               & (F.col("incident_zip") != MISSING_TEXT))
     slots = (rows.withColumn("slot", F.when(placed, F.floor(F.col("at") / span)))
@@ -82,7 +82,7 @@ def subtotals(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> DataFrame:
     closed = F.col("status") == "Closed"
     finest = (cd.select(KEY, F.trunc("created_date", "month").alias("month"), closed.alias("closed"),
                         F.when(closed, elapsed_whole("HOUR", "created_date", "closed_date")).alias("hours"))
-              .join(loc.select(KEY, "borough"), KEY).join(cmp.select(KEY, "agency", "complaint_type"), KEY)
+              .join(loc.select(KEY, "borough").hint("merge"), KEY).join(cmp.select(KEY, "agency", "complaint_type").hint("merge"), KEY)
               .groupBy(*flags).agg(F.count(F.lit(1)).alias("n"), F.count_if("closed").alias("closed"),
                                    F.count("hours").alias("timed"), F.sum("hours").alias("hours")))
     return (finest.cube(*flags)

@@ -30,7 +30,7 @@ def closed_rows(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFra
     """(group, created_date, closed_date) for Closed requests with both dates, joined to their agency."""
     closed = cd.where((F.col("status") == "Closed") & F.col("created_date").isNotNull()
                       & F.col("closed_date").isNotNull())
-    return closed.select(KEY, "created_date", "closed_date").join(cmp.select(KEY, group), KEY, "inner")
+    return closed.select(KEY, "created_date", "closed_date").join(cmp.select(KEY, group).hint("merge"), KEY, "inner")
 
 
 def closed_hours(cd: DataFrame, cmp: DataFrame, group: str = "agency") -> DataFrame:
@@ -50,7 +50,7 @@ def sla_breach_by_agency(cd: DataFrame, cmp: DataFrame) -> DataFrame:
     """Share of requests with a due date that were not closed by it, per agency."""
     due = cd.where(F.col("due_date").isNotNull()).select(KEY, "due_date", "closed_date")
     breached = F.col("closed_date").isNull() | (F.col("closed_date") > F.col("due_date"))
-    return (due.join(cmp.select(KEY, "agency"), KEY, "inner").groupBy("agency")
+    return (due.join(cmp.select(KEY, "agency").hint("merge"), KEY, "inner").groupBy("agency")
             .agg(F.count(F.lit(1)).alias("n_due"), F.count_if(breached).alias("n_breached"))
             .withColumn("breach_pct", F.col("n_breached") * 100 / F.col("n_due")))
 

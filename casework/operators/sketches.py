@@ -26,7 +26,7 @@ def daily_summaries(cd: DataFrame, loc: DataFrame, cmp: DataFrame) -> DataFrame:
                      F.xxhash64("incident_address", "incident_zip"))
     hours = F.when(F.col("status") == "Closed", (F.unix_micros("closed_date") - F.unix_micros("created_date")) / 3_600_000_000)
     return (cd.where("created_date IS NOT NULL").select(KEY, "created_date", hours.alias("took"))
-            .join(loc.select(KEY, address.alias("address")), KEY).join(cmp.select(KEY, "agency"), KEY)
+            .join(loc.select(KEY, address.alias("address")).hint("merge"), KEY).join(cmp.select(KEY, "agency").hint("merge"), KEY)
             .groupBy("agency", F.to_date("created_date").alias("created_day"))
             .agg(F.count(F.lit(1)).alias("n_requests"), F.count("took").alias("n_closed"),
                  F.hll_sketch_agg("address", ADDRESS_REGISTERS).alias("addresses"),

@@ -29,7 +29,7 @@ def closing_time_survival(cd: DataFrame, cmp: DataFrame) -> DataFrame:
               .select(KEY, "is_closed", elapsed_whole("HOUR", "created_date", F.when(F.col("is_closed"), F.col("closed_date"))
                                                       .otherwise(F.col("watched_until"))).alias("hours")))
     # Requests are counted per number of hours first, so an agency's window has one row per duration.
-    per_hour = (lasted.join(cmp.select(KEY, "agency"), KEY)
+    per_hour = (lasted.join(cmp.select(KEY, "agency").hint("merge"), KEY)
                 .groupBy("agency", "hours").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_closed").alias("n_closed")))
     from_here = Window.partitionBy("agency").orderBy(F.desc("hours"))
     until_here = Window.partitionBy("agency").orderBy("hours")

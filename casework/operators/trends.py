@@ -21,7 +21,7 @@ def _created(cd: DataFrame, *cols: str) -> DataFrame:
 
 
 def _with_type(cd: DataFrame, cmp: DataFrame) -> DataFrame:
-    return _created(cd).join(cmp.select(KEY, "complaint_type"), KEY, "inner")
+    return _created(cd).join(cmp.select(KEY, "complaint_type").hint("merge"), KEY, "inner")
 
 
 def monthly_volume_by_type(cd: DataFrame, cmp: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def open_backlog_by_month(cd: DataFrame, cmp: DataFrame,
     per-(agency, month) sums combine map-side, and a running sum over those few
     rows gives the backlog.
     """
-    rows = (_created(cd, "closed_date").join(cmp.select(KEY, "agency"), KEY, "inner"))
+    rows = (_created(cd, "closed_date").join(cmp.select(KEY, "agency").hint("merge"), KEY, "inner"))
     first_open = F.add_months(F.trunc("created_date", "month"), 1)
     last_open = F.coalesce(F.trunc("closed_date", "month"), F.lit(last_end))
     spans = rows.select(

@@ -84,8 +84,8 @@ def write_curated(cd: DataFrame, loc: DataFrame, cmp: DataFrame, root: str) -> d
     months = creation_months(cd)
     paths = {name: f"{root.rstrip('/')}/{name}" for name in ("case_details", "case_location", "case_complaint")}
     write_partitioned_months(with_creation_month(cd, F.col("created_date")), paths["case_details"])
-    write_partitioned_months(loc.join(months, KEY, "left"), paths["case_location"])
-    write_partitioned_months(cmp.join(months, KEY, "left"), paths["case_complaint"])
+    write_partitioned_months(loc.join(months.hint("merge"), KEY, "left"), paths["case_location"])
+    write_partitioned_months(cmp.join(months.hint("merge"), KEY, "left"), paths["case_complaint"])
     return paths
 
 
