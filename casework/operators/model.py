@@ -33,8 +33,8 @@ HORIZON_HOURS = 72
 def modelling_rows(cd: DataFrame, cmp: DataFrame, loc: DataFrame) -> DataFrame:
     """Joined requests with features and the 72-hour label (NULL created dates dropped)."""
     rows = (cd.select(KEY, "created_date", "closed_date", "status", "open_data_channel_type")
-            .join(cmp.select(KEY, "complaint_type", "descriptor", "agency"), KEY, "inner")
-            .join(loc.select(KEY, "borough", "location_type"), KEY, "inner")
+            .join(cmp.select(KEY, "complaint_type", "descriptor", "agency").hint("merge"), KEY, "inner")
+            .join(loc.select(KEY, "borough", "location_type").hint("merge"), KEY, "inner")
             .where(F.col("created_date").isNotNull()))
     micros = F.unix_micros("closed_date") - F.unix_micros("created_date")
     label = (F.col("status") == "Closed") & F.col("closed_date").isNotNull() & (micros <= HORIZON_HOURS * MICROS_PER_HOUR)
@@ -72,4 +72,4 @@ def closure_time_model(cd: DataFrame, cmp: DataFrame, loc: DataFrame,
 
 def scored_with_labels(cd: DataFrame, cmp: DataFrame, loc: DataFrame, scores: DataFrame) -> DataFrame:
     """Scores joined with the observed 72-hour outcome, for evaluating a model."""
-    return scores.join(modelling_rows(cd, cmp, loc).select(KEY, "label"), KEY, "inner")
+    return scores.join(modelling_rows(cd, cmp, loc).select(KEY, "label").hint("merge"), KEY, "inner")

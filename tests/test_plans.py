@@ -94,6 +94,7 @@ def test_curation_loads_bucketed_catalog_tables_for_shuffle_free_analyses(spark)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-@pytest.mark.parametrize("name", ["atomic_publish", "hotspots", "borough_response_gap", "reopened_requests", "sla_breach_by_agency"])
+@pytest.mark.parametrize("name", ["atomic_publish", "closure_time_model", "hotspots", "borough_response_gap", "reopened_requests",
+                                  "sla_breach_by_agency"])
 def test_no_table_of_requests_is_broadcast(spark, name):
     assert "BroadcastHashJoin [unique_key" not in plan_text(getattr(jobs, name)(spark, table_folder("sf0.001")))
