@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 from casework.schema import RAW_FIELDS, RAW_SCHEMA
 from casework.session import fresh_folder
@@ -51,3 +52,23 @@ def test_each_overdue_request_alerts_once(spark):
     run()
     got = [tuple(r) for r in read_alerts(spark, f"{out}/alerts").collect()]
     assert len(got) == len(set(got)) and set(got) == expected(versions, 41) and len(got) > 20
+
+
+def test_rows_that_land_late_are_waited_for(spark):
+    landing, out = fresh_folder(spark, "landing"), fresh_folder(spark, "alerts")
+    batches = [[("closed in time", 1, 1, "Open", 5), ("never closed", 1, 1, "Open", 5), (None, 8, 1, "Open", 5)],
+               [("closed in time", 4, 2, "Closed", 5), (None, 20, 1, "Open", 5)]]
+    for versions in batches:
+        spark.createDataFrame([row(*v) for v in versions], RAW_SCHEMA).write.mode("append").parquet(landing)
+        overdue_alerts(spark, landing, f"{out}/alerts", f"{out}/progress", late="5 hours")
+    assert [(r.unique_key, r.alerted_at) for r in read_alerts(spark, f"{out}/alerts").collect()] == [("never closed", hour(5))]
+
+
+def test_many_requests_are_judged_together(spark):
+    landing, out = fresh_folder(spark, "landing"), fresh_folder(spark, "alerts")
+    one = spark.createDataFrame([row("", 9, 1, "Open", 5)], RAW_SCHEMA).drop("unique_key")
+    spark.range(100_000).selectExpr("CAST(id AS string) AS unique_key").crossJoin(one).write.mode("append").parquet(landing)
+    started = time.monotonic()
+    overdue_alerts(spark, landing, f"{out}/alerts", f"{out}/progress")
+    assert read_alerts(spark, f"{out}/alerts").count() == 100_000
+    assert time.monotonic() - started < 60  # a call of Python for each request takes minutes
