@@ -486,7 +486,7 @@ def live_bootstrap(spark: SparkSession, **feed_options) -> DataFrame:
     """First load of the whole live feed: lands its pages and their counts; returns the records."""
     out = fresh_folder(spark, "live-bootstrap")
     pages = bootstrap.land_whole_feed(spark, f"{out}/pages", **feed_options)
-    feed.fetch_counts(pages).write.parquet(f"{out}/counts")
+    feed.fetch_counts(pages, feed_options.get("page_size", bootstrap.PAGE_SIZE)).write.parquet(f"{out}/counts")
     return feed.decode_records(pages).select(*RECORD_SCHEMA.fieldNames())
 
 

@@ -6,20 +6,27 @@ empty one is the feed's end. As long as no span met the end, the next wave reads
 twice as many. Spans beyond the end cost one empty answer each.
 
 Pages land in the shape of any fetched page, each with the records of its own
-span only, so no record is in two pages. The feed must keep its order while it
-is read, hence the sort order in every request.
+span only, so no record is in two pages. A page of many records lands as several
+rows, each with its own offset and the records asked for from there on: whoever
+reads them holds about a megabyte at a time, not a page. The feed must keep its
+order while it is read, hence the sort order in every request.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from casework.schema import FEED_PAGE_SCHEMA
 from casework.sources.http import NO_CAP, PageRequest, fetch_attempts, http_transport
@@ -29,6 +36,33 @@ PAGE_SIZE = 100_000
 PAGES_PER_SPAN = 10
 FIRST_SPANS = 8
 NO_RECORDS = "[]"
+#: Characters of records in a landed row, and rows that a reader of the landed files takes at once.
+ROW_SIZE = 1 << 20
+ROWS_AT_ONCE = 32
+
+_OPENING = re.compile(r"\s*\[\s*")
+_BETWEEN = re.compile(r"\s*(?:,\s*|(?=\]))")
+
+
+def split_records(text: str, most: int, size: int) -> Iterator[tuple[int, str]]:
+    """The first ``most`` records of a JSON array as shorter arrays of about ``size`` characters, each with its number of records.
+
+    Records stay as they were sent, and only one at a time is parsed.
+    """
+    def after(pattern: re.Pattern, at: int) -> int:
+        if not (found := pattern.match(text, at)):
+            raise ValueError(f"the feed's answer is not an array of records at character {at}")
+        return found.end()
+
+    parse = json.JSONDecoder().raw_decode
+    start = at = after(_OPENING, 0)
+    n = 0
+    while most > 0 and not text.startswith("]", at):
+        end = parse(text, at)[1]
+        at, n, most = after(_BETWEEN, end), n + 1, most - 1
+        if end - start >= size or not most or text.startswith("]", at):
+            yield n, f"[{text[start:end]}]"
+            start, n = at, 0
 
 
 class RecordFiles:
@@ -53,7 +87,7 @@ class RecordFiles:
         for path, n in self.files:
             if skip < n and room > 0:
                 with open(path, encoding="utf-8", newline="\n") as lines:
-                    found = [line for at, line in enumerate(lines) if skip <= at < skip + room]
+                    found = list(islice(lines, skip, skip + room))
                 records += found
                 room -= len(found)
             skip = max(0, skip - n)
@@ -87,23 +121,32 @@ class WholeFeedReader(DataSourceReader):
         return http_transport(o)
 
     def read(self, partition: Span):
-        """Fetch one span; every attempt is yielded as a page row."""
+        """Fetch one span; every failed attempt is yielded as a row, every page as one or more."""
         o = self.options
         transport = self._transport()
-        run_id, limit = int(o.get("run_id", "0")), int(o["page_size"])
+        run_id, limit, size = int(o.get("run_id", "0")), int(o["page_size"]), int(o.get("row_size", ROW_SIZE))
         attempts, delay = int(o.get("max_attempts", "3")), float(o.get("delay_seconds", "0"))
+        schema = to_arrow_schema(FEED_PAGE_SCHEMA)
+
+        def row(at: int, asked: int, attempt: int, status: int, body: str) -> pa.RecordBatch:
+            """A batch of its own, as Spark would gather thousands of rows before it passes them on."""
+            values = ((at << 8) | attempt, run_id, "", "", at, asked, NO_CAP, dt.datetime.now(dt.timezone.utc), status, body)
+            return pa.RecordBatch.from_arrays([pa.array([v], field.type) for v, field in zip(values, schema)], schema=schema)
+
         offset = partition.start
         while offset < partition.end:
             page = PageRequest("", None, None, offset, limit, o.get("order", "unique_key"))
+            received = 0
             for attempt, status, text in fetch_attempts(transport, page, attempts, delay):
-                received = 0
-                if status == 200:
-                    records = json.loads(text)
-                    received = min(len(records), partition.end - offset)
-                    if received < len(records):  # the rest belongs to the next span
-                        text = json.dumps(records[:received], ensure_ascii=False)
-                    text = text if received else NO_RECORDS
-                yield ((offset << 8) | attempt, run_id, "", "", offset, limit, NO_CAP, dt.datetime.now(dt.timezone.utc), status, text)
+                if status != 200:
+                    yield row(offset, limit, attempt, status, text)
+                    continue
+                # What lies beyond the span belongs to the next one.
+                for n, body in split_records(text, partition.end - offset, size):
+                    yield row(offset + received, limit - received, attempt, status, body)
+                    received += n
+                if not received:
+                    yield row(offset, limit, attempt, status, NO_RECORDS)
             if not received:
                 break
             offset += received
@@ -140,7 +183,8 @@ def land_whole_feed(spark: SparkSession, folder: str, page_size: int = PAGE_SIZE
         reader = spark.read.format(FORMAT).options(page_size=page_size, span_size=size, first_span=first, spans=spans)
         for key, value in options.items():
             reader = reader.option(key, value if isinstance(value, str) else json.dumps(value))
-        reader.load().write.mode("append" if first else "error").parquet(folder)
+        (reader.load().write.mode("append" if first else "error")
+         .option("parquet.block.row.count.limit", ROWS_AT_ONCE).parquet(folder))
         landed = spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)
         ended = not landed.where((F.col("body") == NO_RECORDS) & (F.col("page_offset") >= first * size)).isEmpty()
         first, spans = first + spans, 2 * spans

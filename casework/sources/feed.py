@@ -77,10 +77,14 @@ def latest_successful_pages(pages: DataFrame, slot=SLOT, cluster=None, with_body
     return best.select(*[F.col(c) if c in slot else F.col(f"__best.{c}").alias(c) for c in ok.columns])
 
 
-def fetch_counts(pages: DataFrame) -> DataFrame:
-    """One row: the number of pages with records, and of records in them; a repeated fetch counts once."""
+def fetch_counts(pages: DataFrame, page_size: int | None = None) -> DataFrame:
+    """One row: the number of pages with records, and of records in them; a repeated fetch counts once.
+
+    Where pages land as several rows, ``page_size`` tells the first row of each: only that one asks for so many records.
+    """
+    first = F.lit(True) if page_size is None else F.col("page_limit") == page_size
     return (latest_successful_pages(pages, with_body=False)
-            .agg(F.count_if(F.col("n") > 0).alias("pages"), F.coalesce(F.sum("n"), F.lit(0)).alias("records")))
+            .agg(F.count_if((F.col("n") > 0) & first).alias("pages"), F.coalesce(F.sum("n"), F.lit(0)).alias("records")))
 
 
 def walk_plan(latest: DataFrame) -> DataFrame:

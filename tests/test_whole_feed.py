@@ -54,3 +54,18 @@ def test_a_lasting_failure_ends_the_load(spark, tmp_path):
 def test_job_returns_the_records(spark, tmp_path):
     files, keys = served(tmp_path, [12])
     assert jobs.live_bootstrap(spark, transport="files", files=files).count() == len(keys)
+
+
+def test_a_large_page_lands_in_small_rows(spark, tmp_path):
+    files, keys = served(tmp_path, [95])
+    pages = bootstrap.land_whole_feed(spark, f"{fresh_folder(spark, 'feed')}/pages", page_size=40, pages_per_span=2, first_spans=2,
+                                      transport="files", files=files, row_size=200, most=30)
+    assert pages.selectExpr("max(length(body))").first()[0] < 400
+    assert sorted(r.unique_key or "" for r in feed.decode_records(pages).collect()) == sorted(k or "" for k in keys)
+    assert tuple(feed.fetch_counts(pages, 40).first()) == (4, 95)
+
+
+@pytest.mark.parametrize("answer", ['{"error": 1}', '[{"a": 1} {"a": 2}]', '[{"a": 1}, {"a"'])
+def test_a_broken_answer_is_no_end_of_the_feed(answer):
+    with pytest.raises(ValueError):
+        list(bootstrap.split_records(answer, 9, 1))
