@@ -13,10 +13,12 @@ splits it as well; the reader goes by Content-Length and puts the pieces back.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.store import small_batches, stored
@@ -25,8 +27,9 @@ SEPARATOR = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + SEPARATOR
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: payload_digest is what the record's header says; found_bytes and found_digest are measured on the payload as read.
 RECORD = ("type string, record_id string, concurrent_to string, refers_to string, target_uri string, date string, "
-          "payload_digest string, payload binary")
+          "payload_digest string, found_bytes long, found_digest string, payload binary")
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -104,9 +107,13 @@ def _parsed(head: bytes, block: bytes) -> tuple:
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(SEPARATOR.encode())[2]
     kind = fields.get("warc-type")
+    if kind == "revisit":
+        found = (None, None, None)
+    else:
+        found = (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), payload)
     return (kind, fields.get("warc-record-id"), fields.get("warc-concurrent-to"), fields.get("warc-refers-to"),
             fields.get("warc-target-uri"), fields.get("warc-date"),
-            fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, None if kind == "revisit" else payload)
+            fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, *found)
 
 
 def _length(head: bytes) -> int:
@@ -152,12 +159,12 @@ def records_of(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in RECORD.split(", ")]
-    types = [pa.string()] * 7 + [pa.binary()]
+    types = [pa.string()] * 7 + [pa.int64(), pa.string(), pa.binary()]
     pieces = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
     rows, held = [], 0
     for record in records_of(pieces):
         rows.append(record)
-        held += len(record[7] or b"")
+        held += len(record[-1] or b"")
         if len(rows) >= 1000 or held > 16_000_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
             rows, held = [], 0
@@ -180,8 +187,12 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     several requests of one response the one with the smallest identifier is
     shown, likewise for metadata.
     """
-    fields = F.struct("record_id", "type", "target_uri", "date", "payload_digest", "refers_to", "payload")
-    heads = (records.where("type IN ('response', 'revisit') AND record_id IS NOT NULL").dropDuplicates(["record_id"])
+    fields = F.struct("record_id", "type", "target_uri", "date", "payload_digest", "refers_to",
+                      "found_bytes", "found_digest", "payload")
+    # A numbering, unlike dropDuplicates, lets Spark leave out the payload when the result's reader does not use it.
+    repeats = Window.partitionBy("record_id").orderBy("type", "found_digest")
+    heads = (records.where("type IN ('response', 'revisit') AND record_id IS NOT NULL")
+             .withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
              .select(F.col("record_id").alias("capture"), fields.alias("response")))
     beside = F.struct("record_id", "target_uri", "date", "payload")
     members = (records.where("type IN ('request', 'metadata') AND concurrent_to IS NOT NULL")
@@ -201,15 +212,19 @@ def archived_captures(transactions: DataFrame) -> DataFrame:
 
     Size and digest of a response are those of the payload that was read; a revisit
     carries those of the payload that it stands for. refers_to is the capture_id
-    of the response, found through its record identifier.
+    of the response, found through its record identifier. Payloads are measured
+    where they are read and not used here, so the joins don't move them.
     """
-    kept = F.col("response.type") == "response"
-    captures = transactions.where("response IS NOT NULL").select(
-        "capture", metadata_field("capture-id").alias("capture_id"), "response.target_uri",
-        F.when(kept, F.octet_length("response.payload")).otherwise(metadata_field("payload-length").cast("long"))
-        .cast("long").alias("payload_bytes"),
-        F.when(kept, base32_sha1(F.col("response.payload"))).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
-        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers"))
+    # Taken out of the struct first, so that the payload beside these fields is dropped before the joins.
+    heads = transactions.where("response IS NOT NULL").select(
+        "capture", "metadata", "response.type", "response.target_uri", "response.refers_to", "response.payload_digest",
+        "response.found_bytes", "response.found_digest")
+    kept = F.col("type") == "response"
+    captures = heads.select(
+        "capture", metadata_field("capture-id").alias("capture_id"), "target_uri",
+        F.when(kept, F.col("found_bytes")).otherwise(metadata_field("payload-length").cast("long")).alias("payload_bytes"),
+        F.when(kept, F.col("found_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("refers_to").alias("refers"))
     captures = stored(captures, "captures")
     responses = captures.where("record_type = 'response'").select(F.col("capture").alias("refers"),
                                                                   F.col("capture_id").alias("refers_to"))

@@ -135,6 +135,27 @@ def test_archives_round_trip(spark):
             for r in found} == reference.archived(pages)
 
 
+def test_describing_archives_leaves_payloads_where_they_are_read(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None, "a"), (2, None, "b")], "capture_id long, url string, payload string")
+    path = f"{fresh_folder(spark, 't-warc')}/warc"
+    warc.write_archives(rows, path, "2024-01-01T00:00:00Z")
+    transactions = warc.assemble_transactions(warc.read_archives(spark, path))
+    assert {bytes(r.response.payload) for r in transactions.collect()} == {b"a", b"b"}
+
+    described = []
+    monkeypatch.setattr(warc, "stored", lambda df, purpose: described.append(df) or df)
+    warc.archived_captures(transactions)
+
+    def shuffled_types(plan):
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = plan.output() if plan.nodeName() == "Exchange" else None
+        found = [[own.apply(i).dataType().simpleString() for i in range(own.size())]] if own else []
+        return found + [x for child in children for x in shuffled_types(child)]
+
+    shuffles = shuffled_types(described[0]._jdf.queryExecution().executedPlan().initialPlan())
+    assert len(shuffles) > 1 and not any("binary" in types for types in shuffles)
+
+
 def test_languages_toxicity_and_quality_on_held_out_texts(spark):
     halves = {"aa": VOCABULARY[:450], "bb": VOCABULARY[450:]}
     rows = [(i, " ".join(random.choices(halves["aa" if i % 2 else "bb"], k=40)), "aa" if i % 2 else "bb") for i in range(600)]
